@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import features as FE
-from loadcast.plans.load import clean_series, series_in_range
+from loadcast.plans.load import CLEAN_LOAD_CTES, clean_series, series_in_range
 from loadcast.schema import DEFAULT_END, DEFAULT_START, LABEL, SERIES, TS, VALUE
 
 
@@ -42,3 +42,33 @@ def base_features(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
     """
     rows = series_in_range(spark, data_dir, start_date, end_date, by_series=True)
     return FE.add_base_features(rows)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# DuckDB numbers Sunday 0, so 1 is added to match Spark's 1 (Sunday) to 7 (Saturday).
+
+BASE_FEATURES_CTES = CLEAN_LOAD_CTES + """,
+feats AS (
+  SELECT series_id, ts, y, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour,
+         CAST(dayofweek(ts) + 1 AS INTEGER) AS dayofweek, CAST(month(ts) AS INTEGER) AS month,
+         CAST(CASE WHEN dayofweek(ts) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+         lag(y, 1) OVER (PARTITION BY series_id ORDER BY ts) AS lag_1,
+         lag(y, 24) OVER (PARTITION BY series_id ORDER BY ts) AS lag_24,
+         lag(y, 168) OVER (PARTITION BY series_id ORDER BY ts) AS lag_168,
+         avg(y) OVER (PARTITION BY series_id ORDER BY ts
+                      ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS roll_mean_24,
+         avg(y) OVER (PARTITION BY series_id ORDER BY ts
+                      ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING) AS roll_mean_168,
+         lead(y, 1) OVER (PARTITION BY series_id ORDER BY ts) AS label
+  FROM inrange)
+"""
+
+CALENDAR_FEATURES_SQL = CLEAN_LOAD_CTES + """
+SELECT series_id, ts, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour,
+       CAST(dayofweek(ts) + 1 AS INTEGER) AS dayofweek, CAST(month(ts) AS INTEGER) AS month,
+       CAST(CASE WHEN dayofweek(ts) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
+FROM clean"""
+LAG_FEATURES_SQL = BASE_FEATURES_CTES + "SELECT series_id, ts, y, lag_1, lag_24, lag_168 FROM feats"
+ROLLING_MEANS_SQL = BASE_FEATURES_CTES + "SELECT series_id, ts, y, roll_mean_24, roll_mean_168 FROM feats"
+NEXT_STEP_LABEL_SQL = BASE_FEATURES_CTES + "SELECT series_id, ts, y, label FROM feats"
+BASE_FEATURES_SQL = BASE_FEATURES_CTES + "SELECT * FROM feats"

@@ -97,3 +97,42 @@ def load_merge_batch(spark: SparkSession, data_dir: str,
         batch = C.drop_invalid_readings(C.coerce_load(part, FEED_TIME, target))
         merge_min(spark, path, batch, n_buckets=n_buckets)
     return spark.read.parquet(path).select(SERIES, TS, VALUE)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Views named after the tables. The CTEs below restate the cleaning rules in SQL:
+# a time parses when it is date, ' ' or 'T', clock, and an optional UTC offset;
+# a load parses when it is 'NaN' or a plain decimal number after trimming.
+
+CLEAN_LOAD_CTES = r"""
+WITH coerced AS (
+  SELECT series_id, datetime, load_mw, source_file, received_at,
+         CASE WHEN regexp_matches(trim(datetime),
+                   '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}([+-]\d{2}:?\d{2}|Z)?$')
+              THEN try_strptime(replace(substr(trim(datetime), 1, 19), 'T', ' '),
+                                '%Y-%m-%d %H:%M:%S') END AS ts,
+         CASE WHEN regexp_replace(load_mw, '^\s+|\s+$', '', 'g') = 'NaN' THEN CAST('NaN' AS DOUBLE)
+              WHEN regexp_matches(regexp_replace(load_mw, '^\s+|\s+$', '', 'g'),
+                   '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')
+              THEN TRY_CAST(regexp_replace(load_mw, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS y
+  FROM load_readings),
+valid AS (SELECT series_id, ts, y FROM coerced
+          WHERE ts IS NOT NULL AND y IS NOT NULL AND NOT isnan(y)),
+clean AS (SELECT series_id, ts, min(y) AS y FROM valid GROUP BY series_id, ts),
+inrange AS (SELECT series_id, ts, y FROM clean
+            WHERE ts BETWEEN TIMESTAMP '2018-01-01 00:00:00' AND TIMESTAMP '2018-08-03 23:59:59')
+"""
+
+LOAD_FEED_SCAN_SQL = "SELECT series_id, datetime, load_mw FROM load_readings"
+COERCED_READINGS_SQL = CLEAN_LOAD_CTES + "SELECT series_id, ts, y FROM coerced"
+VALID_READINGS_SQL = CLEAN_LOAD_CTES + "SELECT series_id, ts, y FROM valid"
+CLEAN_SERIES_SQL = CLEAN_LOAD_CTES + "SELECT series_id, ts, y FROM clean"
+SERIES_IN_RANGE_SQL = CLEAN_LOAD_CTES + "SELECT series_id, ts, y FROM inrange"
+LOAD_REJECTS_SQL = CLEAN_LOAD_CTES + """
+SELECT series_id, datetime, load_mw, source_file, received_at,
+       CASE WHEN ts IS NULL THEN 'bad_datetime' ELSE 'bad_load' END AS reason
+FROM coerced WHERE ts IS NULL OR y IS NULL OR isnan(y)"""
+LATEST_CLEAN_WEEK_SQL = CLEAN_LOAD_CTES + """
+SELECT series_id, ts, y FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ts DESC) AS rn FROM clean)
+WHERE rn <= 168"""

@@ -95,3 +95,66 @@ def prediction_report_job(spark: SparkSession, data_dir: str, output_dir: str |
     latest.write.mode("overwrite").parquet(f"{out}/latest_week")
     errors.write.mode("overwrite").parquet(f"{out}/abs_error")
     return spark.read.parquet(f"{out}/latest_week").unionByName(spark.read.parquet(f"{out}/abs_error"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _metrics_select(pred: str) -> str:
+    e = f"(actual - {pred})"
+    return (f"CAST(count(*) AS BIGINT) AS n, avg(abs({e})) AS mae, sqrt(avg({e} * {e})) AS rmse, "
+            f"CASE WHEN var_pop(actual) > 0 THEN 1 - avg({e} * {e}) / var_pop(actual) END AS r2")
+
+
+REGRESSION_METRICS_SQL = " UNION ALL ".join(
+    f"SELECT run_id, series_id, '{m}' AS model, {_metrics_select(p)} FROM forecasts "
+    f"GROUP BY run_id, series_id" for m, p in (("baseline", "baseline_pred"),
+                                               ("augmented", "augmented_pred")))
+POOLED_METRICS_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, {_metrics_select(p)} FROM forecasts"
+    for m, p in (("baseline", "baseline_pred"), ("augmented", "augmented_pred")))
+METRICS_BY_AREA_SQL = " UNION ALL ".join(
+    f"SELECT s.area_code, '{m}' AS model, {_metrics_select(p)} "
+    f"FROM forecasts f JOIN load_series s USING (series_id) GROUP BY s.area_code"
+    for m, p in (("baseline", "baseline_pred"), ("augmented", "augmented_pred")))
+WEATHER_GAIN_SQL = f"""
+WITH m AS ({REGRESSION_METRICS_SQL}),
+w AS (SELECT run_id, series_id,
+             max(CASE WHEN model = 'baseline' THEN mae END) AS b_mae,
+             max(CASE WHEN model = 'augmented' THEN mae END) AS a_mae,
+             max(CASE WHEN model = 'baseline' THEN rmse END) AS b_rmse,
+             max(CASE WHEN model = 'augmented' THEN rmse END) AS a_rmse,
+             max(CASE WHEN model = 'baseline' THEN r2 END) AS b_r2,
+             max(CASE WHEN model = 'augmented' THEN r2 END) AS a_r2
+      FROM m GROUP BY run_id, series_id)
+SELECT run_id, series_id,
+       CASE WHEN b_mae <> 0 THEN 100 * (a_mae - b_mae) / b_mae END AS mae_change_pct,
+       CASE WHEN b_rmse <> 0 THEN 100 * (a_rmse - b_rmse) / b_rmse END AS rmse_change_pct,
+       a_r2 - b_r2 AS r2_change
+FROM w"""
+ALIGN_PREDICTIONS_SQL = """
+SELECT a.run_id, a.series_id, a.ts, a.actual, a.baseline_pred, b.augmented_pred
+FROM forecasts a JOIN forecasts b
+  ON a.run_id = b.run_id AND a.series_id = b.series_id AND a.ts = b.ts"""
+ABSOLUTE_ERRORS_SQL = """
+SELECT *, abs(actual - baseline_pred) AS baseline_abs_error,
+       abs(actual - augmented_pred) AS augmented_abs_error FROM forecasts"""
+LATEST_ROWS_SQL = """
+SELECT run_id, series_id, ts, actual, baseline_pred, augmented_pred FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, series_id
+                               ORDER BY ts DESC, actual DESC, baseline_pred DESC,
+                                        augmented_pred DESC) AS rn
+  FROM forecasts) WHERE rn <= 168"""
+LATEST_WEEK_TRACES_SQL = f"""
+WITH l AS ({LATEST_ROWS_SQL})
+SELECT run_id, series_id, ts, 'Actual' AS trace, actual AS value FROM l
+UNION ALL SELECT run_id, series_id, ts, 'Baseline', baseline_pred FROM l
+UNION ALL SELECT run_id, series_id, ts, 'Augmented', augmented_pred FROM l"""
+ERROR_TRACES_SQL = """
+SELECT run_id, series_id, ts, 'Baseline' AS trace, abs(actual - baseline_pred) AS abs_error
+FROM forecasts
+UNION ALL SELECT run_id, series_id, ts, 'Augmented', abs(actual - augmented_pred) FROM forecasts"""
+SORTED_FORECASTS_SQL = "SELECT * FROM forecasts ORDER BY run_id, series_id, ts"
+PREDICTIONS_ROUNDTRIP_SQL = "SELECT * FROM forecasts"
+PREDICTION_REPORT_JOB_SQL = f"""
+SELECT 'latest_week' AS chart, * FROM ({LATEST_WEEK_TRACES_SQL})
+UNION ALL SELECT 'abs_error' AS chart, * FROM ({ERROR_TRACES_SQL})"""

@@ -23,8 +23,10 @@ from loadcast.operators import features as FE
 from loadcast.operators import model as M
 from loadcast.operators import supervised as S
 from loadcast.operators import weather as W
+from loadcast.plans.features import BASE_FEATURES_CTES
 from loadcast.plans.load import series_in_range
-from loadcast.plans.weather import nearest_station, station_weather_features
+from loadcast.plans.weather import (NEAREST_STATION_CTE, SERIES_WEATHER_CTE, STATION_FEATURES_CTE,
+                                    nearest_station, station_weather_features)
 from loadcast.schema import (AUGMENTED_FEATURES, BASELINE_FEATURES, DEFAULT_END, DEFAULT_START,
                              DEFAULT_TEST_RATIO, FEATURE_SETS, LABEL, SERIES, TS, VALUE)
 from loadcast.sources.tables import read_table, scratch_path
@@ -298,3 +300,43 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("date_range", T.StructType([T.StructField("start_date", T.StringType()),
                                               T.StructField("end_date", T.StringType())])),
 ])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The training table restated in SQL; model fits have no SQL form.
+
+_BASE = ["hour", "dayofweek", "month", "is_weekend", "lag_1", "lag_24", "lag_168",
+         "roll_mean_24", "roll_mean_168"]
+_W9 = ["temperature", "dew_point", "relative_humidity", "precipitation", "snow_depth",
+       "wind_speed", "pressure", "is_extreme_heat", "is_extreme_cold"]
+
+SUPERVISED_CTES = (BASE_FEATURES_CTES + "," + STATION_FEATURES_CTE + "," + NEAREST_STATION_CTE
+                   + "," + SERIES_WEATHER_CTE + """,
+enriched AS (
+  SELECT f.*, """ + ", ".join(f"COALESCE(CAST(sw.{c} AS DOUBLE), 0.0) AS {c}" for c in _W9) + """
+  FROM feats f LEFT JOIN sw ON f.series_id = sw.series_id AND f.ts = sw.ts),
+sup AS (
+  SELECT series_id, ts, date, label, """ + ", ".join(_BASE + _W9) + """
+  FROM enriched
+  WHERE label IS NOT NULL AND NOT isnan(label) AND """ + " AND ".join(
+    f"{c} IS NOT NULL" for c in _BASE + _W9) + """)
+""")
+
+SUPERVISED_AUGMENTED_SQL = SUPERVISED_CTES + "SELECT * FROM sup"
+SUPERVISED_BASELINE_SQL = SUPERVISED_CTES + "SELECT series_id, ts, date, label, " + ", ".join(
+    _BASE) + " FROM sup"
+SUPERVISED_NO_WEATHER_SQL = BASE_FEATURES_CTES + "SELECT series_id, ts, date, label, " + ", ".join(
+    _BASE) + ", " + ", ".join(f"0.0 AS {c}" for c in _W9) + """
+FROM feats WHERE label IS NOT NULL AND """ + " AND ".join(f"{c} IS NOT NULL" for c in _BASE)
+CHRONOLOGICAL_SPLIT_SQL = SUPERVISED_CTES + """
+SELECT series_id, ts,
+       CASE WHEN percent_rank() OVER (PARTITION BY series_id ORDER BY ts)
+                 < 1.0 - CAST(0.2 AS DOUBLE) THEN 'train' ELSE 'test' END AS split
+FROM sup"""
+GLOBAL_CUTOFF_SPLIT_SQL = SUPERVISED_CTES + """,
+times AS (SELECT ts, percent_rank() OVER (ORDER BY ts) AS pr FROM (SELECT DISTINCT ts FROM sup))
+SELECT s.series_id, s.ts,
+       CASE WHEN t.pr < 1.0 - CAST(0.2 AS DOUBLE) THEN 'train' ELSE 'test' END AS split
+FROM sup s JOIN times t USING (ts)"""
+FEATURE_VECTORS_SQL = SUPERVISED_CTES + "SELECT series_id, ts, [" + ", ".join(
+    f"CAST({c} AS DOUBLE)" for c in _BASE + _W9) + "] AS features, label FROM sup"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators import weather as W
-from loadcast.plans.load import series_in_range
+from loadcast.plans.load import CLEAN_LOAD_CTES, series_in_range
 from loadcast.schema import (DEFAULT_END, DEFAULT_START, FLAGS, MEASURE_NAMES, MEASURES, SERIES,
                              STATION, TS, VALUE, WEATHER_FEATURES)
 from loadcast.sources.tables import read_table, scratch_path
@@ -98,3 +98,99 @@ def weather_absent(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                    end_date=DEFAULT_END) -> DataFrame:
     load = series_in_range(spark, data_dir, start_date, end_date)
     return W.absent_weather(load.select(SERIES, TS, VALUE))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# NaN compares above every number in DuckDB as in Spark, so the flags test it explicitly.
+
+REPORT_TS = r"""CASE WHEN regexp_matches(trim(time),
+                   '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}([+-]\d{2}:?\d{2}|Z)?$')
+              THEN try_strptime(replace(substr(trim(time), 1, 19), 'T', ' '),
+                                '%Y-%m-%d %H:%M:%S') END"""
+
+STATION_FEATURES_CTE = f"""
+sf AS (
+  SELECT * FROM (
+    SELECT station_id, {REPORT_TS} AS ts,
+           CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temperature,
+           CASE WHEN isnan(dwpt) THEN NULL ELSE dwpt END AS dew_point,
+           CASE WHEN isnan(rhum) THEN NULL ELSE rhum END AS relative_humidity,
+           CASE WHEN isnan(prcp) THEN NULL ELSE prcp END AS precipitation,
+           CASE WHEN isnan(snow) THEN NULL ELSE snow END AS snow_depth,
+           CASE WHEN isnan(wspd) THEN NULL ELSE wspd END AS wind_speed,
+           CASE WHEN isnan(pres) THEN NULL ELSE pres END AS pressure,
+           CASE WHEN temp >= 30 AND NOT isnan(temp) THEN 1 ELSE 0 END AS is_extreme_heat,
+           CASE WHEN temp <= -5 AND NOT isnan(temp) THEN 1 ELSE 0 END AS is_extreme_cold
+    FROM weather_obs) WHERE ts IS NOT NULL)
+"""
+
+NEAREST_STATION_CTE = """
+dist AS (
+  SELECT s.series_id, w.station_id,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(w.lat) - radians(s.lat)) / 2), 2)
+           + cos(radians(s.lat)) * cos(radians(w.lat))
+             * pow(sin((radians(w.lon) - radians(s.lon)) / 2), 2)))) AS distance_km
+  FROM load_series s, weather_stations w
+  WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL AND w.lat IS NOT NULL AND w.lon IS NOT NULL),
+nearest AS (
+  SELECT series_id, station_id, distance_km FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY distance_km, station_id) AS rn
+    FROM dist) WHERE rn = 1)
+"""
+
+SERIES_WEATHER_CTE = """
+sw AS (
+  SELECT n.series_id, sf.* EXCLUDE (station_id) FROM nearest n JOIN sf USING (station_id)
+  WHERE sf.ts BETWEEN TIMESTAMP '2018-01-01 00:00:00' AND TIMESTAMP '2018-08-03 23:00:00')
+"""
+
+_W9 = ["temperature", "dew_point", "relative_humidity", "precipitation", "snow_depth",
+       "wind_speed", "pressure", "is_extreme_heat", "is_extreme_cold"]
+
+PARSE_WALL_CLOCK_SQL = f"SELECT station_id, time, {REPORT_TS} AS ts FROM weather_obs"
+WEATHER_NORMALIZE_SQL = f"""
+SELECT station_id, {REPORT_TS} AS ts, temp AS temperature, dwpt AS dew_point,
+       rhum AS relative_humidity, prcp AS precipitation, snow AS snow_depth,
+       wspd AS wind_speed, pres AS pressure FROM weather_obs"""
+WEATHER_FLAGS_SQL = f"""
+SELECT station_id, {REPORT_TS} AS ts,
+       CASE WHEN temp >= 30 AND NOT isnan(temp) THEN 1 ELSE 0 END AS is_extreme_heat,
+       CASE WHEN temp <= -5 AND NOT isnan(temp) THEN 1 ELSE 0 END AS is_extreme_cold
+FROM weather_obs"""
+STATION_WEATHER_FEATURES_SQL = "WITH " + STATION_FEATURES_CTE + "SELECT * FROM sf"
+WEATHER_CONFORM_SQL = "WITH " + STATION_FEATURES_CTE + """
+SELECT station_id, ts, temperature, dew_point, relative_humidity, precipitation, snow_depth,
+       wind_speed, pressure, CAST(is_extreme_heat AS DOUBLE) AS is_extreme_heat,
+       CAST(is_extreme_cold AS DOUBLE) AS is_extreme_cold FROM sf"""
+WEATHER_FEATURES_ROUNDTRIP_SQL = WEATHER_CONFORM_SQL
+WEATHER_DUPLICATE_HOURS_SQL = f"""
+WITH per_row AS (
+  SELECT station_id, {REPORT_TS} AS ts, count(*) AS k FROM weather_obs
+  WHERE {REPORT_TS} IS NOT NULL
+  GROUP BY station_id, time, temp, dwpt, rhum, prcp, snow, wdir, wspd, pres, coco)
+SELECT station_id, ts, CAST(sum(k) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_distinct
+FROM per_row GROUP BY station_id, ts HAVING sum(k) >= 2"""
+WEATHER_DEDUPE_SQL = "WITH " + STATION_FEATURES_CTE + """
+SELECT station_id, ts, temperature, dew_point, relative_humidity, precipitation, snow_depth,
+       wind_speed, pressure, is_extreme_heat, is_extreme_cold FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY station_id, ts
+    ORDER BY temperature NULLS FIRST, dew_point NULLS FIRST, relative_humidity NULLS FIRST,
+             precipitation NULLS FIRST, snow_depth NULLS FIRST, wind_speed NULLS FIRST,
+             pressure NULLS FIRST) AS rn FROM sf) WHERE rn = 1"""
+NEAREST_STATION_SQL = "WITH " + NEAREST_STATION_CTE + "SELECT * FROM nearest"
+WEATHER_FOR_LOCATION_SQL = "WITH " + NEAREST_STATION_CTE + f"""
+SELECT n.series_id, o.station_id, o.ts, o.temp, o.dwpt, o.rhum, o.prcp, o.snow, o.wspd, o.pres
+FROM nearest n JOIN (SELECT *, {REPORT_TS} AS ts FROM weather_obs) o USING (station_id)
+WHERE o.ts BETWEEN TIMESTAMP '2018-01-01 00:00:00' AND TIMESTAMP '2018-08-03 23:00:00'"""
+WEATHER_FEATURE_JOB_SQL = ("WITH " + STATION_FEATURES_CTE + "," + NEAREST_STATION_CTE + ","
+                           + SERIES_WEATHER_CTE + "SELECT * FROM sw")
+
+WEATHER_JOIN_CTES = (CLEAN_LOAD_CTES + "," + STATION_FEATURES_CTE + "," + NEAREST_STATION_CTE
+                     + "," + SERIES_WEATHER_CTE)
+WEATHER_JOIN_SQL = WEATHER_JOIN_CTES + "SELECT l.series_id, l.ts, l.y, " + ", ".join(
+    f"COALESCE(CAST(sw.{c} AS DOUBLE), 0.0) AS {c}" for c in _W9) + """
+FROM inrange l LEFT JOIN sw ON l.series_id = sw.series_id AND l.ts = sw.ts"""
+WEATHER_ABSENT_SQL = CLEAN_LOAD_CTES + "SELECT series_id, ts, y, " + ", ".join(
+    f"0.0 AS {c}" for c in _W9) + " FROM inrange"
