@@ -12,30 +12,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date, separator, clock, then an optional offset such as -05:00, +0530 or Z.
-WALL_CLOCK_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:[+-]\d{2}:?\d{2}|Z)?$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:[+-]\d{2}:?\d{2}|Z)?$"
 
 # A plain decimal number, optionally signed and with an exponent.
 NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
+# Characters treated as surrounding white space.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_text(c: Column) -> Column:
-    """Remove surrounding white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def wall_clock(c: Column | str) -> Column:
     """Text to ``timestamp_ntz`` on the printed wall clock; null where it does not parse.
 
-    Impossible dates (``2018-02-30``) and zero dates fail the cast and give
-    null; nothing raises, whatever the session's ANSI setting.
+    One pattern test validates the shape; the date and clock are then cut out by
+    position, so the common case costs one regex match per value. Impossible
+    dates (``2018-02-30``) and zero dates fail the cast and give null; nothing
+    raises, whatever the session's ANSI setting.
     """
     c = F.col(c) if isinstance(c, str) else c
-    text = F.trim(c)
-    clock = F.concat_ws(
-        " ",
-        F.regexp_extract(text, WALL_CLOCK_PATTERN, 1),
-        F.regexp_extract(text, WALL_CLOCK_PATTERN, 2),
-    )
+    text = strip_text(c)
+    clock = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
     return F.when(text.rlike(WALL_CLOCK_PATTERN), clock.try_cast("timestamp_ntz"))
 
 
