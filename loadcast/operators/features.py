@@ -71,3 +71,22 @@ def add_base_features(df: DataFrame, keys=(SERIES,), lags=LAGS,
     cols.update(rolling_columns(keys, windows))
     cols.update(label_column(keys))
     return df.select(*df.columns, *[c.alias(n) for n, c in cols.items()])
+
+
+def series_gaps(df: DataFrame, keys=(SERIES,), ts: str = TS) -> DataFrame:
+    """Runs of missing hours inside each series: keys, gap_start, gap_end, missing_hours.
+
+    A gap lies between two consecutive rows more than one hour apart; gap_start
+    and gap_end are the first and last missing hours. Row-based lags reach back
+    ``missing_hours`` further across such a gap.
+    """
+    prev = F.lag(ts).over(series_window(keys, ts))
+    step = F.expr(f"timestampdiff(HOUR, _prev, {ts})")
+    return (df.select(*keys, ts, prev.alias("_prev"))
+            .where(F.col("_prev").isNotNull())
+            .withColumn("_step", step)
+            .where(F.col("_step") > 1)
+            .select(*keys,
+                    (F.col("_prev") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+                    (F.col(ts) - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
+                    (F.col("_step") - 1).cast("bigint").alias("missing_hours")))

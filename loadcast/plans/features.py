@@ -44,6 +44,11 @@ def base_features(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
     return FE.add_base_features(rows)
 
 
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-hour runs of every clean series: where outages shift row-based features."""
+    return FE.series_gaps(clean_series(spark, data_dir, by_series=True))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # DuckDB numbers Sunday 0, so 1 is added to match Spark's 1 (Sunday) to 7 (Saturday).
 
@@ -72,3 +77,8 @@ LAG_FEATURES_SQL = BASE_FEATURES_CTES + "SELECT series_id, ts, y, lag_1, lag_24,
 ROLLING_MEANS_SQL = BASE_FEATURES_CTES + "SELECT series_id, ts, y, roll_mean_24, roll_mean_168 FROM feats"
 NEXT_STEP_LABEL_SQL = BASE_FEATURES_CTES + "SELECT series_id, ts, y, label FROM feats"
 BASE_FEATURES_SQL = BASE_FEATURES_CTES + "SELECT * FROM feats"
+SERIES_GAPS_SQL = CLEAN_LOAD_CTES + """,
+steps AS (SELECT series_id, ts, lag(ts) OVER (PARTITION BY series_id ORDER BY ts) AS prev FROM clean)
+SELECT series_id, prev + INTERVAL 1 HOUR AS gap_start, ts - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', prev, ts) - 1 AS BIGINT) AS missing_hours
+FROM steps WHERE prev IS NOT NULL AND date_diff('hour', prev, ts) > 1"""

@@ -99,3 +99,9 @@ def test_date_range_is_inclusive(spark):
                                "series_id bigint, ts timestamp_ntz, y double")
     kept = sorted(r["y"] for r in C.date_range_filter(df).collect())
     assert kept == [1.0, 3.0]
+
+
+def test_gaps_report_missing_hour_runs(spark):
+    rows = FE.series_gaps(ramp(spark, 20, skip={5, 6, 7, 12})).orderBy("gap_start").collect()
+    assert [(r["gap_start"], r["gap_end"], r["missing_hours"]) for r in rows] == [
+        (hourly(5), hourly(7), 3), (hourly(12), hourly(12), 1)]

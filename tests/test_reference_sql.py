@@ -22,6 +22,7 @@ CASES = {
     "rolling_means": (features.rolling_means, features.ROLLING_MEANS_SQL),
     "next_step_label": (features.next_step_label, features.NEXT_STEP_LABEL_SQL),
     "base_features": (features.base_features, features.BASE_FEATURES_SQL),
+    "series_gaps": (features.series_gaps, features.SERIES_GAPS_SQL),
     "parse_wall_clock": (weather.parse_wall_clock, weather.PARSE_WALL_CLOCK_SQL),
     "weather_normalize": (weather.weather_normalize, weather.WEATHER_NORMALIZE_SQL),
     "weather_flags": (weather.weather_flags, weather.WEATHER_FLAGS_SQL),
