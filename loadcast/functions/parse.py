@@ -27,25 +27,49 @@ def strip_text(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
+def _digit_shape(c: Column) -> Column:
+    """The text with every digit replaced by 0, so its shape can be compared as a string."""
+    return F.translate(c, "0123456789", "0000000000")
+
+
+# Accepted shapes: date, ' ' or 'T', clock; then nothing, 'Z' or a UTC offset.
+CLOCK_SHAPES = ("0000-00-00 00:00:00", "0000-00-00T00:00:00")
+OFFSET_SHAPES = ("", "Z", "+00:00", "-00:00", "+0000", "-0000")
+
+
 def wall_clock(c: Column | str) -> Column:
     """Text to ``timestamp_ntz`` on the printed wall clock; null where it does not parse.
 
-    One pattern test validates the shape; the date and clock are then cut out by
-    position, so the common case costs one regex match per value. Impossible
-    dates (``2018-02-30``) and zero dates fail the cast and give null; nothing
-    raises, whatever the session's ANSI setting.
+    The shape is checked with a character mapping (digits to 0) rather than a
+    regular expression, because filters on the parsed time are pushed below the
+    projection and evaluate this expression more than once per row. The date
+    and clock are cut out by position; impossible dates (``2018-02-30``) and
+    zero dates fail the cast and give null. Nothing raises, whatever the
+    session's ANSI setting. Equivalent to matching ``WALL_CLOCK_PATTERN``.
     """
     c = F.col(c) if isinstance(c, str) else c
     text = strip_text(c)
+    ok = (_digit_shape(F.substring(text, 1, 19)).isin(*CLOCK_SHAPES)
+          & _digit_shape(F.substring(text, 20, 7)).isin(*OFFSET_SHAPES))
     clock = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
-    return F.when(text.rlike(WALL_CLOCK_PATTERN), clock.try_cast("timestamp_ntz"))
+    return F.when(ok, clock.try_cast("timestamp_ntz"))
+
+
+# Characters of a plain decimal number with optional sign and exponent.
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def load_value(c: Column | str) -> Column:
-    """Load text to double: white space ignored, ``NaN`` kept as NaN, other text null."""
+    """Load text to double: white space ignored, ``NaN`` kept as NaN, other text null.
+
+    A value parses when it consists only of digits, sign, point and exponent
+    characters and the cast succeeds; that is the set ``NUMBER_PATTERN``
+    describes, checked without a regular expression. Words such as ``inf``, hex
+    and type suffixes (``1d``) are rejected.
+    """
     c = F.col(c) if isinstance(c, str) else c
     text = strip_text(c)
     return (
         F.when(text == "NaN", F.lit(float("nan")))
-        .when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+        .when(F.translate(text, NUMBER_CHARS, "") == "", text.try_cast("double"))
     )

@@ -42,10 +42,8 @@ def clean_series(spark: SparkSession, data_dir: str, by_series: bool = False) ->
     With ``by_series`` the readings are hash-partitioned by series before the
     de-duplication, so per-series windows that follow need no second shuffle.
     """
-    valid = valid_readings(spark, data_dir)
-    if by_series:
-        valid = valid.repartition(SERIES)
-    return C.dedupe_series(valid)
+    feed = read_table(spark, data_dir, "load_readings")
+    return C.clean_load(feed, FEED_TIME, feed_target(feed), by_series=by_series)
 
 
 def series_in_range(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
