@@ -76,8 +76,9 @@ def chronological_split(spark: SparkSession, data_dir: str,
 
 def global_cutoff_split(spark: SparkSession, data_dir: str,
                         test_ratio: float = DEFAULT_TEST_RATIO) -> DataFrame:
-    return S.global_cutoff_split(supervised_baseline(spark, data_dir), test_ratio).select(
-        SERIES, TS, "split")
+    """Rows split at one shared cut-off; the rows are cached because the cut-off reads them too."""
+    rows = supervised_baseline(spark, data_dir).select(SERIES, TS).persist(StorageLevel.MEMORY_AND_DISK)
+    return S.global_cutoff_split(rows, test_ratio).select(SERIES, TS, "split")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, feature_set: str = "augmented") -> DataFrame:
@@ -146,7 +147,7 @@ def split_rows(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end
         enriched_rows(spark, data_dir, start_date, end_date, with_weather, series_id),
         AUGMENTED_FEATURES)
     if global_split:
-        return S.global_cutoff_split(rows, test_ratio)
+        return S.global_cutoff_split(rows.persist(StorageLevel.MEMORY_AND_DISK), test_ratio)
     return S.chronological_split(rows, test_ratio)
 
 
@@ -226,11 +227,12 @@ def compare_feature_sets_per_series(spark: SparkSession, data_dir: str) -> DataF
 
 def compare_feature_sets_by_area(spark: SparkSession, data_dir: str,
                                  test_ratio: float = DEFAULT_TEST_RATIO,
-                                 max_parallel: int = 4) -> DataFrame:
+                                 max_parallel: int = 8) -> DataFrame:
     """A separate pair of forests per balancing area with training and test rows.
 
     Areas come from ``load_series``. Each area's fit is a distributed job; up
-    to ``max_parallel`` areas are fitted at once.
+    to ``max_parallel`` areas are fitted at once; small areas leave most task
+    slots idle, so concurrent fits keep the cluster busy.
     """
     rows = split_rows(spark, data_dir, test_ratio=test_ratio)
     areas = read_table(spark, data_dir, "load_series").select(SERIES, "area_code")
