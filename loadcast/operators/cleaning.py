@@ -44,19 +44,17 @@ def dedupe_series(df: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
 
 
 def clean_load(feed: DataFrame, time_col: str = "datetime", value_col: str = "load_mw",
-               keys: Sequence[str] = (SERIES,), by_series: bool = False) -> DataFrame:
+               keys: Sequence[str] = (SERIES,)) -> DataFrame:
     """Coerce, drop invalid readings and keep the smallest valid value per series and hour.
 
     Equal to ``dedupe_series(drop_invalid_readings(coerce_load(feed)))``. The load
     test is folded into the aggregate (``min`` over numeric values only, then
     hours without one are dropped), so each reading's load is parsed once; only
-    the time test runs before the shuffle. With ``by_series`` the readings are
-    hash-partitioned by the series keys first, so per-series windows that follow
-    reuse that partitioning instead of shuffling again.
+    the time test runs before the shuffle. The aggregate is two-phase: each task
+    first reduces its own readings to one per series and hour, so repeated
+    deliveries, however many, shuffle as one row per task.
     """
     rows = coerce_load(feed, time_col, value_col, keys).where(F.col(TS).isNotNull())
-    if by_series:
-        rows = rows.repartition(*keys)
     numeric = F.when(~F.isnan(VALUE), F.col(VALUE))
     return (rows.groupBy(*keys, TS).agg(F.min(numeric).alias(VALUE))
             .where(F.col(VALUE).isNotNull()))

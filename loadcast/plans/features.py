@@ -17,19 +17,19 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                  end_date=DEFAULT_END) -> DataFrame:
-    rows = series_in_range(spark, data_dir, start_date, end_date, by_series=True)
+    rows = series_in_range(spark, data_dir, start_date, end_date)
     return FE.add_lags(rows).select(SERIES, TS, VALUE, "lag_1", "lag_24", "lag_168")
 
 
 def rolling_means(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                   end_date=DEFAULT_END) -> DataFrame:
-    rows = series_in_range(spark, data_dir, start_date, end_date, by_series=True)
+    rows = series_in_range(spark, data_dir, start_date, end_date)
     return FE.add_rolling_means(rows).select(SERIES, TS, VALUE, "roll_mean_24", "roll_mean_168")
 
 
 def next_step_label(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                     end_date=DEFAULT_END) -> DataFrame:
-    rows = series_in_range(spark, data_dir, start_date, end_date, by_series=True)
+    rows = series_in_range(spark, data_dir, start_date, end_date)
     return FE.add_label(rows).select(SERIES, TS, VALUE, LABEL)
 
 
@@ -40,13 +40,13 @@ def base_features(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
     The range is applied before the windows, so history before start_date is
     never used.
     """
-    rows = series_in_range(spark, data_dir, start_date, end_date, by_series=True)
+    rows = series_in_range(spark, data_dir, start_date, end_date)
     return FE.add_base_features(rows)
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing-hour runs of every clean series: where outages shift row-based features."""
-    return FE.series_gaps(clean_series(spark, data_dir, by_series=True))
+    return FE.series_gaps(clean_series(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -36,20 +36,16 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.drop_invalid_readings(coerced_readings(spark, data_dir))
 
 
-def clean_series(spark: SparkSession, data_dir: str, by_series: bool = False) -> DataFrame:
-    """One row per (series_id, ts) with the smallest valid load.
-
-    With ``by_series`` the readings are hash-partitioned by series before the
-    de-duplication, so per-series windows that follow need no second shuffle.
-    """
+def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (series_id, ts) with the smallest valid load."""
     feed = read_table(spark, data_dir, "load_readings")
-    return C.clean_load(feed, FEED_TIME, feed_target(feed), by_series=by_series)
+    return C.clean_load(feed, FEED_TIME, feed_target(feed))
 
 
 def series_in_range(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
-                    end_date=DEFAULT_END, by_series: bool = False) -> DataFrame:
+                    end_date=DEFAULT_END) -> DataFrame:
     """Clean rows from start_date 00:00:00 through end_date 23:59:59."""
-    return C.date_range_filter(clean_series(spark, data_dir, by_series), start_date, end_date)
+    return C.date_range_filter(clean_series(spark, data_dir), start_date, end_date)
 
 
 def load_rejects(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 from loadcast.plans import features, reports, training, weather
 
@@ -11,12 +12,20 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_plan_has_one_shuffle_by_series_and_no_python(spark, data_root):
+def test_feature_plan_combines_before_shuffle_and_windows_by_series(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    plan = plan_text(features.base_features(spark, d))
-    assert "PythonUDF" not in plan and "EvalPython" not in plan
-    assert "SinglePartition" not in plan
-    assert plan.count("Exchange") == 1 and "hashpartitioning(series_id" in plan
+    text = explain_formatted(features.base_features(spark, d))
+    assert "PythonUDF" not in text and "EvalPython" not in text
+    assert "SinglePartition" not in text
+    nodes = dict(re.findall(r"^\((\d+)\) (\w+)", text, re.M))
+    partial = [int(n) for n, body in re.findall(r"^\((\d+)\) HashAggregate\n(.*?)\n\n", text, re.M | re.S)
+               if "partial_min" in body]
+    exchanges = sorted(int(n) for n, kind in nodes.items() if kind == "Exchange")
+    # The partial minimum runs before the first shuffle; the second shuffle is by series only.
+    assert partial and exchanges and partial[0] < exchanges[0]
+    assert len(exchanges) == 2
+    last = re.search(r"^\(%d\) Exchange\n(.*?)\n\n" % exchanges[-1], text, re.M | re.S).group(1)
+    assert re.search(r"hashpartitioning\(series_id#\d+L?, \d+\)", last)
 
 
 def explain_formatted(df) -> str:
