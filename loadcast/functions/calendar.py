@@ -49,3 +49,17 @@ def ntz_literal(value: dt.datetime) -> Column:
 
 def between_ntz(ts: str, lo: dt.datetime, hi: dt.datetime) -> Column:
     return F.col(ts).between(ntz_literal(lo), ntz_literal(hi))
+
+
+def convert_wall_clock(ts: Column | str, from_zone: Column | str, to_zone: Column | str) -> Column:
+    """Move a wall-clock ``timestamp_ntz`` from one IANA zone to another.
+
+    For joining feeds whose clocks differ (for example UTC weather with local
+    load). Converting from UTC into a zone with daylight saving repeats an hour
+    in autumn, so convert before de-duplicating. Zones may be columns, such as a
+    series' ``tz_name``.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    src = F.lit(from_zone) if isinstance(from_zone, str) else from_zone
+    dst = F.lit(to_zone) if isinstance(to_zone, str) else to_zone
+    return F.convert_timezone(src, dst, ts)
