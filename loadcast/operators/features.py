@@ -90,3 +90,55 @@ def series_gaps(df: DataFrame, keys=(SERIES,), ts: str = TS) -> DataFrame:
                     (F.col("_prev") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
                     (F.col(ts) - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
                     (F.col("_step") - 1).cast("bigint").alias("missing_hours")))
+
+
+def number_rows(df: DataFrame, keys=(SERIES,), ts: str = TS, col: str = "_rn") -> DataFrame:
+    """Adds each row's 0-based position in its series without sorting a series as one unit.
+
+    Rows are counted per series and day (a small table of series x days),
+    cumulative offsets of those counts come from a window over days, and the
+    position inside a day from a window partitioned by series and day. No task
+    ever holds more than one series-day of rows. Timestamps are unique per
+    series (as in a clean table).
+    """
+    day = F.to_date(ts)
+    counts = df.groupBy(*keys, day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_day = Window.partitionBy(*keys, "_day").orderBy(ts)
+    return (df.withColumn("_day", day).join(offsets, [*keys, "_day"])
+            .withColumn(col, F.col("_offset") + F.row_number().over(in_day) - 1)
+            .drop("_day", "_offset"))
+
+
+def add_base_features_blocked(df: DataFrame, keys=(SERIES,), block_rows: int = 100_000,
+                              lags=LAGS, windows=ROLLING_WINDOWS) -> DataFrame:
+    """:func:`add_base_features` for series too long for one task; same rows and values.
+
+    Rows are numbered (:func:`number_rows`) and cut into blocks of
+    ``block_rows`` rows. Each block also receives copies of the rows its
+    windows reach outside it: the last ``max(lags, windows)`` rows of the block
+    before and the first row of the block after. The overlap is in rows, like
+    the features. Windows then run per (series, block) and each block keeps only
+    its own rows, so a task holds at most one block plus its overlap.
+    """
+    history = max(max(lags), max(windows))
+    if block_rows <= history:
+        raise ValueError(f"block_rows must exceed the longest history of {history} rows")
+    numbered = number_rows(df, keys)
+    block = F.floor(F.col("_rn") / block_rows)
+    pos = F.col("_rn") % block_rows
+    copies = F.array(
+        F.struct(block.alias("_block"), F.lit(True).alias("_own")),
+        F.when(pos >= block_rows - history, F.struct((block + 1).alias("_block"), F.lit(False).alias("_own"))),
+        F.when((pos == 0) & (block > 0), F.struct((block - 1).alias("_block"), F.lit(False).alias("_own"))),
+    )
+    spread = numbered.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_copy"))
+    spread = spread.select(*numbered.columns, "_copy._block", "_copy._own")
+    w = Window.partitionBy(*keys, "_block").orderBy("_rn")
+    cols = dict(calendar_columns(TS))
+    cols.update({f"lag_{k}": F.lag(VALUE, k).over(w) for k in lags})
+    cols.update({f"roll_mean_{k}": F.avg(VALUE).over(w.rowsBetween(-k, -1)) for k in windows})
+    cols[LABEL] = F.lead(VALUE, 1).over(w)
+    out = spread.select(*df.columns, "_own", *[c.alias(n) for n, c in cols.items()])
+    return out.where(F.col("_own")).drop("_own")

@@ -34,13 +34,16 @@ def next_step_label(spark: SparkSession, data_dir: str, start_date=DEFAULT_START
 
 
 def base_features(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
-                  end_date=DEFAULT_END) -> DataFrame:
+                  end_date=DEFAULT_END, block_rows: int | None = None) -> DataFrame:
     """Calendar, lag, rolling-mean and label columns of every clean hour in range.
 
     The range is applied before the windows, so history before start_date is
-    never used.
+    never used. With ``block_rows`` the windows run per block of rows instead
+    of per series (for series too long for one task); the result is the same.
     """
     rows = series_in_range(spark, data_dir, start_date, end_date)
+    if block_rows:
+        return FE.add_base_features_blocked(rows, block_rows=block_rows)
     return FE.add_base_features(rows)
 
 

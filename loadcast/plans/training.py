@@ -28,7 +28,7 @@ from loadcast.plans.load import series_in_range
 from loadcast.plans.weather import (NEAREST_STATION_CTE, SERIES_WEATHER_CTE, STATION_FEATURES_CTE,
                                     nearest_station, station_weather_features)
 from loadcast.schema import (AUGMENTED_FEATURES, BASELINE_FEATURES, DEFAULT_END, DEFAULT_START,
-                             DEFAULT_TEST_RATIO, FEATURE_SETS, LABEL, SERIES, TS, VALUE)
+                             DEFAULT_TEST_RATIO, FEATURE_SETS, LABEL, SERIES, TS)
 from loadcast.sources.tables import read_table, scratch_path
 from loadcast.sources.text import write_json_report, write_text_table
 

@@ -105,3 +105,18 @@ def test_gaps_report_missing_hour_runs(spark):
     rows = FE.series_gaps(ramp(spark, 20, skip={5, 6, 7, 12})).orderBy("gap_start").collect()
     assert [(r["gap_start"], r["gap_end"], r["missing_hours"]) for r in rows] == [
         (hourly(5), hourly(7), 3), (hourly(12), hourly(12), 1)]
+
+
+def test_blocked_features_equal_plain_ones(spark):
+    df = ramp(spark, 900, skip={100, 101, 400, 599}).unionByName(ramp(spark, 500, series_id=2, skip={3}))
+    plain = FE.add_base_features(df)
+    for block in (169, 200, 333):
+        blocked = FE.add_base_features_blocked(df, block_rows=block)
+        assert blocked.columns == plain.columns
+        assert sorted(blocked.collect()) == sorted(plain.collect())
+
+
+def test_row_numbers_follow_time_within_series(spark):
+    df = ramp(spark, 100, skip={10, 50})
+    rows = FE.number_rows(df).orderBy("ts").collect()
+    assert [r["_rn"] for r in rows] == list(range(98))

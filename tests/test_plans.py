@@ -59,3 +59,12 @@ def test_supervised_and_reports_have_no_python_or_global_row_shuffle(spark, data
 def test_top_rows_use_window_group_limit(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     assert "WindowGroupLimit" in plan_text(reports.latest_rows(spark, d))
+
+
+def test_blocked_features_match_on_real_tables(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    plain = features.base_features(spark, d)
+    blocked = features.base_features(spark, d, block_rows=500)
+    assert sorted(blocked.collect()) == sorted(plain.collect())
+    text = explain_formatted(blocked)
+    assert "SinglePartition" not in text
