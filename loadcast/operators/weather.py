@@ -65,12 +65,16 @@ def station_weather_features(obs: DataFrame, keys: Sequence[str] = (STATION,)) -
     """Hourly features per report with a parseable time: measures with NaN as null, and flags.
 
     Every report stays, repeats and second reports included; no hour is filled in.
-    Absent measures are null here.
+    Nulls in present measures stay. A measure the source lacks altogether is 0.0,
+    except temperature, which stays null (its flags are then 0).
     """
     time_col = resolve_time_column(obs)
     cols = [*keys, wall_clock(time_col).alias(TS)]
     for raw, name in MEASURE_NAMES.items():
-        value = nan_to_null(raw) if raw in obs.columns else F.lit(None).cast("double")
+        if raw in obs.columns:
+            value = nan_to_null(raw)
+        else:
+            value = F.lit(None).cast("double") if raw == "temp" else F.lit(0.0)
         cols.append(value.alias(name))
     temp = F.col("temp") if "temp" in obs.columns else F.lit(None).cast("double")
     cols += [extreme_heat(temp).alias(FLAGS[0]), extreme_cold(temp).alias(FLAGS[1])]

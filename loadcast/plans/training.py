@@ -37,16 +37,23 @@ from loadcast.sources.text import write_json_report, write_text_table
 
 def enriched_rows(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                   end_date=DEFAULT_END, with_weather: bool = True,
-                  series_id: int | None = None) -> DataFrame:
-    """Base features of clean hours in range, then weather from each series' nearest station."""
+                  series_id: int | None = None, one_report_per_hour: bool = False) -> DataFrame:
+    """Base features of clean hours in range, then weather from each series' nearest station.
+
+    Every report of an hour gives a row, so k reports repeat that hour k times;
+    with ``one_report_per_hour`` each station hour keeps only its smallest
+    report (see ``dedupe_weather``) and no hour is repeated.
+    """
     load = series_in_range(spark, data_dir, start_date, end_date)
     if series_id is not None:
         load = load.where(F.col(SERIES) == F.lit(series_id))
     base = FE.add_base_features(load)
     if not with_weather:
         return W.absent_weather(base)
-    return W.join_weather(base, nearest_station(spark, data_dir),
-                          station_weather_features(spark, data_dir), start_date, end_date)
+    reports = station_weather_features(spark, data_dir)
+    if one_report_per_hour:
+        reports = W.dedupe_weather(reports)
+    return W.join_weather(base, nearest_station(spark, data_dir), reports, start_date, end_date)
 
 
 def supervised_augmented(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,

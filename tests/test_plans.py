@@ -68,3 +68,13 @@ def test_blocked_features_match_on_real_tables(spark, data_root):
     assert sorted(blocked.collect()) == sorted(plain.collect())
     text = explain_formatted(blocked)
     assert "SinglePartition" not in text
+
+
+def test_one_report_per_hour_removes_repeated_hours(spark, data_root):
+    from pyspark.sql import functions as F
+    from loadcast.operators import supervised as S
+    from loadcast.schema import AUGMENTED_FEATURES
+    d = os.path.join(data_root, "odd")
+    rows = S.supervised_table(training.enriched_rows(spark, d, one_report_per_hour=True), AUGMENTED_FEATURES)
+    assert rows.groupBy("series_id", "ts").count().where(F.col("count") > 1).count() == 0
+    assert rows.count() == training.supervised_no_weather(spark, d).count()

@@ -105,3 +105,17 @@ def test_nearest_station_equals_brute_force(spark, cell):
         assert got[sid][0] == best[1], (sid, got[sid], best)
         assert np.isclose(got[sid][1], best[0], rtol=1e-9, atol=1e-9)
     assert got[1000][0] == 499
+
+
+def test_absent_measures_default_to_zero_except_temperature(spark):
+    df = spark.createDataFrame([(1, "2018-01-01 00:00:00", 2.0)], "station_id bigint, time string, dwpt double")
+    row = W.station_weather_features(df).first()
+    assert row["temperature"] is None and row["dew_point"] == 2.0
+    assert all(row[c] == 0.0 for c in ["relative_humidity", "precipitation", "snow_depth", "wind_speed", "pressure"])
+    assert (row["is_extreme_heat"], row["is_extreme_cold"]) == (0, 0)
+
+
+def test_date_column_when_time_is_absent(spark):
+    df = spark.createDataFrame([(1, "2018-01-01 03:00:00", 31.0)], "station_id bigint, date string, temp double")
+    row = W.station_weather_features(df).first()
+    assert row["ts"] == dt.datetime(2018, 1, 1, 3) and row["is_extreme_heat"] == 1
