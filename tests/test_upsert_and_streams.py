@@ -40,20 +40,23 @@ def test_merge_is_idempotent_and_matches_batch_clean(spark, scratch):
 
 def test_stream_resumes_without_loss_and_updates_features(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    for i, rows in enumerate(batches()):
-        feed_rows(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"arrival={i:03d}"))
-    # Run on the first arrival only, then resume on the rest with the same checkpoint.
-    first_only = stream_folder(spark, os.path.join(src, "arrival=000"), LOAD_FEED_SCHEMA)
-    J.start_load_clean(first_only, f"{work}/clean0", f"{work}/ck0",
-                       features_path=f"{work}/features0")
-    before = J.read_feature_table(spark, f"{work}/features0").where(
+    arrivals = batches()
+    feed_rows(spark, arrivals[0]).coalesce(1).write.parquet(os.path.join(src, "arrival=000"))
+
+    def stream():
+        return stream_folder(spark, src, LOAD_FEED_SCHEMA, max_files_per_trigger=1)
+
+    J.start_load_clean(stream(), f"{work}/clean", f"{work}/ck", features_path=f"{work}/features")
+    before = J.read_feature_table(spark, f"{work}/features").where(
         (F.col("series_id") == 1) & (F.col("ts") == dt.datetime(2018, 1, 1, 6))).first()
     assert before["lag_1"] == 105.0
-    stream = stream_folder(spark, src, LOAD_FEED_SCHEMA, max_files_per_trigger=1)
-    J.start_load_clean(stream, f"{work}/clean", f"{work}/ck", features_path=f"{work}/features")
-    J.start_load_clean(stream_folder(spark, src, LOAD_FEED_SCHEMA), f"{work}/clean", f"{work}/ck",
-                       features_path=f"{work}/features")
-    everything = feed_rows(spark, [r for b in batches() for r in b])
+    # The job stopped; later arrivals (late rows, a correction, repeats) land and it resumes.
+    for i, rows in enumerate(arrivals[1:], start=1):
+        feed_rows(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"arrival={i:03d}"))
+    J.start_load_clean(stream(), f"{work}/clean", f"{work}/ck", features_path=f"{work}/features")
+    # A third start finds nothing new and changes nothing.
+    J.start_load_clean(stream(), f"{work}/clean", f"{work}/ck", features_path=f"{work}/features")
+    everything = feed_rows(spark, [r for b in arrivals for r in b])
     expected = C.clean_load(everything)
     got = J.read_clean_table(spark, f"{work}/clean")
     assert sorted(got.collect()) == sorted(expected.collect())
@@ -62,3 +65,32 @@ def test_stream_resumes_without_loss_and_updates_features(spark, scratch):
     assert sorted(feats.select(*exp_feats.columns).collect()) == sorted(exp_feats.collect())
     after = feats.where((F.col("series_id") == 1) & (F.col("ts") == dt.datetime(2018, 1, 1, 6))).first()
     assert after["lag_1"] == 1.0
+
+
+def test_metric_and_weather_streams_resume(spark, scratch):
+    from loadcast.operators import evaluation as EV
+    from loadcast.operators import weather as W
+    from loadcast.schema import FORECAST_SCHEMA, WEATHER_OBS_SCHEMA
+
+    # Made-up forecasts and weather reports, delivered in two arrivals.
+    fc = [("r", 1, dt.datetime(2018, 1, 1) + dt.timedelta(hours=i), 100.0 + i, 99.0 + i, 100.5 + i * 1.01)
+          for i in range(40)]
+    fc += [fc[3]]
+    obs = [(7, f"2018-01-01 {i % 24:02d}:00:00", float(i), None, 50.0, 0.0, None, 1.0, 2.0, 1000.0, None)
+           for i in range(30)]
+    src_f, src_w = os.path.join(scratch, "fc"), os.path.join(scratch, "obs")
+    work = os.path.join(scratch, "work")
+    for part in (0, 1):
+        spark.createDataFrame(fc[part::2], FORECAST_SCHEMA).write.parquet(os.path.join(src_f, f"a={part}"))
+        spark.createDataFrame(obs[part::2], WEATHER_OBS_SCHEMA).write.parquet(os.path.join(src_w, f"a={part}"))
+        J.start_forecast_metrics(stream_folder(spark, src_f, FORECAST_SCHEMA), f"{work}/m", f"{work}/ckm")
+        J.start_weather_features(stream_folder(spark, src_w, WEATHER_OBS_SCHEMA), f"{work}/w", f"{work}/ckw")
+    got = sorted(J.read_forecast_metrics(spark, f"{work}/m").collect())
+    exp = sorted(EV.model_metrics(spark.createDataFrame(fc, FORECAST_SCHEMA)).collect())
+    assert [(r["model"], r["n"]) for r in got] == [(r["model"], r["n"]) for r in exp]
+    for g, e in zip(got, exp):
+        for c in ("mae", "rmse", "r2"):
+            assert abs(g[c] - e[c]) < 1e-9
+    w_got = sorted(spark.read.parquet(f"{work}/w").collect())
+    w_exp = sorted(W.station_weather_features(spark.createDataFrame(obs, WEATHER_OBS_SCHEMA)).collect())
+    assert w_got == w_exp
