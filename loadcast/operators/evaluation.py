@@ -53,6 +53,38 @@ def metrics_from_model_sums(agg: DataFrame, group: Sequence[str] = (),
     return out.where(F.col("n") > 0) if group else out
 
 
+def additive_sums(preds: DataFrame, group: Sequence[str], models: Mapping[str, str] = MODELS,
+                  actual: str = "actual") -> DataFrame:
+    """Per group, plain sums that add up across groups: n, sum |e|, sum e^2, sum a, sum a^2."""
+    a = F.col(actual)
+    cols = [F.count(F.lit(1)).alias("n"), F.sum(a).alias("sum_a"), F.sum(a * a).alias("sum_a2")]
+    for model, pred in models.items():
+        e = a - F.col(pred)
+        cols += [F.sum(F.abs(e)).alias(f"{model}__sum_abs"), F.sum(e * e).alias(f"{model}__sum_sq")]
+    return preds.groupBy(*group).agg(*cols)
+
+
+def metrics_from_additive(sums: DataFrame, group: Sequence[str],
+                          models: Mapping[str, str] = MODELS) -> DataFrame:
+    """Merge :func:`additive_sums` rows per ``group`` and turn them into one row per model."""
+    names = ["n", "sum_a", "sum_a2"] + [f"{m}__{k}" for m in models for k in ("sum_abs", "sum_sq")]
+    merged = sums.groupBy(*group).agg(*[F.sum(c).alias(c) for c in names])
+    n = F.col("n").cast("double")
+    mean = F.col("sum_a") / n
+    var = F.greatest(F.col("sum_a2") / n - mean * mean, F.lit(0.0))
+    parts = []
+    for model in models:
+        mse = F.col(f"{model}__sum_sq") / n
+        parts.append(merged.select(
+            *group, F.lit(model).alias("model"), "n",
+            (F.col(f"{model}__sum_abs") / n).alias("mae"), F.sqrt(mse).alias("rmse"),
+            F.when(var > 0, F.lit(1.0) - mse / var).alias("r2")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def model_metrics(preds: DataFrame, group: Sequence[str] = (), models: Mapping[str, str] = MODELS,
                   actual: str = "actual") -> DataFrame:
     """One row per group and model: group columns, model, n, mae, rmse, r2."""

@@ -30,14 +30,16 @@ def pooled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error per balancing area, over all runs.
 
-    The area comes from ``load_series`` (one row per series). Sums are combined
-    per area partially on every partition, so a large area shuffles one small
-    row per task, not its forecast rows.
+    Forecast rows are first reduced to additive sums per series (partially on
+    every task), so the join to ``load_series`` and the shuffle by area carry
+    one small row per series and task, never forecast rows; a large area costs
+    no more than a small one. The variance of ``actual`` comes from the merged
+    sums of ``actual`` and its square.
     """
-    fc = forecasts(spark, data_dir)
+    per_series = EV.additive_sums(forecasts(spark, data_dir), ["series_id"])
     series = read_table(spark, data_dir, "load_series").select("series_id", "area_code")
-    rows = fc.join(series, "series_id")
-    return EV.model_metrics(rows, ["area_code"]).select("area_code", "model", "n", "mae", "rmse", "r2")
+    return EV.metrics_from_additive(per_series.join(series, "series_id"), ["area_code"]).select(
+        "area_code", "model", "n", "mae", "rmse", "r2")
 
 
 def weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
