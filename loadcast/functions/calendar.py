@@ -24,21 +24,24 @@ def calendar_columns(ts: str = "ts") -> dict[str, Column]:
     }
 
 
-def _as_date(d) -> dt.date:
+def as_date(d) -> dt.date:
+    """A date from a date, a datetime or ISO text such as '2018-01-01'."""
+    if isinstance(d, dt.datetime):
+        return d.date()
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
 def day_bounds(start_date, end_date) -> tuple[dt.datetime, dt.datetime]:
     """From start_date 00:00:00 through end_date 23:59:59, both inclusive."""
-    lo = dt.datetime.combine(_as_date(start_date), dt.time(0, 0, 0))
-    hi = dt.datetime.combine(_as_date(end_date), dt.time(23, 59, 59))
+    lo = dt.datetime.combine(as_date(start_date), dt.time(0, 0, 0))
+    hi = dt.datetime.combine(as_date(end_date), dt.time(23, 59, 59))
     return lo, hi
 
 
 def hour_bounds(start_date, end_date) -> tuple[dt.datetime, dt.datetime]:
     """Hourly request bounds: start_date 00:00 through end_date 23:00, both inclusive."""
-    lo = dt.datetime.combine(_as_date(start_date), dt.time(0, 0, 0))
-    hi = dt.datetime.combine(_as_date(end_date), dt.time(23, 0, 0))
+    lo = dt.datetime.combine(as_date(start_date), dt.time(0, 0, 0))
+    hi = dt.datetime.combine(as_date(end_date), dt.time(23, 0, 0))
     return lo, hi
 
 

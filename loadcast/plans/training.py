@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadcast.functions.calendar import as_date
 from loadcast.operators import evaluation as EV
 from loadcast.operators import features as FE
 from loadcast.operators import model as M
@@ -169,8 +170,8 @@ def comparison_report(metrics: DataFrame, start_date=DEFAULT_START,
         "baseline", "augmented",
         F.array(*[F.lit(c) for c in BASELINE_FEATURES]).alias("base_features"),
         F.array(*[F.lit(c) for c in AUGMENTED_FEATURES]).alias("aug_features"),
-        F.struct(F.lit(str(start_date)).alias("start_date"),
-                 F.lit(str(end_date)).alias("end_date")).alias("date_range"))
+        F.struct(F.lit(as_date(start_date).isoformat()).alias("start_date"),
+                 F.lit(as_date(end_date).isoformat()).alias("end_date")).alias("date_range"))
 
 
 def export_predictions(scored: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
