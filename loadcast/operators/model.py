@@ -35,6 +35,18 @@ def forest_pipeline(features: Sequence[str], name: str = "model", trees: int = F
     return Pipeline(stages=[assembler, forest])
 
 
+def layout_partitions(spark, n_rows: int, rows_per_partition: int = 100_000) -> int:
+    """Training partitions for ``n_rows`` rows: about ``rows_per_partition`` each.
+
+    At least one, at most the session's shuffle partitions. Small fits then
+    run as few tasks (per-level overhead dominates them), large fits spread
+    over the cluster. The count depends only on the row count, so the same
+    rows give the same layout and the same forest.
+    """
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-int(n_rows) // rows_per_partition)))
+
+
 def stable_layout(df: DataFrame, partitions: int, keys: Sequence[str] = (SERIES,)) -> DataFrame:
     """Hash-partition by keys and time, then sort within partitions, for repeatable fits."""
     return df.repartition(partitions, *keys, TS).sortWithinPartitions(*keys, TS)

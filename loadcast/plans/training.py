@@ -131,6 +131,8 @@ def compare_models(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] |
         raise ValueError("no training rows are left after the warm-up, range and split")
     train = rows.where(F.col(split_col) == "train")
     test = rows.where(F.col(split_col) == "test")
+    if partitions is None:
+        partitions = M.layout_partitions(rows.sparkSession, n_train)
     with ThreadPoolExecutor(max_workers=len(feature_sets)) as pool:
         futures = {name: pool.submit(M.fit_forest, train, cols, name, partitions, keys)
                    for name, cols in feature_sets.items()}
