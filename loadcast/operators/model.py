@@ -35,7 +35,7 @@ def forest_pipeline(features: Sequence[str], name: str = "model", trees: int = F
     return Pipeline(stages=[assembler, forest])
 
 
-def layout_partitions(spark, n_rows: int, rows_per_partition: int = 100_000) -> int:
+def layout_partitions(spark, n_rows: int, rows_per_partition: int = 40_000) -> int:
     """Training partitions for ``n_rows`` rows: about ``rows_per_partition`` each.
 
     At least one, at most the session's shuffle partitions. Small fits then
