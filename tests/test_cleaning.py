@@ -7,6 +7,7 @@ from loadcast.functions.parse import load_value, wall_clock
 from loadcast.operators import cleaning as C
 from loadcast.sources.text import find_target_column
 
+# Feed rows in these tests are made up, junk text included on purpose.
 FEED = "series_id bigint, datetime string, load_mw string"
 
 

@@ -13,6 +13,7 @@ OBS = ("station_id bigint, time string, temp double, dwpt double, rhum double, p
 
 
 def obs_row(station, time, temp, **kw):
+    """A made-up weather report; unnamed measures take fixed values."""
     vals = {"dwpt": 1.0, "rhum": 50.0, "prcp": 0.0, "snow": None, "wdir": 10.0, "wspd": 3.0,
             "pres": 1010.0, "coco": None}
     vals.update(kw)
