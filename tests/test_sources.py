@@ -37,9 +37,9 @@ def test_text_table_roundtrip_replaces_and_keeps_values(spark, scratch):
     write_text_table(df, path)
     back = read_text_table(spark, path, FORECAST_SCHEMA).collect()
     assert [tuple(r) for r in back] == rows
-    header = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]).readline()
-    assert header.startswith("run_id,series_id,Datetime,") and "2018-01-01 01:00:00" in open(
-        [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]).read()
+    texts = [open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv")]
+    assert texts and all(t.startswith("run_id,series_id,Datetime,") for t in texts)
+    assert "2018-01-01 01:00:00" in "".join(texts)
 
 
 def test_run_report_is_one_compact_json_document(spark, scratch):
