@@ -8,6 +8,8 @@ zone conversion happens, which keeps results independent of the session zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,23 @@ def wall_clock(c: Column | str) -> Column:
     return F.when(ok, clock.try_cast("timestamp_ntz"))
 
 
+def text_dated_within(c: Column | str, start: dt.date, end: dt.date) -> Column:
+    """A test on the raw time text that every time dated ``start`` through ``end`` passes.
+
+    A time that :func:`wall_clock` parses begins, after any white space, with
+    its date as ``YYYY-MM-DD``. Text without leading white space therefore sorts
+    from the start date up to the day after the end date, and white space sorts
+    below ``'0'``. The test compares the plain column with constants, so Parquet
+    skips row groups whose time text lies wholly outside the days; it keeps some
+    rows outside them, and the exact test on the parsed time still follows.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    within = c >= F.lit(start.isoformat())
+    if end < dt.date.max:
+        within = within & (c < F.lit((end + dt.timedelta(days=1)).isoformat()))
+    return (c < F.lit("0")) | within
+
+
 # Characters of a plain decimal number with optional sign and exponent.
 NUMBER_CHARS = "0123456789+-.eE"
 

@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.calendar import between_ntz, day_bounds
-from loadcast.functions.parse import load_value, wall_clock
+from loadcast.functions.calendar import as_date, between_ntz, day_bounds
+from loadcast.functions.parse import load_value, text_dated_within, wall_clock
 from loadcast.schema import DEFAULT_END, DEFAULT_START, SERIES, TS, VALUE
 
 
@@ -60,6 +60,21 @@ def clean_load(feed: DataFrame, time_col: str = "datetime", value_col: str = "lo
             .where(F.col(VALUE).isNotNull()))
 
 
+def clean_load_in_range(feed: DataFrame, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                        time_col: str = "datetime", value_col: str = "load_mw",
+                        keys: Sequence[str] = (SERIES,)) -> DataFrame:
+    """``date_range_filter(clean_load(feed))``, reading only the feed's rows near the range.
+
+    The raw time text is first tested against the days of the range (see
+    ``text_dated_within``), a test Parquet applies to row-group statistics, so
+    a short range over a long feed history skips most of the feed. The result
+    is unchanged: every reading in range passes the text test, and readings of
+    one series and hour are either all in range or all out of it.
+    """
+    near = feed.where(text_dated_within(time_col, as_date(start_date), as_date(end_date)))
+    return date_range_filter(clean_load(near, time_col, value_col, keys), start_date, end_date)
+
+
 def load_rejects(feed: DataFrame, time_col: str = "datetime",
                  value_col: str = "load_mw") -> DataFrame:
     """Feed rows that cleaning drops, with ``reason`` ``bad_datetime`` or ``bad_load``.

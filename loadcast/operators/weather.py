@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.calendar import between_ntz, hour_bounds
+from loadcast.functions.calendar import as_date, between_ntz, hour_bounds
 from loadcast.functions.geo import haversine_km, unit_vector
-from loadcast.functions.parse import wall_clock
+from loadcast.functions.parse import text_dated_within, wall_clock
 from loadcast.functions.weather import extreme_cold, extreme_heat, nan_to_null
 from loadcast.schema import (
     DEFAULT_END, DEFAULT_START, EARTH_RADIUS_KM, FLAGS, MEASURE_NAMES, MEASURES, SERIES,
@@ -41,6 +41,16 @@ def resolve_time_column(df: DataFrame) -> str:
     raise ValueError(f"weather reports have neither a 'time' nor a 'date' column: {df.columns}")
 
 
+def reports_within(obs: DataFrame, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Reports whose time text may fall on the days ``start_date`` through ``end_date``.
+
+    A superset of the reports in those days, found from the raw text so that
+    Parquet skips row groups outside them; callers still filter on parsed time.
+    """
+    time_col = resolve_time_column(obs)
+    return obs.where(text_dated_within(time_col, as_date(start_date), as_date(end_date)))
+
+
 def normalize_weather(obs: DataFrame, keys: Sequence[str] = (STATION,)) -> DataFrame:
     """Parsed ``ts`` and canonical measure names; unused columns dropped, values unchanged.
 
@@ -204,7 +214,7 @@ def weather_for_location(assignment: DataFrame, obs: DataFrame, start_date=DEFAU
     lo, hi = hour_bounds(start_date, end_date)
     time_col = resolve_time_column(obs)
     raw = [c for c in MEASURE_NAMES if c in obs.columns]
-    reports = (obs.select(STATION, wall_clock(time_col).alias(TS), *raw)
+    reports = (reports_within(obs, start_date, end_date).select(STATION, wall_clock(time_col).alias(TS), *raw)
                .where(between_ntz(TS, lo, hi)))
     out = assignment.select(key, STATION).join(reports, STATION).select(key, STATION, TS, *raw)
     if check_nonempty and out.isEmpty():

@@ -45,7 +45,8 @@ def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_in_range(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                     end_date=DEFAULT_END) -> DataFrame:
     """Clean rows from start_date 00:00:00 through end_date 23:59:59."""
-    return C.date_range_filter(clean_series(spark, data_dir), start_date, end_date)
+    feed = read_table(spark, data_dir, "load_readings")
+    return C.clean_load_in_range(feed, start_date, end_date, FEED_TIME, feed_target(feed))
 
 
 def load_rejects(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

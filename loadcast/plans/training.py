@@ -27,7 +27,7 @@ from loadcast.operators import weather as W
 from loadcast.plans.features import BASE_FEATURES_CTES
 from loadcast.plans.load import series_in_range
 from loadcast.plans.weather import (NEAREST_STATION_CTE, SERIES_WEATHER_CTE, STATION_FEATURES_CTE,
-                                    nearest_station, station_weather_features)
+                                    nearest_station, station_features_within)
 from loadcast.schema import (AUGMENTED_FEATURES, BASELINE_FEATURES, DEFAULT_END, DEFAULT_START,
                              DEFAULT_TEST_RATIO, FEATURE_SETS, LABEL, SERIES, TS)
 from loadcast.sources.tables import read_table, scratch_path
@@ -51,7 +51,7 @@ def enriched_rows(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
     base = FE.add_base_features(load)
     if not with_weather:
         return W.absent_weather(base)
-    reports = station_weather_features(spark, data_dir)
+    reports = station_features_within(spark, data_dir, start_date, end_date)
     if one_report_per_hour:
         reports = W.dedupe_weather(reports)
     return W.join_weather(base, nearest_station(spark, data_dir), reports, start_date, end_date)

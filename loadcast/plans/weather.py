@@ -32,6 +32,13 @@ def station_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.station_weather_features(read_table(spark, data_dir, "weather_obs"))
 
 
+def station_features_within(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
+                            end_date=DEFAULT_END) -> DataFrame:
+    """Station features of the reports that may fall in the date range (pre-filtered on raw text)."""
+    obs = W.reports_within(read_table(spark, data_dir, "weather_obs"), start_date, end_date)
+    return W.station_weather_features(obs)
+
+
 def weather_conform(spark: SparkSession, data_dir: str,
                     present: Sequence[str] = tuple(MEASURE_NAMES)) -> DataFrame:
     return W.conform_weather(station_weather_features(spark, data_dir), present)
@@ -64,7 +71,8 @@ def weather_feature_job(spark: SparkSession, data_dir: str, start_date=DEFAULT_S
     rows read back with their declared schema.
     """
     feats = W.weather_features_for(nearest_station(spark, data_dir),
-                                   station_weather_features(spark, data_dir), start_date, end_date)
+                                   station_features_within(spark, data_dir, start_date, end_date),
+                                   start_date, end_date)
     path = output_path or scratch_path(spark, "weather_features")
     write_text_table(feats, path)
     schema = T.StructType([T.StructField(SERIES, T.LongType()), T.StructField(TS, T.TimestampNTZType())]
@@ -91,7 +99,8 @@ def weather_join(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
     """Clean load hours in range with their series' station weather; zero where missing."""
     load = series_in_range(spark, data_dir, start_date, end_date)
     return W.join_weather(load.select(SERIES, TS, VALUE), nearest_station(spark, data_dir),
-                          station_weather_features(spark, data_dir), start_date, end_date)
+                          station_features_within(spark, data_dir, start_date, end_date),
+                          start_date, end_date)
 
 
 def weather_absent(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,

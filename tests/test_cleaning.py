@@ -69,3 +69,18 @@ def test_clean_is_independent_of_order_and_partitioning(spark):
     a = C.clean_load(spark.createDataFrame(rows, FEED))
     b = C.clean_load(spark.createDataFrame(list(reversed(rows)), FEED).repartition(7))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_text_prefilter_keeps_every_reading_in_range(spark):
+    # Made-up readings around both ends of the range, in every accepted text form.
+    texts = ["2017-12-31 23:59:59", "2018-01-01 00:00:00", " 2018-01-01 00:00:00", "\t2018-01-05T03:00:00",
+             "2018-03-01 12:00:00+02:00", "2018-08-03 23:59:59", "2018-08-03T23:00:00Z",
+             " 2018-08-04 00:00:00", "2018-08-04 00:00:00", "2019-01-01 00:00:00", "18-01-01 00:00:00",
+             "", "n/a", None, "\n2018-02-02 02:00:00 "]
+    feed = spark.createDataFrame([(1 + i % 2, t, str(i)) for i, t in enumerate(texts)], FEED)
+    for start, end in [("2018-01-01", "2018-08-03"), ("2018-01-05", "2018-01-05"),
+                       ("2018-08-04", "2030-12-31")]:
+        plain = C.date_range_filter(C.clean_load(feed), start, end)
+        near = C.clean_load_in_range(feed, start, end)
+        assert sorted(near.collect()) == sorted(plain.collect())
+    assert C.clean_load_in_range(feed).count() == 7

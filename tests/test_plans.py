@@ -78,3 +78,13 @@ def test_one_report_per_hour_removes_repeated_hours(spark, data_root):
     rows = S.supervised_table(training.enriched_rows(spark, d, one_report_per_hour=True), AUGMENTED_FEATURES)
     assert rows.groupBy("series_id", "ts").count().where(F.col("count") > 1).count() == 0
     assert rows.count() == training.supervised_no_weather(spark, d).count()
+
+
+def test_date_range_reaches_both_scans_as_text_bounds(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    text = explain_formatted(training.supervised_augmented(spark, d, "2018-02-01", "2018-02-28"))
+    pushed = re.findall(r"PushedFilters: \[(.*)\]", text)
+    assert any("GreaterThanOrEqual(datetime,2018-02-01)" in p and "LessThan(datetime,2018-03-01)" in p
+               for p in pushed)
+    assert any("GreaterThanOrEqual(time,2018-02-01)" in p and "LessThan(time,2018-03-01)" in p
+               for p in pushed)
