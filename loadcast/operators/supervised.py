@@ -62,6 +62,36 @@ def chronological_split(df: DataFrame, test_ratio: float = 0.2,
         col, F.when(F.percent_rank().over(w) < F.lit(1.0 - r), "train").otherwise("test"))
 
 
+def chronological_split_blocked(df: DataFrame, test_ratio: float = 0.2,
+                                keys: Sequence[str] = (SERIES,), col: str = "split") -> DataFrame:
+    """:func:`chronological_split` for series too long for one task; the same split.
+
+    A row's rank is the number of its series' rows with a smaller ts. It is
+    found from counts: rows per (series, ts), summed per (series, day); the
+    days before a row's day are summed by a window over days (a series has
+    few days), the earlier hours of its own day by a window per series and
+    day. ``rank / (n - 1)`` is compared in doubles, exactly as ``percent_rank``
+    does. No task ever holds more than one series-day; the split reaches the
+    rows by a join on (series, ts).
+    """
+    r = _check_ratio(test_ratio)
+    per_ts = df.groupBy(*keys, TS).agg(F.count(F.lit(1)).alias("_c")).withColumn("_day", F.to_date(TS))
+    per_day = per_ts.groupBy(*keys, "_day").agg(F.sum("_c").alias("_d"))
+    days_before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = Window.partitionBy(*keys)
+    per_day = per_day.select(*keys, "_day",
+                             F.coalesce(F.sum("_d").over(days_before), F.lit(0)).alias("_off"),
+                             F.sum("_d").over(totals).alias("_n"))
+    hours_before = Window.partitionBy(*keys, "_day").orderBy(TS).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_ts.join(per_day, [*keys, "_day"]).select(
+        *keys, TS, "_n",
+        (F.col("_off") + F.coalesce(F.sum("_c").over(hours_before), F.lit(0))).alias("_before"))
+    pr = F.when(F.col("_n") > 1, F.col("_before").cast("double") / (F.col("_n") - 1).cast("double")
+                ).otherwise(F.lit(0.0))
+    split = ranked.select(*keys, TS, F.when(pr < F.lit(1.0 - r), "train").otherwise("test").alias(col))
+    return df.join(split, [*keys, TS])
+
+
 def global_cutoff(df: DataFrame, test_ratio: float = 0.2):
     """The last training time when all rows share one cut-off over their distinct times.
 

@@ -64,7 +64,8 @@ def test_split_boundaries(spark):
     for n, ratio, train, test in [(1, 0.2, 1, 0), (6, 0.2, 4, 2), (10, 0.2, 8, 2),
                                   (11, 0.7, 4, 7), (101, 0.45, 55, 46)]:
         df = ramp(spark, n)
-        for split in (S.chronological_split(df, ratio), S.global_cutoff_split(df, ratio)):
+        for split in (S.chronological_split(df, ratio), S.chronological_split_blocked(df, ratio),
+                      S.global_cutoff_split(df, ratio)):
             counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
             assert counts.get("train", 0) == train and counts.get("test", 0) == test, (n, ratio, counts)
             last_train = split.where("split = 'train'").agg(F.max("ts")).first()[0]
@@ -77,6 +78,21 @@ def test_split_rejects_bad_ratio(spark):
     import pytest
     with pytest.raises(ValueError):
         S.chronological_split(ramp(spark, 5), 1.0)
+    with pytest.raises(ValueError):
+        S.chronological_split_blocked(ramp(spark, 5), 0.0)
+
+
+def test_blocked_split_equals_plain_split(spark):
+    # Made-up series: repeated hours, gaps of several days, a one-row series and a two-row one.
+    rows = [(1, hourly(i), float(i)) for i in range(0, 300, 7)]
+    rows += [(1, hourly(i), -1.0) for i in (14, 14, 70, 299)]
+    rows += [(2, hourly(i), 2.0) for i in list(range(10)) + list(range(200, 260))]
+    rows += [(3, hourly(5), 3.0), (4, hourly(1), 4.0), (4, hourly(900), 4.0)]
+    df = spark.createDataFrame(rows, "series_id bigint, ts timestamp_ntz, y double")
+    for ratio in (0.2, 0.45, 0.9):
+        plain = S.chronological_split(df, ratio)
+        blocked = S.chronological_split_blocked(df, ratio)
+        assert sorted(blocked.select(*plain.columns).collect()) == sorted(plain.collect())
 
 
 def test_latest_week_is_last_rows(spark):

@@ -88,3 +88,17 @@ def test_date_range_reaches_both_scans_as_text_bounds(spark, data_root):
                for p in pushed)
     assert any("GreaterThanOrEqual(time,2018-02-01)" in p and "LessThan(time,2018-03-01)" in p
                for p in pushed)
+
+
+def test_blocked_training_rows_match_on_real_tables(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    plain = training.split_rows(spark, d)
+    blocked = training.split_rows(spark, d, block_rows=500)
+    assert sorted(blocked.select(*plain.columns).collect()) == sorted(plain.collect())
+    text = explain_formatted(blocked)
+    # A window partitioned by series alone may only run over per-day counts (one row per day).
+    windows = re.findall(r"(\w+\([^()]*\)) windowspecdefinition\(([^)]*?)(?:, specifiedwindowframe|\) AS)",
+                         text)
+    assert windows and all("_block" in spec or "_day" in spec or "(_d#" in fn for fn, spec in windows)
+    # The split's three reads of the training rows come from one cached copy.
+    assert "InMemoryTableScan" in plan_text(blocked)
