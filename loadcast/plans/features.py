@@ -17,18 +17,21 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                  end_date=DEFAULT_END) -> DataFrame:
+    """Each clean hour in range with the load 1, 24 and 168 rows earlier in its series."""
     rows = series_in_range(spark, data_dir, start_date, end_date)
     return FE.add_lags(rows).select(SERIES, TS, VALUE, "lag_1", "lag_24", "lag_168")
 
 
 def rolling_means(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                   end_date=DEFAULT_END) -> DataFrame:
+    """Each clean hour in range with the mean load of the previous 24 and 168 rows of its series."""
     rows = series_in_range(spark, data_dir, start_date, end_date)
     return FE.add_rolling_means(rows).select(SERIES, TS, VALUE, "roll_mean_24", "roll_mean_168")
 
 
 def next_step_label(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                     end_date=DEFAULT_END) -> DataFrame:
+    """Each clean hour in range with its label: the load of the next row of its series."""
     rows = series_in_range(spark, data_dir, start_date, end_date)
     return FE.add_label(rows).select(SERIES, TS, VALUE, LABEL)
 

@@ -28,11 +28,13 @@ def feed_target(feed: DataFrame) -> str:
 
 
 def coerced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its time text as wall-clock ts and its load text as y; null where unparseable."""
     feed = read_table(spark, data_dir, "load_readings")
     return C.coerce_load(feed, FEED_TIME, feed_target(feed))
 
 
 def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coerced readings with a valid time and a numeric load (zero and negative loads stay)."""
     return C.drop_invalid_readings(coerced_readings(spark, data_dir))
 
 

@@ -14,6 +14,7 @@ RUN_KEYS = ["run_id", "series_id"]
 
 
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported forecasts table: run, series, origin, actual and both models' predictions."""
     return read_table(spark, data_dir, "forecasts")
 
 
@@ -24,6 +25,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and R2 of each model over all exported forecasts, repeats counted."""
     return EV.model_metrics(forecasts(spark, data_dir)).select("model", "n", "mae", "rmse", "r2")
 
 
@@ -57,18 +59,22 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absolute_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported forecast row with each model's absolute error."""
     return EV.absolute_errors(forecasts(spark, data_dir))
 
 
 def latest_rows(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
+    """The last ``n`` rows (by origin) of each run and series, counted as rows, not hours."""
     return EV.latest_forecast_rows(forecasts(spark, data_dir), n)
 
 
 def latest_week_traces(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
+    """Long table of the latest week per run and series: actual load and both models' predictions."""
     return EV.latest_week_traces(forecasts(spark, data_dir), n)
 
 
 def error_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long table of both models' absolute errors over the whole test period."""
     return EV.error_traces(forecasts(spark, data_dir))
 
 

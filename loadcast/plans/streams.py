@@ -29,6 +29,7 @@ def base_features_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def weather_feature_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Station weather features appended as reports arrive; return the feature table."""
     work = work_dir or scratch_path(spark, "weather_feature_stream")
     obs = stream_table(spark, data_dir, "weather_obs", max_files_per_trigger)
     J.start_weather_features(obs, f"{work}/features", f"{work}/_checkpoint")
@@ -37,6 +38,7 @@ def weather_feature_stream(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def forecast_metrics_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running per-model error metrics kept in the state store as forecasts arrive; return them."""
     work = work_dir or scratch_path(spark, "forecast_metrics_stream")
     fc = stream_table(spark, data_dir, "forecasts", max_files_per_trigger)
     J.start_forecast_metrics(fc, f"{work}/metrics", f"{work}/_checkpoint")

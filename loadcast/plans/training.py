@@ -82,6 +82,7 @@ def supervised_no_weather(spark: SparkSession, data_dir: str, start_date=DEFAULT
 
 def chronological_split(spark: SparkSession, data_dir: str,
                         test_ratio: float = DEFAULT_TEST_RATIO) -> DataFrame:
+    """Each training row's split ('train' or 'test') by its time rank within its series."""
     return S.chronological_split(supervised_baseline(spark, data_dir), test_ratio).select(
         SERIES, TS, "split")
 
@@ -219,14 +220,17 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, start_date=DEFAULT_
 
 
 def compare_feature_sets_metrics(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """The comparison's metrics: one row per model with test error and row counts."""
     return compare_feature_sets(spark, data_dir, **kw).metrics
 
 
 def compare_feature_sets_global_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison with all series split at one shared time cut-off; metrics only."""
     return compare_feature_sets(spark, data_dir, global_split=True, write=False).metrics
 
 
 def compare_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison with no weather source: the augmented model sees all-zero weather."""
     return compare_feature_sets(spark, data_dir, with_weather=False, write=False).metrics
 
 
@@ -292,10 +296,12 @@ def forest_predictions(spark: SparkSession, data_dir: str, feature_set: str) ->
 
 
 def forest_predictions_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows with the baseline forest's next-hour prediction."""
     return forest_predictions(spark, data_dir, "baseline")
 
 
 def forest_predictions_augmented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows with the weather-augmented forest's next-hour prediction."""
     return forest_predictions(spark, data_dir, "augmented")
 
 

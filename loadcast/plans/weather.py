@@ -17,18 +17,22 @@ from pyspark.sql import types as T
 
 
 def parse_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather report's station, raw time text and parsed wall-clock ts."""
     return W.parse_report_time(read_table(spark, data_dir, "weather_obs"))
 
 
 def weather_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather reports with a parsed ts and canonical measure names; unused columns dropped."""
     return W.normalize_weather(read_table(spark, data_dir, "weather_obs"))
 
 
 def weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extreme-heat and extreme-cold flags of every weather report."""
     return W.weather_flags(read_table(spark, data_dir, "weather_obs"))
 
 
 def station_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly features of every parseable weather report, per station."""
     return W.station_weather_features(read_table(spark, data_dir, "weather_obs"))
 
 
@@ -41,24 +45,29 @@ def station_features_within(spark: SparkSession, data_dir: str, start_date=DEFAU
 
 def weather_conform(spark: SparkSession, data_dir: str,
                     present: Sequence[str] = tuple(MEASURE_NAMES)) -> DataFrame:
+    """Station features in the fixed nine-column training schema; absent measures are 0.0."""
     return W.conform_weather(station_weather_features(spark, data_dir), present)
 
 
 def weather_duplicate_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station hours with more than one report, which would repeat training rows."""
     return W.duplicate_hours(read_table(spark, data_dir, "weather_obs"))
 
 
 def weather_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station features reduced to one row per station and hour (the smallest report)."""
     return W.dedupe_weather(station_weather_features(spark, data_dir))
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located series' nearest weather station by great-circle distance."""
     return W.nearest_station(read_table(spark, data_dir, "load_series"),
                              read_table(spark, data_dir, "weather_stations"))
 
 
 def weather_for_location(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                          end_date=DEFAULT_END) -> DataFrame:
+    """Raw hourly reports of each series' nearest station within the date range."""
     return W.weather_for_location(nearest_station(spark, data_dir),
                                   read_table(spark, data_dir, "weather_obs"), start_date, end_date)
 
@@ -105,6 +114,7 @@ def weather_join(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
 
 def weather_absent(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                    end_date=DEFAULT_END) -> DataFrame:
+    """Clean load hours in range with all-zero weather columns (no weather source)."""
     load = series_in_range(spark, data_dir, start_date, end_date)
     return W.absent_weather(load.select(SERIES, TS, VALUE))
 
