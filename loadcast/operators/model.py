@@ -7,7 +7,8 @@ their partitions and only the trees reach the driver.
 
 The forest's random draws depend on how the training rows are partitioned,
 so training rows are hash-partitioned by series and time into a fixed number
-of partitions and sorted within them; the same rows then give the same model.
+of partitions and sorted within them by all their columns; the same rows
+then give the same model.
 Test rows are scored from their own features only; no prediction is fed back.
 """
 
@@ -48,8 +49,16 @@ def layout_partitions(spark, n_rows: int, rows_per_partition: int = 40_000) -> i
 
 
 def stable_layout(df: DataFrame, partitions: int, keys: Sequence[str] = (SERIES,)) -> DataFrame:
-    """Hash-partition by keys and time, then sort within partitions, for repeatable fits."""
-    return df.repartition(partitions, *keys, TS).sortWithinPartitions(*keys, TS)
+    """Hash-partition by keys and time, then sort within partitions, for repeatable fits.
+
+    The sort runs over every column, not only keys and time: an hour with
+    several weather reports gives several rows with equal keys, and the forest's
+    per-row bootstrap draws would otherwise depend on the order those ties
+    arrive in. Rows equal in every column are interchangeable, so the layout,
+    and with it the forest, depends only on the rows.
+    """
+    rest = [c for c in df.columns if c not in (*keys, TS)]
+    return df.repartition(partitions, *keys, TS).sortWithinPartitions(*keys, TS, *rest)
 
 
 def fit_forest(train: DataFrame, features: Sequence[str], name: str = "model",

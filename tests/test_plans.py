@@ -102,3 +102,10 @@ def test_blocked_training_rows_match_on_real_tables(spark, data_root):
     assert windows and all("_block" in spec or "_day" in spec or "(_d#" in fn for fn, spec in windows)
     # The split's three reads of the training rows come from one cached copy.
     assert "InMemoryTableScan" in plan_text(blocked)
+
+
+def test_blocked_comparison_fits_the_same_forests(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    plain = training.compare_feature_sets(spark, d, write=False).metrics
+    blocked = training.compare_feature_sets(spark, d, write=False, block_rows=500).metrics
+    assert sorted(blocked.collect()) == sorted(plain.collect())
