@@ -256,14 +256,15 @@ def compare_feature_sets_per_series(spark: SparkSession, data_dir: str) -> DataF
 
 def compare_feature_sets_by_area(spark: SparkSession, data_dir: str,
                                  test_ratio: float = DEFAULT_TEST_RATIO,
-                                 max_parallel: int = 8) -> DataFrame:
+                                 max_parallel: int = 8, block_rows: int | None = None) -> DataFrame:
     """A separate pair of forests per balancing area with training and test rows.
 
     Areas come from ``load_series``. Each area's fit is a distributed job; up
     to ``max_parallel`` areas are fitted at once; small areas leave most task
-    slots idle, so concurrent fits keep the cluster busy.
+    slots idle, so concurrent fits keep the cluster busy. ``block_rows`` is for
+    series too long for one task (see ``split_rows``).
     """
-    rows = split_rows(spark, data_dir, test_ratio=test_ratio)
+    rows = split_rows(spark, data_dir, test_ratio=test_ratio, block_rows=block_rows)
     areas = read_table(spark, data_dir, "load_series").select(SERIES, "area_code")
     rows = rows.join(areas, SERIES).persist(StorageLevel.MEMORY_AND_DISK)
     usable = (rows.groupBy("area_code")
