@@ -37,8 +37,8 @@ SKETCH, PIVOTS = 32, 8
 #: Most sets, and most shingles, that a family's block should hold.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 21
 
-SET_SCHEMA = ("doc_id {id}, text_hash bigint, n_shingles bigint, set_id binary, sketch array<bigint>, "
-              "parity binary, rarest array<bigint>")
+SET_SCHEMA = ("doc_id {id}, text_hash bigint, n_shingles bigint, digest binary, sketch array<int>, parity binary, "
+              "rarest array<bigint>")
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,9 +68,9 @@ def rarity_table(docs: DataFrame) -> np.ndarray:
 def _describe(shingles: np.ndarray, rarity: np.ndarray) -> tuple:
     """Identity, sketch, parity bitmap and rarest shingles of one non-empty set."""
     n = len(shingles)
-    sketch = np.full(SKETCH, -1, np.int64)
+    sketch = np.full(SKETCH, -1, np.int32)
     down = shingles[::-1]
-    sketch[(down & np.uint64(SKETCH - 1)).astype(int)] = (down >> np.uint64(8)).view(np.int64)
+    sketch[(down & np.uint64(SKETCH - 1)).astype(int)] = down >> np.uint64(33)
     bits = 1 << max(6, (n - 1).bit_length())
     parity = np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(int), minlength=bits) & 1)
                          .astype(np.uint8))
@@ -80,9 +80,9 @@ def _describe(shingles: np.ndarray, rarity: np.ndarray) -> tuple:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), sketch, parity.tobytes(), shingles[order]
 
 
-def _lists(arrays: list[np.ndarray | None]) -> pa.Array:
+def _lists(arrays: list[np.ndarray | None], kind: type) -> pa.Array:
     lengths = [0 if a is None else len(a) for a in arrays]
-    flat = np.concatenate([a for a in arrays if a is not None] or [np.zeros(0, np.int64)]).view(np.int64)
+    flat = np.concatenate([a for a in arrays if a is not None] or [np.zeros(0, kind)]).view(kind)
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(flat),
                                     mask=pa.array([a is None for a in arrays], pa.bool_()))
 
@@ -97,8 +97,9 @@ def _index_batches(rarity) -> object:
                 ids, sketches, parities, rarest = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(ids, pa.binary()), _lists(sketches), pa.array(parities, pa.binary()), _lists(rarest)],
-                    ["doc_id", "text_hash", "n_shingles", "set_id", "sketch", "parity", "rarest"])
+                     pa.array(ids, pa.binary()), _lists(sketches, np.int32), pa.array(parities, pa.binary()),
+                     _lists(rarest, np.int64)],
+                    ["doc_id", "text_hash", "n_shingles", "digest", "sketch", "parity", "rarest"])
     return index
 
 
@@ -158,7 +159,7 @@ def _index_links(sets: DataFrame, families: DataFrame) -> DataFrame:
     bitmaps = sets.select("set_id", "parity")
     return (pairs.join(bitmaps, "set_id").join(bitmaps.toDF("other", "other_parity"), "other")
             .select("set_id", "other", "sizes", "parity", "other_parity")
-            .mapInArrow(_close_parity, "set_id binary, other binary"))
+            .mapInArrow(_close_parity, "set_id bigint, other bigint"))
 
 
 def _binary_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +176,7 @@ def _family_links(table: pa.Table) -> pa.Table:
 
     The matrix of common shingles is summed over slices of the shingles, of bounded size.
     """
-    ids, first = np.unique(np.array(table["set_id"].to_pylist(), object), return_index=True)
+    ids, first = np.unique(table["set_id"].to_numpy(), return_index=True)
     raw = table["shingles"].to_pylist()
     sets = [np.frombuffer(raw[i], np.uint64) for i in first]
     sizes = np.array([len(s) for s in sets])
@@ -199,7 +200,7 @@ def _family_links(table: pa.Table) -> pa.Table:
             break
         root = lower
     tied = np.flatnonzero(root != np.arange(len(sets)))
-    return pa.table({"set_id": pa.array(ids[tied], pa.binary()), "other": pa.array(ids[root[tied]], pa.binary())})
+    return pa.table({"set_id": ids[tied], "other": ids[root[tied]]})
 
 
 def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame) -> DataFrame:
@@ -214,11 +215,11 @@ def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame) -> DataF
     same_row = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d.text_hash") == F.col("m.text_hash"))
     texts = docs.alias("d").join(members.alias("m"), same_row).select("m.set_id", "m.family", "d.text")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    return (texts.mapInArrow(_binary_sets, "set_id binary, family binary, shingles binary")
+    return (texts.mapInArrow(_binary_sets, "set_id bigint, family bigint, shingles binary")
             .join(blocks, "family").withColumn("own", own)
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .groupBy("family", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"))
-            .applyInArrow(_family_links, "set_id binary, other binary"))
+            .applyInArrow(_family_links, "set_id bigint, other bigint"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -236,7 +237,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rarity = spark.sparkContext.broadcast(rarity_table(docs))
     indexed = work.keep(docs.mapInArrow(_index_batches(rarity),
                                         SET_SCHEMA.format(id=docs.schema["doc_id"].dataType.simpleString())))
-    sets = work.keep(indexed.where("n_shingles > 0").dropDuplicates(["set_id"]))
+    sets = work.keep(indexed.where("n_shingles > 0").dropDuplicates(["digest"])
+                     .withColumn("set_id", F.monotonically_increasing_id()))
+    rows = work.keep(indexed.select("doc_id", "n_shingles", "digest"))
+    work.drop(indexed)
     pivots = work.keep(_pivot_links(sets))
     families = connected(pivots, work)
     candidates = work.keep(pivots.union(_index_links(sets, families)))
@@ -244,13 +248,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = work.keep(_exact_links(docs, sets, families))
     roots = connected(links, work).toDF("set_id", "root")
 
-    rows = (indexed.select("doc_id", "n_shingles", "set_id").join(roots, "set_id", "left")
-            .withColumn("root", F.coalesce("root", "set_id")))
-    least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    result = work.keep(rows.join(least, "root", "left").select(
+    named = (sets.select("digest", "set_id").join(roots, "set_id", "left")
+             .select("digest", F.coalesce("root", "set_id").alias("root")))
+    rows_to_roots = rows.join(named, "digest", "left")
+    least = rows_to_roots.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    result = work.keep(rows_to_roots.join(least, "root", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
-    work.drop(indexed, sets, pivots, candidates, links)
+    work.drop(rows, sets, pivots, candidates, links)
     return result
 
 
