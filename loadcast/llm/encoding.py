@@ -1,7 +1,7 @@
 """Fast tokenization of Arrow string columns with a tokenizer file, by distinct word.
 
 Tokenizers that split at white space give a word the same ids wherever it stands. Texts are
-therefore cut before spaces, each distinct piece is encoded once, and the ids of whole texts
+therefore cut between words, each distinct piece is encoded once, and the ids of whole texts
 are put together from the pieces with numpy. The result equals encoding each whole text.
 """
 
@@ -26,14 +26,26 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+_ENDS_WORD = np.zeros(256, bool)
+_ENDS_WORD[list(b",.!?;:)")] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+
+
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Byte positions where texts can be cut: their beginnings, and each single space that
-    follows a character that surely isn't white space."""
+    """Byte positions where texts can be cut without changing any token.
+
+    These are their beginnings, white space after a character that surely isn't any, a letter
+    after a single line break, and a punctuation mark after a letter of ASCII.
+    """
     before = np.zeros(len(data), bool)
     before[1:] = (data[:-1] > 32) & (data[:-1] != 127)
     before[2:] &= data[:-2] != 0xC2  # a character of two bytes, such as a no-break space
     before[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)  # of three bytes, such as other wide spaces
-    cut = (data == 32) & before
+    line = (data == 10) & before
+    cut = ((data == 32) & before) | line
+    letter = _LETTER[data]
+    cut[1:] |= (letter[1:] & line[:-1]) | (_ENDS_WORD[data[1:]] & letter[:-1])
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]
     cut[begins] = True
     return np.flatnonzero(cut)
