@@ -143,7 +143,8 @@ def train(labelled: DataFrame, max_rows: int = 6000, dimensions: int = 16, epoch
     model.sharpness = min(np.geomspace(0.05, 1, 31), key=loss)
     scores = model.scores(logits)
     right = scores.max(axis=1)[scores.argmax(axis=1) == labels]
-    model.least_score = min(0.5, float(np.quantile(right, 0.001))) if len(right) else 0.0
+    undecided = (1 + 1 / len(languages)) / 2  # halfway between a blind guess and certainty
+    model.least_score = min(undecided, float(np.quantile(right, 0.001))) if len(right) else 0.0
     return model
 
 

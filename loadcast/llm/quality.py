@@ -43,7 +43,7 @@ class Bands:
 
 def count_words(data: np.ndarray) -> tuple[int, int]:
     """Words of one text, and words inside three-word windows that occur twice or more in it."""
-    words, _ = word_hashes(data, np.array([0, len(data)]))
+    words, _ = word_hashes(data, np.array([0, len(data)]), fold_case=False)
     if len(words) < 4:
         return len(words), 0
     windows = (words[:-2] * np.uint64(3) + words[1:-1]) * np.uint64(0x9E3779B97F4A7C15) ^ words[2:]

@@ -1,7 +1,6 @@
 """Word and shingle hashing over Arrow string columns, vectorised with numpy.
 
-Words are runs of characters other than ASCII white space, lower-cased in A-Z only. All
-functions work on the UTF-8 bytes of many texts at once, so no Python object is made per word.
+Words are runs of characters other than ASCII white space. All functions work on the UTF-8 bytes of many texts at once, so no Python object is made per word.
 """
 
 from __future__ import annotations
@@ -65,8 +64,11 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTE
         first += len(part)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and for each text the index of its first word (one more at the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and for each text the index of its first word (one more at the end).
+
+    Capital letters A-Z count as small ones unless ``fold_case`` is off.
+    """
     inside = ~_SPACE[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -77,7 +79,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(begins)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[_LOWER[data]] * _power("up", len(data)), out=sums[1:])
+    np.cumsum(_BYTE_CODE[_LOWER[data] if fold_case else data] * _power("up", len(data)), out=sums[1:])
     hashes = (sums[np.flatnonzero(ends) + 1] - sums[starts]) * _power("down", max(1, len(data)))[starts]
     return mix(hashes), np.searchsorted(starts, offsets)
 
