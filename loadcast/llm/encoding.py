@@ -16,7 +16,7 @@ import pyarrow as pa
 from loadcast.llm.words import text_blocks
 
 #: Pieces a task remembers between blocks of text before it starts anew.
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 1_000_000
 #: Bytes of text put together at a time; a longer text is encoded alone.
 ENCODED_BYTES = 1 << 22
 

@@ -72,15 +72,6 @@ def subword_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.concatenate([c[a:max(a, b - n + 1)][v[a:max(a, b - n + 1)]] for c, v, n in found])
 
 
-def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang, buckets in zip(batch.column("lang"), subword_buckets(batch.column("text")), strict=True):
-            kinds, n = np.unique(buckets, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang.as_py()]), pa.array([kinds.astype(np.int32)], pa.list_(pa.int32())),
-                 pa.array([n.astype(np.int32)], pa.list_(pa.int32()))], ["lang", "buckets", "n"])
-
-
 def _fit(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: int, dimensions: int, epochs: int,
          rate: float) -> np.ndarray:
     """Descend on one document at a time, with steps scaled by each weight's past gradients.
@@ -107,26 +98,14 @@ def _fit(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: int, dimension
     return embedding @ output
 
 
-def train(labelled: DataFrame, max_rows: int = 6000, dimensions: int = 16, epochs: int = 3,
-          rate: float = 0.1) -> LanguageModel:
-    """Learn the languages of ``labelled``, which has text and lang.
-
-    At most ``max_rows`` documents are drawn, by a hash of their text, so reruns agree; only
-    their subword counts reach the driver. Rows without text or lang are left out. Without any
-    labelled row the model knows no language and finds every text undetermined.
-    """
-    sample = (labelled.where("text is not null and lang is not null").select("text", "lang")
-              .orderBy(F.xxhash64("text", "lang"), "lang", F.length("text")).limit(max_rows)
-              .mapInArrow(_sample_features, "lang string, buckets array<int>, n array<int>").toArrow())
-    names = sample["lang"].to_pylist()
+def _learn(names: list[str], features: list[np.ndarray], dimensions: int, epochs: int, rate: float) -> LanguageModel:
+    """Fit and calibrate a model on the subwords of labelled texts."""
     languages = sorted(set(names))
-    if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)))
     rows = []
-    for name, buckets, n in zip(names, sample["buckets"], sample["n"], strict=True):
-        n = n.values.to_numpy()
-        if len(n):
-            rows.append((languages.index(name), buckets.values.to_numpy(), n / n.sum()))
+    for name, found in zip(names, features, strict=True):
+        if len(found):
+            buckets, n = np.unique(found, return_counts=True)
+            rows.append((languages.index(name), buckets, n / n.sum()))
     aside = rows[::5] if len(rows) >= 50 else rows
     weights = _fit([r for i, r in enumerate(rows) if i % 5 or len(rows) < 50], len(languages), dimensions, epochs,
                    rate)
@@ -148,6 +127,36 @@ def train(labelled: DataFrame, max_rows: int = 6000, dimensions: int = 16, epoch
     return model
 
 
+def train(labelled: DataFrame, max_rows: int = 6000, dimensions: int = 16, epochs: int = 3,
+          rate: float = 0.1) -> LanguageModel:
+    """Learn the languages of ``labelled``, which has text and lang.
+
+    At most ``max_rows`` documents are drawn, by a hash of their text, so reruns agree. One task
+    fits the model on this bounded sample, and only the model reaches the driver. Rows without
+    text or lang are left out. Without any labelled row the model knows no language and finds
+    every text undetermined.
+    """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, features = [], []
+        for batch in batches:
+            names += batch.column("lang").to_pylist()
+            features += [f.astype(np.uint16) for f in subword_buckets(batch.column("text"))]
+        if names:
+            model = _learn(names, features, dimensions, epochs, rate)
+            yield pa.RecordBatch.from_pydict({
+                "languages": [model.languages], "weights": [model.weights.tobytes()],
+                "sharpness": [float(model.sharpness)], "least_score": [model.least_score]})
+
+    sample = (labelled.where("text is not null and lang is not null").select("text", "lang")
+              .orderBy(F.xxhash64("text", "lang"), "lang", F.length("text")).limit(max_rows).coalesce(1))
+    found = sample.mapInArrow(
+        fit, "languages array<string>, weights binary, sharpness double, least_score double").collect()
+    if not found:
+        return LanguageModel([], np.zeros((BUCKETS, 0)))
+    languages, weights, sharpness, least_score = found[0]
+    return LanguageModel(languages, np.frombuffer(weights, np.float32).reshape(BUCKETS, -1), sharpness, least_score)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred, score (0 to 1) and accepted to ``docs``, judged by the whole text alone.
 

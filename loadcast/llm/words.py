@@ -1,6 +1,7 @@
 """Word and shingle hashing over Arrow string columns, vectorised with numpy.
 
-Words are runs of characters other than ASCII white space. All functions work on the UTF-8 bytes of many texts at once, so no Python object is made per word.
+Words are runs of characters other than ASCII white space. All functions work
+on the UTF-8 bytes of many texts at once, so no Python object is made per word.
 """
 
 from __future__ import annotations
