@@ -26,13 +26,13 @@ def error_sums(actual: str, predicted: str) -> list[Column]:
     ]
 
 
-def metrics_from_sums() -> dict[str, Column]:
-    """mae, rmse and r2 from the columns that :func:`error_sums` produces."""
-    n = F.col("n").cast("double")
-    mse = F.col("sum_sq") / n
-    var = F.col("var_actual")
+def metrics_from_sums(prefix: str = "") -> dict[str, Column]:
+    """mae, rmse and r2 from the columns that :func:`error_sums` produces, named with ``prefix``."""
+    n = F.col(f"{prefix}n").cast("double")
+    mse = F.col(f"{prefix}sum_sq") / n
+    var = F.col(f"{prefix}var_actual")
     return {
-        "mae": F.col("sum_abs") / n,
+        "mae": F.col(f"{prefix}sum_abs") / n,
         "rmse": F.sqrt(mse),
         "r2": F.when((n > 0) & (var > 0), F.lit(1.0) - mse / var),
     }

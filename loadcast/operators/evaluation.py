@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.metrics import error_sums, metrics_from_sums
@@ -40,24 +40,21 @@ def metric_sums(preds: DataFrame, group: Sequence[str] = (), models: Mapping[str
 def metrics_from_model_sums(agg: DataFrame, group: Sequence[str] = (),
                             models: Mapping[str, str] = MODELS) -> DataFrame:
     """Turn :func:`metric_sums` output into one row per group and model."""
-    parts = []
+    rows = []
     for model in models:
-        part = agg.select(*group, F.lit(model).alias("model"),
-                          *[F.col(f"{model}__{name}").alias(name) for name in SUM_NAMES])
-        part = part.select(*group, "model", "n",
-                           *[c.alias(n) for n, c in metrics_from_sums().items()])
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        values = metrics_from_sums(f"{model}__")
+        rows.append(F.struct(F.lit(model).alias("model"), F.col(f"{model}__n").alias("n"),
+                             *[c.alias(n) for n, c in values.items()]))
+    out = agg.select(*group, F.inline(F.array(*rows)))
     return out.where(F.col("n") > 0) if group else out
 
 
 def additive_sums(preds: DataFrame, group: Sequence[str], models: Mapping[str, str] = MODELS,
                   actual: str = "actual") -> DataFrame:
-    """Per group, plain sums that add up across groups: n, sum |e|, sum e^2, sum a, sum a^2."""
+    """Per group, what merges exactly across groups: n, sums of errors, and mean, variance and range of actual."""
     a = F.col(actual)
-    cols = [F.count(F.lit(1)).alias("n"), F.sum(a).alias("sum_a"), F.sum(a * a).alias("sum_a2")]
+    cols = [F.count(F.lit(1)).alias("n"), F.avg(a).alias("mean"), F.var_pop(a).alias("var"),
+            F.min(a).alias("least"), F.max(a).alias("most")]
     for model, pred in models.items():
         e = a - F.col(pred)
         cols += [F.sum(F.abs(e)).alias(f"{model}__sum_abs"), F.sum(e * e).alias(f"{model}__sum_sq")]
@@ -66,23 +63,25 @@ def additive_sums(preds: DataFrame, group: Sequence[str], models: Mapping[str, s
 
 def metrics_from_additive(sums: DataFrame, group: Sequence[str],
                           models: Mapping[str, str] = MODELS) -> DataFrame:
-    """Merge :func:`additive_sums` rows per ``group`` and turn them into one row per model."""
-    names = ["n", "sum_a", "sum_a2"] + [f"{m}__{k}" for m in models for k in ("sum_abs", "sum_sq")]
-    merged = sums.groupBy(*group).agg(*[F.sum(c).alias(c) for c in names])
+    """Merge :func:`additive_sums` rows per ``group`` and turn them into one row per model.
+
+    Variances are merged around the common mean, not from squares, so a large constant load
+    has none, and its R2 is null.
+    """
+    whole = Window.partitionBy(*group)
+    centre = F.sum(F.col("n") * F.col("mean")).over(whole) / F.sum("n").over(whole)
+    names = ["n"] + [f"{m}__{k}" for m in models for k in ("sum_abs", "sum_sq")]
+    merged = (sums.withColumn("spread", F.col("n") * (F.col("var") + (F.col("mean") - centre) ** 2))
+              .groupBy(*group).agg(*[F.sum(c).alias(c) for c in names], F.sum("spread").alias("spread"),
+                                   F.min("least").alias("least"), F.max("most").alias("most")))
     n = F.col("n").cast("double")
-    mean = F.col("sum_a") / n
-    var = F.greatest(F.col("sum_a2") / n - mean * mean, F.lit(0.0))
-    parts = []
+    rows = []
     for model in models:
-        mse = F.col(f"{model}__sum_sq") / n
-        parts.append(merged.select(
-            *group, F.lit(model).alias("model"), "n",
-            (F.col(f"{model}__sum_abs") / n).alias("mae"), F.sqrt(mse).alias("rmse"),
-            F.when(var > 0, F.lit(1.0) - mse / var).alias("r2")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        squares = F.col(f"{model}__sum_sq")
+        r2 = F.when((F.col("most") > F.col("least")) & (F.col("spread") > 0), F.lit(1.0) - squares / F.col("spread"))
+        rows.append(F.struct(F.lit(model).alias("model"), F.col("n"), (F.col(f"{model}__sum_abs") / n).alias("mae"),
+                             F.sqrt(squares / n).alias("rmse"), r2.alias("r2")))
+    return merged.select(*group, F.inline(F.array(*rows)))
 
 
 def model_metrics(preds: DataFrame, group: Sequence[str] = (), models: Mapping[str, str] = MODELS,

@@ -36,16 +36,14 @@ def forest_pipeline(features: Sequence[str], name: str = "model", trees: int = F
     return Pipeline(stages=[assembler, forest])
 
 
-def layout_partitions(spark, n_rows: int, rows_per_partition: int = 40_000) -> int:
+def layout_partitions(n_rows: int, rows_per_partition: int = 40_000) -> int:
     """Training partitions for ``n_rows`` rows: about ``rows_per_partition`` each.
 
-    At least one, at most the session's shuffle partitions. Small fits then
-    run as few tasks (per-level overhead dominates them), large fits spread
-    over the cluster. The count depends only on the row count, so the same
-    rows give the same layout and the same forest.
+    Small fits then run as few tasks (per-level overhead dominates them), large
+    fits spread over the cluster. The count depends only on the row count, not on
+    session settings, so the same rows give the same layout and the same forest.
     """
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-int(n_rows) // rows_per_partition)))
+    return max(1, -(-int(n_rows) // rows_per_partition))
 
 
 def stable_layout(df: DataFrame, partitions: int, keys: Sequence[str] = (SERIES,)) -> DataFrame:
@@ -66,7 +64,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], name: str = "model",
                **forest) -> PipelineModel:
     """Fit one forest on the training rows."""
     if partitions is None:
-        partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = layout_partitions(train.count())
     cols = [*keys, TS, LABEL, *features]
     return forest_pipeline(features, name, **forest).fit(
         stable_layout(train.select(*cols), partitions, keys))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +31,22 @@ def bucket_of(keys: Sequence[str], n_buckets: int) -> F.Column:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path is there. Any other failure to read it is raised, never taken for absence."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
+def check_buckets(stored: DataFrame, bucket_keys: Sequence[str], n_buckets: int) -> None:
+    """Raise ValueError if the stored rows were bucketed by another number of buckets."""
+    if not stored.where(F.col(BUCKET) != bucket_of(bucket_keys, n_buckets)).isEmpty():
+        raise ValueError(f"the stored table isn't bucketed by {n_buckets} buckets of {list(bucket_keys)}")
+
+
 def write_buckets(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Overwrite only the buckets present in ``df``, rows sorted within each file."""
     (df.repartition(BUCKET).sortWithinPartitions(BUCKET, *order)
@@ -49,7 +59,8 @@ def merge_min(spark: SparkSession, path: str, batch: DataFrame,
               bucket_keys: Sequence[str] = (SERIES,), n_buckets: int = 64) -> list[int]:
     """Upsert ``batch`` (clean rows) into the table at ``path`` keeping the minimum value.
 
-    Returns the buckets that were rewritten.
+    Returns the buckets that were rewritten. Raises ValueError if the table has another number
+    of buckets, since equal keys would then lie in two of them.
     """
     updates = (batch.groupBy(*keys).agg(F.min(value).alias(value))
                .withColumn(BUCKET, bucket_of(bucket_keys, n_buckets)))
@@ -58,7 +69,9 @@ def merge_min(spark: SparkSession, path: str, batch: DataFrame,
     if not touched:
         return []
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        table = spark.read.parquet(path)
+        check_buckets(table, bucket_keys, n_buckets)
+        stored = table.where(F.col(BUCKET).isin(touched))
         merged = (stored.select(*keys, value, BUCKET).unionByName(updates)
                   .groupBy(*keys, BUCKET).agg(F.min(value).alias(value)))
         merged = merged.checkpoint()

@@ -248,12 +248,19 @@ def join_weather(load: DataFrame, assignment: DataFrame | None, features: DataFr
     k reports for an hour give k rows; an hour without weather, or a series
     without a station, gives one row. The nine weather columns are doubles and
     unmatched hours and null cells become ``fill``. Without a weather source
-    (``features`` is None) every weather column is ``fill``.
+    (``features`` is None) every weather column is ``fill``. Without an assignment
+    the features are those of one location, matched to all load on ts alone.
     """
-    if features is None or assignment is None:
+    if features is None:
         return absent_weather(load, fill)
     lo, hi = hour_bounds(start_date, end_date)
+    if STATION not in features.columns:
+        features = features.withColumn(STATION, F.lit(None).cast("bigint"))
     feats = conform_weather(features.where(between_ntz(TS, lo, hi)))
+    if assignment is None:
+        joined = load.join(feats.drop(STATION), TS, "left")
+        return joined.select(*load.columns, *[F.coalesce(F.col(c).cast("double"), F.lit(fill)).alias(c)
+                                              for c in WEATHER_FEATURES])
     located = load.join(assignment.select(key, STATION), key, "left")
     joined = located.join(feats, [STATION, TS], "left")
     return joined.select(*load.columns,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadcast.operators import cleaning as C
 from loadcast.operators.upsert import merge_min
 from loadcast.schema import DEFAULT_END, DEFAULT_START, SERIES, TS, VALUE
-from loadcast.sources.tables import read_table, scratch_path
+from loadcast.sources.tables import read_table, scratch_path, table_path
 from loadcast.sources.text import find_target_column
 
 FEED_TIME = "datetime"
@@ -65,8 +65,10 @@ def load_clean_job(spark: SparkSession, data_dir: str, output_path: str | None =
     """Clean the whole feed into one hourly series per series_id and write it, sorted.
 
     The table is range-partitioned and sorted by (series_id, ts), so each file
-    holds whole, ordered runs of series.
+    holds whole, ordered runs of series. Raises ValueError, and writes nothing, unless the
+    delivered feed has a time column and exactly one load column.
     """
+    feed_target(spark.read.parquet(table_path(data_dir, "load_readings")))
     clean = clean_series(spark, data_dir)
     path = output_path or scratch_path(spark, "load_clean")
     clean.orderBy(SERIES, TS).write.mode("overwrite").parquet(path)

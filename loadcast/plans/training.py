@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +29,7 @@ from loadcast.plans.weather import (NEAREST_STATION_CTE, SERIES_WEATHER_CTE, STA
                                     nearest_station, station_features_within)
 from loadcast.schema import (AUGMENTED_FEATURES, BASELINE_FEATURES, DEFAULT_END, DEFAULT_START,
                              DEFAULT_TEST_RATIO, FEATURE_SETS, LABEL, SERIES, TS)
-from loadcast.sources.tables import read_table, scratch_path
+from loadcast.sources.tables import read_table, scratch_path, shared_dir
 from loadcast.sources.text import write_json_report, write_text_table
 
 
@@ -89,8 +88,8 @@ def chronological_split(spark: SparkSession, data_dir: str,
 
 def global_cutoff_split(spark: SparkSession, data_dir: str,
                         test_ratio: float = DEFAULT_TEST_RATIO) -> DataFrame:
-    """Rows split at one shared cut-off; the rows are cached because the cut-off reads them too."""
-    rows = supervised_baseline(spark, data_dir).select(SERIES, TS).persist(StorageLevel.MEMORY_AND_DISK)
+    """Rows split at one shared cut-off; the rows are stored because the cut-off reads them too."""
+    rows = stored(supervised_baseline(spark, data_dir).select(SERIES, TS))
     return S.global_cutoff_split(rows, test_ratio).select(SERIES, TS, "split")
 
 
@@ -102,6 +101,15 @@ def feature_vectors(spark: SparkSession, data_dir: str, feature_set: str = "augm
 
 # ---------------------------------------------------------------- comparison
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as they are now, written once to the shared checkpoint folder.
+
+    Unlike a cached plan, they are never taken for the result of a later call on newer files.
+    """
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @dataclass
 class Comparison:
     """Fitted models, scored test rows and their metrics."""
@@ -127,7 +135,7 @@ def compare_models(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] |
                     key=lambda c: AUGMENTED_FEATURES.index(c) if c in AUGMENTED_FEATURES else 99)
     rows = rows.select(*keys, TS, LABEL, *needed, split_col)
     if persist:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = stored(rows)
     counts = rows.groupBy().agg(
         F.count(F.when(F.col(split_col) == "train", 1)).alias("n_train"),
         F.count(F.when(F.col(split_col) == "test", 1)).alias("n_test")).first()
@@ -137,7 +145,7 @@ def compare_models(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] |
     train = rows.where(F.col(split_col) == "train")
     test = rows.where(F.col(split_col) == "test")
     if partitions is None:
-        partitions = M.layout_partitions(rows.sparkSession, n_train)
+        partitions = M.layout_partitions(n_train)
     with ThreadPoolExecutor(max_workers=len(feature_sets)) as pool:
         futures = {name: pool.submit(M.fit_forest, train, cols, name, partitions, keys)
                    for name, cols in feature_sets.items()}
@@ -147,7 +155,7 @@ def compare_models(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] |
         scored = M.score(model, scored, name)
     scored = scored.select(*keys, TS, LABEL, *[f"{n}_pred" for n in models])
     if persist:
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        scored = stored(scored)
     metrics = EV.model_metrics(scored, (), {n: f"{n}_pred" for n in models}, actual=LABEL)
     metrics = metrics.select("model", "mae", "rmse", "r2",
                              F.lit(n_train).cast("bigint").alias("n_train"),
@@ -169,10 +177,10 @@ def split_rows(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end
                       block_rows=block_rows),
         AUGMENTED_FEATURES)
     if global_split:
-        return S.global_cutoff_split(rows.persist(StorageLevel.MEMORY_AND_DISK), test_ratio)
+        return S.global_cutoff_split(stored(rows), test_ratio)
     if block_rows:
         # The split reads the rows three times (hour counts, day counts, the join back).
-        return S.chronological_split_blocked(rows.persist(StorageLevel.MEMORY_AND_DISK), test_ratio)
+        return S.chronological_split_blocked(stored(rows), test_ratio)
     return S.chronological_split(rows, test_ratio)
 
 
@@ -266,7 +274,7 @@ def compare_feature_sets_by_area(spark: SparkSession, data_dir: str,
     """
     rows = split_rows(spark, data_dir, test_ratio=test_ratio, block_rows=block_rows)
     areas = read_table(spark, data_dir, "load_series").select(SERIES, "area_code")
-    rows = rows.join(areas, SERIES).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored(rows.join(areas, SERIES))
     usable = (rows.groupBy("area_code")
               .agg(F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
                    F.count(F.when(F.col("split") == "test", 1)).alias("n_test"))

@@ -67,9 +67,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table of the folder as a file stream with its declared schema.
 
-    The stream watches the folder for ``NAME.parquet`` files; a table written as a
-    folder of part files can be streamed by pointing ``stream_folder`` at it.
+    The stream watches the folder for ``NAME.parquet`` files, or, when the table is a folder
+    of part files, that folder.
     """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return stream_folder(spark, table_path(data_dir, name), DECLARED[name], max_files_per_trigger)
     reader = spark.readStream.schema(DECLARED[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -2,8 +2,9 @@
 
 Text outputs are folders of part files with a header row, written with
 ``overwrite`` so a second write replaces the first. Wall-clock times are
-printed as ``yyyy-MM-dd HH:mm:ss`` and nulls as empty fields; reading back
-uses a declared schema, never inference, so empty fields return as null.
+printed as ``yyyy-MM-dd HH:mm:ss``, nulls as empty fields and empty text as a
+quoted empty field. Reading back uses a declared schema, never inference, and
+gives every value as it was, white space and line breaks included.
 """
 
 from __future__ import annotations
@@ -17,8 +18,11 @@ _TEXT_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": TEXT_TIME_FORMAT,
     "nullValue": "",
-    "emptyValue": "",
     "nanValue": "NaN",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -47,6 +51,7 @@ def read_text_table(spark: SparkSession, path: str, schema: T.StructType,
     df = (
         spark.read.schema(T.StructType(fields))
         .options(**_TEXT_OPTIONS)
+        .option("nullValue", "\0")  # else quoted empty text would be null as well
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
