@@ -66,8 +66,8 @@ def clean_load_in_range(feed: DataFrame, start_date=DEFAULT_START, end_date=DEFA
     """``date_range_filter(clean_load(feed))``, reading only the feed's rows near the range.
 
     The raw time text is first tested against the days of the range (see
-    ``text_dated_within``), a test Parquet applies to row-group statistics, so
-    a short range over a long feed history skips most of the feed. The result
+    ``text_dated_within``), so most rows outside it are dropped before their times
+    are parsed. Row groups with junk among their times can't be skipped. The result
     is unchanged: every reading in range passes the text test, and readings of
     one series and hour are either all in range or all out of it.
     """
