@@ -147,7 +147,9 @@ def train(labelled: DataFrame, max_rows: int = 6000, dimensions: int = 16, epoch
                 "languages": [model.languages], "weights": [model.weights.tobytes()],
                 "sharpness": [float(model.sharpness)], "least_score": [model.least_score]})
 
-    sample = (labelled.where("text is not null and lang is not null").select("text", "lang")
+    share = 2 * max_rows / max(1, labelled.where("lang is not null").count())
+    drawn = F.pmod(F.xxhash64("lang", "text"), F.lit(1_000_000)) < min(1.0, share) * 1_000_000
+    sample = (labelled.where("text is not null and lang is not null").where(drawn).select("text", "lang")
               .orderBy(F.xxhash64("text", "lang"), "lang", F.length("text")).limit(max_rows).coalesce(1))
     found = sample.mapInArrow(
         fit, "languages array<string>, weights binary, sharpness double, least_score double").collect()
