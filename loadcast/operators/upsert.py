@@ -1,16 +1,14 @@
-"""Keyed upsert of a minimum-value table stored as bucketed Parquet.
-
-The clean series table keeps one row per (series_id, ts) with the smallest
-valid load seen so far. New readings can only lower a value or add a key, so
-merging is ``min`` over the stored rows and the new ones: applying the same
-batch twice changes nothing, and batches may be applied in any order.
-
-The table is partitioned by a hash bucket of the series key, so every series
-lies in exactly one bucket. A merge reads only the buckets the batch touches,
-combines them with the batch, cuts the lineage with a reliable checkpoint
-(so the write does not read the files it replaces) and overwrites just those
-buckets with dynamic partition overwrite. Untouched buckets are not read or
-rewritten.
+"""Keyed upsert of a minimum-value table that only ever gains files.
+
+The clean series table holds, for each (series_id, ts), the smallest valid load seen so far.
+New readings can only add a key or lower a value, so a merge appends just the rows that do, and
+:func:`read_minimum` takes the smallest per key. Stored files are never replaced: a write that
+stops halfway loses nothing, and applying its batch again adds what is missing. Batches may come
+in any order and more than once.
+
+Files lie in folders by a hash bucket of the series key, so features can be rebuilt for the series
+that a batch touched. Rows are sorted by key within files; a merge reads only the touched buckets
+and, through Parquet statistics, little outside the batch's own range of times.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from loadcast.schema import SERIES, TS, VALUE
 
 BUCKET = "bucket"
+BUCKET_COUNT = "bucket_count"
 
 
 def bucket_of(keys: Sequence[str], n_buckets: int) -> F.Column:
@@ -41,17 +40,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def check_buckets(stored: DataFrame, bucket_keys: Sequence[str], n_buckets: int) -> None:
-    """Raise ValueError if the stored rows were bucketed by another number of buckets."""
-    if not stored.where(F.col(BUCKET) != bucket_of(bucket_keys, n_buckets)).isEmpty():
-        raise ValueError(f"the stored table isn't bucketed by {n_buckets} buckets of {list(bucket_keys)}")
-
-
-def write_buckets(df: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Overwrite only the buckets present in ``df``, rows sorted within each file."""
-    (df.repartition(BUCKET).sortWithinPartitions(BUCKET, *order)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BUCKET).parquet(path))
+def check_buckets(stored: DataFrame, n_buckets: int) -> None:
+    """Raise ValueError if the table was written with another number of buckets."""
+    row = stored.select(BUCKET_COUNT).first() if BUCKET_COUNT in stored.columns else (None,)
+    if row is not None and row[0] != n_buckets:
+        raise ValueError(f"the stored table has {row[0]} buckets, not {n_buckets}")
 
 
 def merge_min(spark: SparkSession, path: str, batch: DataFrame,
@@ -59,41 +52,53 @@ def merge_min(spark: SparkSession, path: str, batch: DataFrame,
               bucket_keys: Sequence[str] = (SERIES,), n_buckets: int = 64) -> list[int]:
     """Upsert ``batch`` (clean rows) into the table at ``path`` keeping the minimum value.
 
-    Returns the buckets that were rewritten. Raises ValueError if the table has another number
-    of buckets, since equal keys would then lie in two of them.
+    Returns the buckets that the batch has rows in, changed or not, so that a repeated batch also
+    repeats what follows from it. Raises ValueError if the table has another number of buckets.
     """
     updates = (batch.groupBy(*keys).agg(F.min(value).alias(value))
-               .withColumn(BUCKET, bucket_of(bucket_keys, n_buckets)))
-    updates = updates.checkpoint()
-    touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
+               .withColumns({BUCKET_COUNT: F.lit(n_buckets), BUCKET: bucket_of(bucket_keys, n_buckets)})).checkpoint()
+    last = keys[-1]
+    touched, low, high = updates.agg(F.sort_array(F.collect_set(BUCKET)), F.min(last).cast("string"),
+                                     F.max(last).cast("string")).first()
     if not touched:
         return []
+    new = updates
     if table_exists(spark, path):
         table = spark.read.parquet(path)
-        check_buckets(table, bucket_keys, n_buckets)
-        stored = table.where(F.col(BUCKET).isin(touched))
-        merged = (stored.select(*keys, value, BUCKET).unionByName(updates)
-                  .groupBy(*keys, BUCKET).agg(F.min(value).alias(value)))
-        merged = merged.checkpoint()
-    else:
-        merged = updates
-    write_buckets(merged, path, keys)
+        check_buckets(table, n_buckets)
+        kind = updates.schema[last].dataType
+        stored = table.where(F.col(BUCKET).isin(touched)
+                             & F.col(last).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+        known = F.col(f"s.{value}") <= F.col(f"u.{value}")
+        for key in keys:
+            known &= F.col(f"s.{key}") == F.col(f"u.{key}")
+        new = updates.alias("u").join(stored.alias("s"), known, "left_anti")
+    (new.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *keys)
+        .write.mode("append").partitionBy(BUCKET_COUNT, BUCKET).parquet(path))
     return touched
 
 
+def read_minimum(spark: SparkSession, path: str, keys: Sequence[str] = (SERIES, TS), value: str = VALUE,
+                 buckets: Sequence[int] | None = None) -> DataFrame:
+    """The table that :func:`merge_min` keeps: keys and smallest value, of all buckets or some."""
+    rows = spark.read.parquet(path)
+    if buckets is not None:
+        rows = rows.where(F.col(BUCKET).isin(list(buckets)))
+    return rows.groupBy(*keys).agg(F.min(value).alias(value))
+
+
 def rebuild_buckets(spark: SparkSession, source_path: str, target_path: str,
-                    buckets: Sequence[int], build: Callable[[DataFrame], DataFrame],
-                    order: Sequence[str] = (SERIES, TS)) -> None:
-    """Recompute ``target`` for the given buckets from the same buckets of ``source``.
+                    buckets: Sequence[int], n_buckets: int, build: Callable[[DataFrame], DataFrame],
+                    bucket_keys: Sequence[str] = (SERIES,), order: Sequence[str] = (SERIES, TS)) -> None:
+    """Recompute the target table for the given buckets from the same buckets of the source.
 
-    ``build`` maps the source rows of whole series to target rows; the bucket
-    column is carried through. Used to keep per-series features current after
-    an upsert changed some series.
+    ``build`` maps the source rows of whole series to target rows. The target holds nothing that
+    the source can't give again, so its buckets are overwritten; if that stops halfway, repeating
+    the call restores them.
     """
     if not buckets:
         return
-    src = spark.read.parquet(source_path).where(F.col(BUCKET).isin(list(buckets)))
-    out = build(src)
-    if BUCKET not in out.columns:
-        raise ValueError("build must keep the bucket column")
-    write_buckets(out.checkpoint(), target_path, order)
+    rows = build(read_minimum(spark, source_path, buckets=buckets)).withColumn(BUCKET, bucket_of(bucket_keys, n_buckets))
+    (rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *order)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(target_path))

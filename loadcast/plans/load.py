@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators import cleaning as C
-from loadcast.operators.upsert import merge_min
+from loadcast.operators.upsert import merge_min, read_minimum
 from loadcast.schema import DEFAULT_END, DEFAULT_START, SERIES, TS, VALUE
 from loadcast.sources.tables import read_table, scratch_path, table_path
 from loadcast.sources.text import find_target_column
@@ -95,7 +95,7 @@ def load_merge_batch(spark: SparkSession, data_dir: str,
     for part in (feed.where(before), feed.where(~before)):
         batch = C.drop_invalid_readings(C.coerce_load(part, FEED_TIME, target))
         merge_min(spark, path, batch, n_buckets=n_buckets)
-    return spark.read.parquet(path).select(SERIES, TS, VALUE)
+    return read_minimum(spark, path)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

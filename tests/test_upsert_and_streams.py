@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators import cleaning as C
 from loadcast.operators import features as FE
-from loadcast.operators.upsert import merge_min
+from loadcast.operators.upsert import merge_min, read_minimum
 from loadcast.schema import LOAD_FEED_SCHEMA
 from loadcast.sources.tables import stream_folder
 from loadcast.streaming import jobs as J
@@ -31,13 +31,32 @@ def test_merge_is_idempotent_and_matches_batch_clean(spark, scratch):
     path = os.path.join(scratch, "clean")
     for rows in batches():
         merge_min(spark, path, C.drop_invalid_readings(C.coerce_load(feed_rows(spark, rows))), n_buckets=4)
-    once = sorted(spark.read.parquet(path).select("series_id", "ts", "y").collect())
+    once = sorted(read_minimum(spark, path).collect())
     merge_min(spark, path, C.drop_invalid_readings(C.coerce_load(feed_rows(spark, batches()[1]))), n_buckets=4)
-    twice = sorted(spark.read.parquet(path).select("series_id", "ts", "y").collect())
+    twice = sorted(read_minimum(spark, path).collect())
     everything = feed_rows(spark, [r for b in batches() for r in b])
     assert once == twice == sorted(C.clean_load(everything).collect())
 
 
+def part_files(folder):
+    return {os.path.join(root, f) for root, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_merge_keeps_stored_files_and_mends_a_stopped_write(spark, scratch):
+    path = os.path.join(scratch, "clean")
+    first, late, _ = (C.drop_invalid_readings(C.coerce_load(feed_rows(spark, rows))) for rows in batches())
+    merge_min(spark, path, first, n_buckets=4)
+    before = part_files(path)
+    assert merge_min(spark, path, first, n_buckets=4)
+    assert part_files(path) == before  # nothing new, nothing written
+    # A stopped commit leaves some of a batch's rows in place: here, made up, its first series only.
+    merge_min(spark, path, late.where("series_id = 1"), n_buckets=4)
+    merge_min(spark, path, late, n_buckets=4)
+    assert part_files(path) > before
+    assert sorted(read_minimum(spark, path).collect()) == sorted(
+        first.union(late).groupBy("series_id", "ts").agg(F.min("y")).collect())
+
+
 def test_stream_resumes_without_loss_and_updates_features(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     arrivals = batches()
