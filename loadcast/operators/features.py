@@ -142,3 +142,18 @@ def add_base_features_blocked(df: DataFrame, keys=(SERIES,), block_rows: int = 1
     cols[LABEL] = F.lead(VALUE, 1).over(w)
     out = spread.select(*df.columns, "_own", *[c.alias(n) for n, c in cols.items()])
     return out.where(F.col("_own")).drop("_own")
+
+
+def fill_hours(df: DataFrame, keys=(SERIES,)) -> DataFrame:
+    """An unbroken hourly series: keys, ts, y and is_filled.
+
+    Each row is repeated, as filled, for the missing hours up to the series' next row, so only
+    earlier values are carried on. Rows off the full hour are left out.
+    """
+    following = F.lead(TS).over(series_window(keys))
+    hours = F.datediff(following, TS) * 24 + F.hour(following) - F.hour(TS)
+    return (df.where(F.expr(f"minute({TS}) = 0 AND extract(SECOND FROM {TS}) = 0"))
+            .select(*keys, TS, VALUE, F.coalesce(hours, F.lit(1)).alias("_hours"))
+            .select(*keys, TS, VALUE, F.explode(F.sequence(F.lit(0), F.col("_hours") - 1)).alias("_step"))
+            .select(*keys, (F.col(TS) + F.make_dt_interval(hours="_step")).alias(TS), VALUE,
+                    (F.col("_step") > 0).alias("is_filled")))

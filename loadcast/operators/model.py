@@ -18,12 +18,28 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from loadcast.schema import FOREST_DEPTH, FOREST_SEED, FOREST_TREES, LABEL, SERIES, TS
 
 
+#: Kinds of regression model, with their settings.
+REGRESSORS = {
+    "random_forest": lambda **columns: RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH,
+                                                             seed=FOREST_SEED, **columns),
+    "boosted_trees": lambda **columns: GBTRegressor(maxIter=20, maxDepth=5, seed=FOREST_SEED, **columns),
+    "linear": lambda **columns: LinearRegression(**columns),
+}
+
+
+def regression_pipeline(kind: str, features: Sequence[str], name: str = "model", label: str = LABEL) -> Pipeline:
+    """Assembler plus a model of one of the ``REGRESSORS``; outputs as :func:`forest_pipeline`."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol=f"{name}_features", handleInvalid="error")
+    return Pipeline(stages=[assembler, REGRESSORS[kind](
+        featuresCol=f"{name}_features", labelCol=label, predictionCol=f"{name}_pred")])
+
+
 def forest_pipeline(features: Sequence[str], name: str = "model", trees: int = FOREST_TREES,
                     depth: int = FOREST_DEPTH, seed: int = FOREST_SEED,
                     label: str = LABEL) -> Pipeline:
@@ -61,13 +77,14 @@ def stable_layout(df: DataFrame, partitions: int, keys: Sequence[str] = (SERIES,
 
 def fit_forest(train: DataFrame, features: Sequence[str], name: str = "model",
                partitions: int | None = None, keys: Sequence[str] = (SERIES,),
-               **forest) -> PipelineModel:
-    """Fit one forest on the training rows."""
+               kind: str = "random_forest", **forest) -> PipelineModel:
+    """Fit one forest, or a model of another ``kind``, on the training rows."""
     if partitions is None:
         partitions = layout_partitions(train.count())
     cols = [*keys, TS, LABEL, *features]
-    return forest_pipeline(features, name, **forest).fit(
-        stable_layout(train.select(*cols), partitions, keys))
+    pipeline = forest_pipeline(features, name, **forest) if kind == "random_forest" else regression_pipeline(
+        kind, features, name)
+    return pipeline.fit(stable_layout(train.select(*cols), partitions, keys))
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str = "model") -> DataFrame:

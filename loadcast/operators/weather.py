@@ -271,3 +271,19 @@ def join_weather(load: DataFrame, assignment: DataFrame | None, features: DataFr
 def absent_weather(load: DataFrame, fill: float = 0.0) -> DataFrame:
     """The nine weather columns as constant ``fill`` (0.0); no weather table is read."""
     return load.withColumns({c: F.lit(float(fill)) for c in WEATHER_FEATURES})
+
+
+def join_weather_by_instant(load: DataFrame, series: DataFrame, assignment: DataFrame, features: DataFrame,
+                            stations: DataFrame, key: str = SERIES, fill: float = 0.0) -> DataFrame:
+    """Left join of load hours to their station's features at the same instant, with its UTC time ts_utc.
+
+    ``series`` and ``stations`` give the time zone (tz_name) of each wall clock. A clock time that
+    a change repeats or skips takes the offset before the change. Otherwise as :func:`join_weather`.
+    """
+    utc = F.convert_timezone(F.col("tz_name"), F.lit("UTC"), F.col(TS)).alias("ts_utc")
+    placed = (load.join(series.select(key, "tz_name"), key, "left").select(*load.columns, utc)
+              .join(assignment.select(key, STATION), key, "left"))
+    reports = (conform_weather(features).join(stations.select(STATION, "tz_name"), STATION)
+               .select(STATION, utc, *WEATHER_FEATURES))
+    return placed.join(reports, [STATION, "ts_utc"], "left").select(
+        *load.columns, "ts_utc", *[F.coalesce(F.col(c), F.lit(fill)).alias(c) for c in WEATHER_FEATURES])

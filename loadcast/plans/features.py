@@ -55,6 +55,13 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.series_gaps(clean_series(spark, data_dir))
 
 
+def hourly_gap_fill(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
+                    end_date=DEFAULT_END) -> DataFrame:
+    """Each series on an unbroken hourly grid, gaps carrying the last load, with lags in true hours."""
+    filled = FE.fill_hours(series_in_range(spark, data_dir, start_date, end_date))
+    return FE.add_lags(filled).select(SERIES, TS, VALUE, "is_filled", "lag_1", "lag_24", "lag_168")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # DuckDB numbers Sunday 0, so 1 is added to match Spark's 1 (Sunday) to 7 (Saturday).
 
@@ -88,3 +95,12 @@ steps AS (SELECT series_id, ts, lag(ts) OVER (PARTITION BY series_id ORDER BY ts
 SELECT series_id, prev + INTERVAL 1 HOUR AS gap_start, ts - INTERVAL 1 HOUR AS gap_end,
        CAST(date_diff('hour', prev, ts) - 1 AS BIGINT) AS missing_hours
 FROM steps WHERE prev IS NOT NULL AND date_diff('hour', prev, ts) > 1"""
+HOURLY_GAP_FILL_SQL = CLEAN_LOAD_CTES + """,
+hourly AS (SELECT * FROM inrange WHERE ts = date_trunc('hour', ts)),
+grid AS (SELECT series_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM hourly GROUP BY series_id),
+filled AS (
+  SELECT g.series_id, g.ts, h.ts IS NULL AS is_filled,
+         last_value(h.y IGNORE NULLS) OVER (PARTITION BY g.series_id ORDER BY g.ts) AS y
+  FROM grid g LEFT JOIN hourly h ON g.series_id = h.series_id AND g.ts = h.ts)
+SELECT series_id, ts, y, is_filled, lag(y, 1) OVER w AS lag_1, lag(y, 24) OVER w AS lag_24, lag(y, 168) OVER w AS lag_168
+FROM filled WINDOW w AS (PARTITION BY series_id ORDER BY ts)"""

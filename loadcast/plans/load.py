@@ -98,6 +98,16 @@ def load_merge_batch(spark: SparkSession, data_dir: str,
     return read_minimum(spark, path)
 
 
+def area_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summed clean load of each balancing area and hour, with the number of series in the sum.
+
+    Hours that a series lacks add nothing, so a drop can be told from a missing series.
+    """
+    areas = read_table(spark, data_dir, "load_series").select(SERIES, "area_code")
+    return (clean_series(spark, data_dir).join(areas, SERIES).groupBy("area_code", TS)
+            .agg(F.sum(VALUE).alias("load_mw"), F.count("*").alias("n_series")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Views named after the tables. The CTEs below restate the cleaning rules in SQL:
 # a time parses when it is date, ' ' or 'T', clock, and an optional UTC offset;
@@ -135,3 +145,6 @@ LATEST_CLEAN_WEEK_SQL = CLEAN_LOAD_CTES + """
 SELECT series_id, ts, y FROM (
   SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ts DESC) AS rn FROM clean)
 WHERE rn <= 168"""
+AREA_LOAD_TOTALS_SQL = CLEAN_LOAD_CTES + """
+SELECT area_code, ts, sum(y) AS load_mw, count(*) AS n_series
+FROM clean JOIN load_series USING (series_id) GROUP BY area_code, ts"""

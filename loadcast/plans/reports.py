@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators import evaluation as EV
-from loadcast.schema import FORECAST_SCHEMA
+from loadcast.plans.weather import NEAREST_STATION_CTE, WEATHER_DEDUPE_SQL, nearest_station, weather_dedupe
+from loadcast.schema import FLAGS, FORECAST_SCHEMA
 from loadcast.sources.tables import read_table, scratch_path
 from loadcast.sources.text import read_text_table, write_text_table
 
@@ -105,6 +106,21 @@ def prediction_report_job(spark: SparkSession, data_dir: str, output_dir: str |
     return spark.read.parquet(f"{out}/latest_week").unionByName(spark.read.parquet(f"{out}/abs_error"))
 
 
+def errors_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's error in extreme heat, extreme cold, normal and unknown weather, over all forecasts.
+
+    The weather is that of the series' nearest station at the forecast's wall-clock hour.
+    """
+    weather = weather_dedupe(spark, data_dir).select("station_id", "ts", "temperature", *FLAGS)
+    heat, cold = (F.col(flag) == 1 for flag in FLAGS)
+    condition = (F.when(F.col("temperature").isNull(), "unknown").when(heat, "heat").when(cold, "cold")
+                 .otherwise("normal"))
+    placed = forecasts(spark, data_dir).join(
+        nearest_station(spark, data_dir).select("series_id", "station_id"), "series_id", "left")
+    rows = placed.join(weather, ["station_id", "ts"], "left").withColumn("condition", condition)
+    return EV.model_metrics(rows, ["condition"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _metrics_select(pred: str) -> str:
@@ -166,3 +182,13 @@ PREDICTIONS_ROUNDTRIP_SQL = "SELECT * FROM forecasts"
 PREDICTION_REPORT_JOB_SQL = f"""
 SELECT 'latest_week' AS chart, * FROM ({LATEST_WEEK_TRACES_SQL})
 UNION ALL SELECT 'abs_error' AS chart, * FROM ({ERROR_TRACES_SQL})"""
+ERRORS_BY_WEATHER_SQL = f"""
+WITH {NEAREST_STATION_CTE}, hours AS ({WEATHER_DEDUPE_SQL}),
+judged AS (
+  SELECT f.*, CASE WHEN h.temperature IS NULL THEN 'unknown' WHEN is_extreme_heat = 1 THEN 'heat'
+                   WHEN is_extreme_cold = 1 THEN 'cold' ELSE 'normal' END AS condition
+  FROM forecasts f LEFT JOIN nearest n ON f.series_id = n.series_id
+  LEFT JOIN hours h ON h.station_id = n.station_id AND h.ts = f.ts)
+""" + " UNION ALL ".join(
+    f"SELECT condition, '{m}' AS model, {_metrics_select(m + '_pred')} FROM judged GROUP BY condition"
+    for m in ("baseline", "augmented"))

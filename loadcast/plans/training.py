@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from loadcast.plans.load import series_in_range
 from loadcast.plans.weather import (NEAREST_STATION_CTE, SERIES_WEATHER_CTE, STATION_FEATURES_CTE,
                                     nearest_station, station_features_within)
 from loadcast.schema import (AUGMENTED_FEATURES, BASELINE_FEATURES, DEFAULT_END, DEFAULT_START,
-                             DEFAULT_TEST_RATIO, FEATURE_SETS, LABEL, SERIES, TS)
+                             DEFAULT_TEST_RATIO, FEATURE_SETS, LABEL, SERIES, TS, VALUE, WEATHER_FEATURES)
 from loadcast.sources.tables import read_table, scratch_path, shared_dir
 from loadcast.sources.text import write_json_report, write_text_table
 
@@ -123,12 +124,13 @@ class Comparison:
 
 def compare_models(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] | None = None,
                    split_col: str = "split", keys: Sequence[str] = (SERIES,),
-                   partitions: int | None = None, persist: bool = True) -> Comparison:
-    """Fit one forest per feature set on the train rows and score the test rows with all of them.
+                   partitions: int | None = None, persist: bool = True,
+                   kind: str = "random_forest") -> Comparison:
+    """Fit one model per feature set on the train rows and score the test rows with all of them.
 
     ``rows`` carries keys, ts, label, every feature and ``split_col``. Raises
-    ValueError when no row is left to train on. The forests are fitted
-    concurrently; each fit is itself a distributed job.
+    ValueError when no row is left to train on. The models are fitted
+    concurrently; each fit is itself a distributed job. ``kind`` names one of ``model.REGRESSORS``.
     """
     feature_sets = dict(feature_sets or FEATURE_SETS)
     needed = sorted({c for cols in feature_sets.values() for c in cols},
@@ -147,7 +149,7 @@ def compare_models(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] |
     if partitions is None:
         partitions = M.layout_partitions(n_train)
     with ThreadPoolExecutor(max_workers=len(feature_sets)) as pool:
-        futures = {name: pool.submit(M.fit_forest, train, cols, name, partitions, keys)
+        futures = {name: pool.submit(M.fit_forest, train, cols, name, partitions, keys, kind=kind)
                    for name, cols in feature_sets.items()}
         models = {name: f.result() for name, f in futures.items()}
     scored = test
@@ -344,6 +346,75 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+def naive_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error of repeating the load of an hour, day or week before: the bar for both forests.
+
+    Earlier loads are counted in rows back from the predicted row, on the comparison's test rows.
+    """
+    ago = {"last_hour": 0, "last_day": 23, "last_week": 167}  # rows before the origin
+    past = series_in_range(spark, data_dir).select(
+        SERIES, TS, *[F.lag(VALUE, k).over(FE.series_window()).alias(name) for name, k in ago.items()])
+    test = split_rows(spark, data_dir).where("split = 'test'").select(SERIES, TS, LABEL)
+    metrics = EV.model_metrics(test.join(past, [SERIES, TS]), models={name: name for name in ago}, actual=LABEL)
+    return metrics.select(F.col("model").alias("method"), F.col("n").alias("n_test"), "mae", "rmse", "r2")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's share of the variance that the comparison's forests explain by splits."""
+    models = compare_feature_sets(spark, data_dir, write=False).models
+    rows = [(name, feature, feature in WEATHER_FEATURES, float(share)) for name, model in models.items()
+            for feature, share in zip(FEATURE_SETS[name], model.stages[-1].featureImportances.toArray(), strict=True)]
+    return spark.createDataFrame(rows, "model string, feature string, is_weather boolean, importance double")
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                     max_parallel: int = 4) -> DataFrame:
+    """Both models' error in each month, refitted on all rows before it; the first month is never tested."""
+    month = F.trunc(TS, "month")
+    rows = stored(supervised_augmented(spark, data_dir, start_date, end_date).withColumn("test_month", month))
+    months = [r[0] for r in rows.select("test_month").distinct().orderBy("test_month").collect()]
+
+    def run(tested):
+        part = rows.where(F.col("test_month") <= F.lit(tested)).withColumn(
+            "split", F.when(F.col("test_month") < F.lit(tested), "train").otherwise("test"))
+        return compare_models(part, persist=False).metrics.select(F.lit(tested).alias("test_month"), "*")
+
+    if len(months) < 2:
+        return spark.createDataFrame([], "test_month date, model string, mae double, rmse double, r2 double, "
+                                         "n_train bigint, n_test bigint")
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, months[1:]))
+
+
+def next_hour_forecast(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                       output_dir: str | None = None) -> DataFrame:
+    """Forecast the load after each series' latest row, by forests fitted on all labelled history.
+
+    The fitted models are saved as ``baseline`` and ``augmented`` under ``output_dir``, to be loaded
+    with ``PipelineModel.load``. ValueError if no row is left to train on.
+    """
+    rows = stored(enriched_rows(spark, data_dir, start_date, end_date, one_report_per_hour=True))
+    train = S.supervised_table(rows, AUGMENTED_FEATURES)
+    n_train = train.count()
+    if not n_train:
+        raise ValueError("no training rows are left after the warm-up and range")
+    out = output_dir or scratch_path(spark, "models")
+    latest = rows.where(F.col(LABEL).isNull() & S.complete_case(rows, AUGMENTED_FEATURES))
+    for name, features in FEATURE_SETS.items():
+        model = M.fit_forest(train, features, name, M.layout_partitions(n_train))
+        model.save(f"{out}/{name}")
+        latest = M.score(model, latest, name)
+    return latest.select(SERIES, TS, VALUE, "baseline_pred", "augmented_pred")
+
+
+def compare_model_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison repeated with boosted trees and linear least squares beside the random forest."""
+    rows = stored(split_rows(spark, data_dir))
+    parts = [compare_models(rows, persist=False, kind=kind).metrics.select(F.lit(kind).alias("model_type"), "*")
+             for kind in M.REGRESSORS]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The training table restated in SQL; model fits have no SQL form.
 
@@ -382,3 +453,13 @@ SELECT s.series_id, s.ts,
 FROM sup s JOIN times t USING (ts)"""
 FEATURE_VECTORS_SQL = SUPERVISED_CTES + "SELECT series_id, ts, [" + ", ".join(
     f"CAST({c} AS DOUBLE)" for c in _BASE + _W9) + "] AS features, label FROM sup"
+NAIVE_BENCHMARK_SQL = SUPERVISED_CTES + """,
+ranked AS (SELECT series_id, ts, label, percent_rank() OVER (PARTITION BY series_id ORDER BY ts) AS pr FROM sup),
+past AS (
+  SELECT series_id, ts, y AS last_hour, lag(y, 23) OVER w AS last_day, lag(y, 167) OVER w AS last_week
+  FROM inrange WINDOW w AS (PARTITION BY series_id ORDER BY ts)),
+test AS (SELECT * FROM ranked JOIN past USING (series_id, ts) WHERE pr >= 1.0 - CAST(0.2 AS DOUBLE))
+""" + " UNION ALL ".join(f"""
+SELECT '{m}' AS method, count(*) AS n_test, avg(abs(label - {m})) AS mae, sqrt(avg(pow(label - {m}, 2))) AS rmse,
+       CASE WHEN var_pop(label) > 0 THEN 1 - avg(pow(label - {m}, 2)) / var_pop(label) END AS r2 FROM test"""
+                         for m in ("last_hour", "last_day", "last_week"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.functions.calendar import between_ntz, hour_bounds
 from loadcast.operators import weather as W
 from loadcast.plans.load import CLEAN_LOAD_CTES, series_in_range
 from loadcast.schema import (DEFAULT_END, DEFAULT_START, FLAGS, MEASURE_NAMES, MEASURES, SERIES,
@@ -119,6 +120,36 @@ def weather_absent(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
     return W.absent_weather(load.select(SERIES, TS, VALUE))
 
 
+def weather_join_one_location(spark: SparkSession, data_dir: str, lat: float = 41.8781, lon: float = -87.6298,
+                              start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Clean load hours of all series with the weather of one location, matched on time alone.
+
+    The weather is that of the nearest station with a report in the period; ValueError if none has.
+    """
+    lo, hi = hour_bounds(start_date, end_date)
+    reports = station_features_within(spark, data_dir, start_date, end_date).where(between_ntz(TS, lo, hi))
+    stations = read_table(spark, data_dir, "weather_stations").join(reports.select(STATION), STATION, "left_semi")
+    place = spark.range(1).select(F.col("id").alias(SERIES), F.lit(lat).alias("lat"), F.lit(lon).alias("lon"))
+    nearest = W.nearest_station(place, stations).first()
+    if nearest is None:
+        raise ValueError(f"no station reports between {lo} and {hi}")
+    load = series_in_range(spark, data_dir, start_date, end_date).select(SERIES, TS, VALUE)
+    return W.join_weather(load, None, reports.where(F.col(STATION) == nearest[STATION]), start_date, end_date)
+
+
+def zone_converted_join(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
+                        end_date=DEFAULT_END) -> DataFrame:
+    """Clean load hours with their nearest border station's weather at the same instant.
+
+    These stations may keep another time zone than the series, so both clocks are turned into UTC.
+    """
+    series, stations = (read_table(spark, data_dir, t) for t in ("load_series", "border_stations"))
+    load = series_in_range(spark, data_dir, start_date, end_date).select(SERIES, TS, VALUE)
+    joined = W.join_weather_by_instant(load, series, W.nearest_station(series, stations),
+                                       W.station_weather_features(read_table(spark, data_dir, "border_obs")), stations)
+    return joined.select(SERIES, TS, "ts_utc", VALUE, *WEATHER_FEATURES)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # NaN compares above every number in DuckDB as in Spark, so the flags test it explicitly.
 
@@ -213,3 +244,13 @@ WEATHER_JOIN_SQL = WEATHER_JOIN_CTES + "SELECT l.series_id, l.ts, l.y, " + ", ".
 FROM inrange l LEFT JOIN sw ON l.series_id = sw.series_id AND l.ts = sw.ts"""
 WEATHER_ABSENT_SQL = CLEAN_LOAD_CTES + "SELECT series_id, ts, y, " + ", ".join(
     f"0.0 AS {c}" for c in _W9) + " FROM inrange"
+WEATHER_JOIN_ONE_LOCATION_SQL = WEATHER_JOIN_CTES + """,
+reporting AS (SELECT * FROM sf WHERE ts BETWEEN TIMESTAMP '2018-01-01 00:00:00' AND TIMESTAMP '2018-08-03 23:00:00'),
+here AS (
+  SELECT station_id FROM weather_stations SEMI JOIN reporting USING (station_id)
+  WHERE lat IS NOT NULL AND lon IS NOT NULL
+  ORDER BY pow(sin(radians(lat - 41.8781) / 2), 2)
+           + cos(radians(lat)) * cos(radians(41.8781)) * pow(sin(radians(lon + 87.6298) / 2), 2), station_id LIMIT 1),
+one AS (SELECT * FROM reporting SEMI JOIN here USING (station_id))
+SELECT l.series_id, l.ts, l.y, """ + ", ".join(f"COALESCE(CAST(one.{c} AS DOUBLE), 0.0) AS {c}" for c in _W9) + """
+FROM inrange l LEFT JOIN one ON l.ts = one.ts"""

@@ -49,6 +49,8 @@ DECLARED = {
         ]
     ),
 }
+DECLARED["border_stations"] = DECLARED["weather_stations"]
+DECLARED["border_obs"] = DECLARED["weather_obs"]
 
 
 def table_path(data_dir: str, name: str) -> str:

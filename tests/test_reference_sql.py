@@ -54,6 +54,11 @@ CASES = {
     "sorted_forecasts": (reports.sorted_forecasts, reports.SORTED_FORECASTS_SQL),
     "predictions_roundtrip": (reports.predictions_roundtrip, reports.PREDICTIONS_ROUNDTRIP_SQL),
     "prediction_report_job": (reports.prediction_report_job, reports.PREDICTION_REPORT_JOB_SQL),
+    "area_load_totals": (load.area_load_totals, load.AREA_LOAD_TOTALS_SQL),
+    "hourly_gap_fill": (features.hourly_gap_fill, features.HOURLY_GAP_FILL_SQL),
+    "weather_join_one_location": (weather.weather_join_one_location, weather.WEATHER_JOIN_ONE_LOCATION_SQL),
+    "errors_by_weather": (reports.errors_by_weather, reports.ERRORS_BY_WEATHER_SQL),
+    "naive_benchmark": (training.naive_benchmark, training.NAIVE_BENCHMARK_SQL),
     "load_clean_stream": (streams.load_clean_stream, load.CLEAN_SERIES_SQL),
     "base_features_stream": (streams.base_features_stream, features.BASE_FEATURES_SQL),
     "weather_feature_stream": (streams.weather_feature_stream, weather.STATION_WEATHER_FEATURES_SQL),
