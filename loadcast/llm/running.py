@@ -61,7 +61,7 @@ def global_totals(df: DataFrame, amount: str, whole: DataFrame | None = None) ->
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first_row"),
                          F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first_total"))
-    return (df.join(parts, "part")
+    return (df.join(F.broadcast(parts), "part")  # one row for each partition
             .withColumn("row_before", F.col("first_row") + F.col("row_in_part"))
             .withColumn("total_before", F.col("first_total") + F.col("before_in_part"))
             .drop(*PART_COLUMNS, "first_row", "first_total"))
