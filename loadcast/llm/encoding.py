@@ -7,6 +7,7 @@ are put together from the pieces with numpy. The result equals encoding each who
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -15,8 +16,8 @@ import pyarrow as pa
 
 from loadcast.llm.words import text_blocks
 
-#: Pieces a task remembers between blocks of text before it starts anew.
-KNOWN_PIECES = 1_000_000
+#: Pieces a worker remembers between blocks of text, and between tasks, before it starts anew.
+KNOWN_PIECES = 500_000
 #: Bytes of text put together at a time; a longer text is encoded alone.
 ENCODED_BYTES = 1 << 22
 
@@ -98,3 +99,9 @@ class TextEncoder:
             pool_starts = (np.cumsum(self._lengths) - self._lengths)[used]
             at = np.arange(int(ends[-1])) + np.repeat(pool_starts - (ends - lengths), lengths)
             yield first, self._ids[0][at], np.concatenate([[0], ends[text_ends - 1]])
+
+
+@functools.lru_cache(maxsize=1)
+def worker_encoder(path: str, end_id: int) -> TextEncoder:
+    """The encoder that this Python worker's tasks share, with the pieces they have learnt."""
+    return TextEncoder(path, end_id)

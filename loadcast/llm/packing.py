@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.encoding import TextEncoder, tokenizer_file
+from loadcast.llm.encoding import tokenizer_file, worker_encoder
 from loadcast.llm.storage import Workspace
 from loadcast.sources.tables import read_table
 
@@ -82,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     equal doc_id apart.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path, end_id)
+        encoder = worker_encoder(tokenizer_path, end_id)
         for batch in batches:
             for first, ids, offsets in encoder.encode(batch.column("text")):
                 tokens = np.diff(offsets)

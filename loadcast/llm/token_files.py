@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.llm.encoding import TextEncoder, tokenizer_file
+from loadcast.llm.encoding import tokenizer_file, worker_encoder
 from loadcast.llm.running import PART_COLUMNS, PartTotals, global_totals, in_order
 from loadcast.sources.tables import read_table, scratch_path
 
@@ -39,7 +39,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     ``tokenizer_path`` must be readable on every executor.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, totals = TextEncoder(tokenizer_path, end_id), PartTotals()
+        encoder, totals = worker_encoder(tokenizer_path, end_id), PartTotals()
         for batch in batches:
             for first, ids, offsets in encoder.encode(batch.column("text")):
                 n_tokens = np.diff(offsets)
