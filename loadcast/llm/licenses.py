@@ -1,7 +1,8 @@
 """License scan with ordered signature rules.
 
 Each rule is a regular expression over a text's words, with a keyword, a label and a priority.
-A rule runs only on texts that hold its keyword. Where detections overlap, one that lies inside
+A rule runs only on texts that hold its keyword, and only texts that hold an entry phrase, worked
+out from the rules, are looked at closely. Where detections overlap, one that lies inside
 a detection of the same or a higher priority is suppressed, so "GNU General Public License
 version 3" isn't also reported as the unversioned license.
 
@@ -11,6 +12,7 @@ shuffle. Words are letters and digits of ASCII, and all other characters, lower-
 
 from __future__ import annotations
 
+import re
 import string
 from functools import reduce
 
@@ -20,20 +22,17 @@ from pyspark.sql import functions as F
 from loadcast.sources.tables import read_table
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = WORD.replace("^", "", 1)
 
 #: Phrases that are always reported, and their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Beginnings of words without which no rule applies; each rule's match holds one.
-STEMS = ["licen", "copyright", "copyleft", "public domain", "creative commons", "redistribut", "spdx", "hereby granted",
-         "provided as is"]
-
 #: (label, keyword, pattern of the license's name, pattern of its short identifier). A space in a
 #: pattern stands between two words,
 #: and @ for any characters of one word.
 NAMES = [
     ("mit", "mit", "(the )?mit( x11| expat)? licen[sc]e", "mit"),
-    ("mit-0", "mit", "mit no attribution( licen[sc]e)?", "mit 0"),
+    ("mit-0", "mit no attribution", "mit no attribution( licen[sc]e)?", "mit 0"),
     ("apache-1.1", "apache", "apache( software)? licen[sc]e( version)? 1 1", "apache 1 1"),
     ("apache-2.0", "apache", "apache( software)? licen[sc]e( version| v)? (2|2 0|v2|v2 0)", "apache 2 0"),
     ("apache", "apache", "apache( software)? licen[sc]e", "apache"),
@@ -66,7 +65,8 @@ NAMES = [
     ("bsl-1.0", "boost", "boost software licen[sc]e( version 1 0)?", "bsl 1 0"),
     ("artistic-2.0", "artistic", "artistic licen[sc]e( version)? 2( 0)?", "artistic 2 0"),
     ("artistic-1.0", "artistic", "artistic licen[sc]e", "artistic 1 0"),
-    ("python-2.0", "python", "(python software foundation|psf) licen[sc]e( version 2)?", "(python|psf) 2 0"),
+    ("python-2.0", "python", "python software foundation licen[sc]e( version 2)?", "python 2 0"),
+    ("python-2.0", "psf", "psf licen[sc]e( version 2)?", "psf 2 0"),
     ("php-3.01", "php", "php licen[sc]e( version 3 0?1)?", "php 3 01"),
     ("postgresql", "postgresql", "postgresql licen[sc]e", "postgresql"),
     ("openssl", "openssl", "openssl licen[sc]e", "openssl"),
@@ -94,10 +94,11 @@ NAMES = [
     ("cc-by", "creative commons", "creative commons attribution( [1-4] [05])?", "cc by"),
 ]
 
-#: (label, keyword, pattern) of sentences that only a license's own text has.
+#: (label, keyword, pattern) of sentences that only a license's own text has. Other licenses share
+#: the sentence on compliance, so it counts only in texts that name Apache.
 SENTENCES = [
     ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby granted", "permission to use copy modify and or distribute this software for any purpose"),
+    ("isc", "permission to use", "permission to use copy modify and or distribute this software for any purpose"),
     ("apache-2.0", "apache", "you may not use this file except in compliance with the license"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
     ("bsd-3-clause", "endorse", "redistribut@( @){1,150} endorse or promote products"),
@@ -110,8 +111,9 @@ SENTENCES = [
     ("as-is", "provided as is", "provided as is without( any)? (express or implied )?warranty"),
 ]
 
-GRANT = ("(licensed|released|distributed|available|published|provided|offered|redistributed)"
-         "( to you)?( only)? under( the)?( terms of)?( the| an| a)? ")
+GRANTED = ("(licensed|released|distributed|available|published|provided|offered|redistributed)"
+           "( to you)?( only)? under")
+GRANT = GRANTED + "( the)?( terms of)?( the| an| a)? "
 
 
 def rules() -> list[tuple[int, float, str, str, str]]:
@@ -122,16 +124,35 @@ def rules() -> list[tuple[int, float, str, str, str]]:
     """
     out = []
     for label, keyword, name, short in NAMES:
-        out += [(1, 1.0, label, "spdx", f"spdx license identifier {short}"),
+        plain = re.match("[a-z0-9 ]+", short)[0].strip()
+        out += [(1, 1.0, label, f"spdx license identifier {plain}", f"spdx license identifier {short}"),
                 (2, 0.95, label, keyword, GRANT + name),
-                (2, 0.9, label, "under", f"{GRANT}{short}( licen[sc]e)?"),
+                (2, 0.9, label, plain, f"{GRANT}{short}( licen[sc]e)?"),
                 (3, 0.7, label, keyword, name)]
         if keyword != "cc by":
-            out.append((3, 0.6, label, "license", f"license {short}"))
+            out.append((3, 0.6, label, f"license {plain}", f"license {short}"))
     out += [(2, 0.9, *sentence) for sentence in SENTENCES]
     return sorted(set(out))
 
 
+def entry_phrases() -> list[str]:
+    """Patterns of which every match of every rule, and every base phrase, holds one."""
+    def always(pattern: str) -> str:
+        """The pattern without its groups and free characters."""
+        less = re.sub(r"\([^()]*\)(\?|\{[^}]*\})?|\[[^]]*\]|@", "|", pattern)
+        return less if less == pattern else always(less)
+
+    others = {keyword for *_, keyword, pattern in rules()
+              if "licen" not in always(pattern) and not pattern.startswith(GRANTED)}
+    return ["licen", GRANTED, *sorted(others)]
+
+
+def _holds(lowered: Column, phrase: str) -> Column:
+    """Whether a text has the phrase; a search for its last word comes first, as that is fast."""
+    found = F.contains(lowered, F.lit(phrase.split(" ")[-1]))
+    return found & lowered.rlike(phrase.replace(" ", BETWEEN_WORDS)) if " " in phrase else found
+
+
 def _matches(tagged: Column, pattern: Column) -> Column:
     return F.regexp_extract_all(tagged, pattern, F.lit(0))
 
@@ -188,7 +209,7 @@ def scan(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lowered = F.lower(text)
-    possible = reduce(Column.__or__, (F.contains(lowered, F.lit(s.split(" ")[0])) for s in STEMS))
+    possible = reduce(Column.__or__, (_holds(lowered, phrase) for phrase in entry_phrases()))
     words = F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), F.lit(0))
     # A one-element array names a value, so that it is worked out once.
     tagged = F.transform(F.array(words), lambda w: F.struct(

@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 from loadcast.llm.licenses import BASE_PHRASES, rules, scan
 
@@ -41,5 +42,25 @@ def test_stronger_and_longer_detections_suppress_those_inside(spark):
     assert all(0 <= s <= 1 and (s > 0) == bool(labels) for labels, s in got.values())
 
 
+def shortest_matches(pattern):
+    """A pattern's matches without optional parts, one for each choice of alternatives."""
+    pattern = re.sub(r"\[(.)[^]]*\]", r"\1", pattern).replace("@", "x")
+    while (less := re.sub(r"\([^()]*\)\?", "", pattern)) != pattern:
+        pattern = less
+    pattern = re.sub(r"\(([^()]*)\)\{1,\d+\}", r"\1", pattern)
+    parts = [part.split("|") for part in re.split(r"[()]", pattern)]
+    return ["".join(choice) for choice in product(*parts)]
+
+
+def test_every_rule_finds_its_match_alone(spark):
+    cases = [(label, match + " apache" * (keyword == "apache" and keyword not in match))
+             for _, _, label, keyword, pattern in rules() for match in shortest_matches(pattern)]
+    cases += [("cc-by-sa", "Available under CC BY-SA 4.0"), ("mit", "released\nunder MIT"), ("cc0-1.0", "CC0 1.0"),
+              ("apache-2.0", "distributed under Apache 2.0"), ("python-2.0", "PSF License")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["labels"].split(",") for r in scan(docs).collect()}
+    assert [case for i, case in enumerate(cases) if case[0] not in got[i]] == []
+
+
 def test_rules_are_many_and_distinct():
     assert len({r[4] for r in rules()}) >= 200
