@@ -28,16 +28,19 @@ SYMBOLS = "#*$%&|<>"
 class Bands:
     """Accepted ratios. ``by_bytes`` has (bytes at least, least ratio, most ratio), ascending.
 
-    Prose reaches about 1.5 in a few hundred bytes and 2 to 3 in long texts; the limits leave
-    half as much again on either side.
+    Prose reaches about 1.4 in a few hundred bytes, 2 in a few thousand and 2.3 to 3.3 in long
+    texts. Base64 reaches 1.18 in 512 bytes, 1.25 in 1024, 1.31 in 4096 and never more than 1.34,
+    so the lower limits lie between the two. Hexadecimal digits compress nearly as well as prose
+    and can't be told from it by ratio. Chunks of prose stay below 3, and those that repeat a
+    passage of up to half their size lie above 3.6. Longer passages only raise the whole ratio.
     """
 
     by_bytes: tuple[tuple[int, float, float], ...] = (
-        (0, 0.0, 2.5), (256, 1.1, 3.0), (1024, 1.2, 3.5), (4096, 1.3, 4.0), (32768, 1.4, 5.0))
+        (0, 0.0, 2.5), (256, 1.2, 3.0), (512, 1.3, 3.0), (1024, 1.4, 3.5), (4096, 1.45, 3.5))
     chunk_bytes: int = 4096
-    chunk_band: tuple[float, float] = (1.2, 4.0)
+    chunk_band: tuple[float, float] = (1.45, 3.4)
     #: Share of a text's whole chunks that may lie outside the chunk band.
-    odd_chunks: float = 0.5
+    odd_chunks: float = 0.1
     level: int = 3
 
 

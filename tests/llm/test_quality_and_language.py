@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 from collections import Counter
@@ -40,6 +41,24 @@ def test_bands_reject_repetitive_and_random_text(spark):
     assert not any(r["kept"] for r in judge(docs).collect())
 
 
+def test_bands_reject_base64_and_partly_repetitive_texts(spark, data_root):
+    real = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").join(
+        spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("quality = 1"), "doc_id").orderBy("doc_id")
+    prose = "\n".join(r["text"] for r in real.collect())
+    assert len(prose) > 200_000
+    draw = random.Random(3)
+    encoded = {n: base64.encodebytes(draw.randbytes(n)).decode() for n in (3000, 6000, 15_000, 24_000, 150_000)}  # made up
+    bad = [*encoded.values(), prose[:40_000] + encoded[15_000]]
+    for size in (30_000, 100_000):
+        for passage in (300, 1000, 2000):
+            bad.append(prose[:size * 6 // 10] + prose[-passage:] * (size * 4 // 10 // passage))
+    good = [prose[:n] for n in (1000, 5000, 20_000, 60_000, 200_000)]
+    docs = spark.createDataFrame(list(enumerate(bad + good)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in judge(docs).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert [got[i]["kept"] for i in range(len(got))] == [False] * len(bad) + [True] * len(good)
+
+
 def test_held_out_accuracy(spark, data_root):
     found = document_languages(spark, f"{data_root}/sf0.01")
     truth = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang").where("lang is not null")
