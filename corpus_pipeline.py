@@ -34,10 +34,15 @@ def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    chosen = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("chosen")).distinct()
-    return docs.join(chosen, docs.doc_id.eqNullSafe(chosen.chosen), "left_semi")
+    """Keep one row of each group of near duplicates: one with the smallest doc_id, if any has one.
+
+    Rows get a stored number, as a doc_id may be missing, repeated or shared by different texts.
+    """
+    numbered = Workspace(spark, "numbered").keep(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    groups = near_duplicates(numbered.select(key.alias("doc_id"), "text"))
+    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.row_number")
+    return numbered.join(chosen, "row_number", "left_semi").select(docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
