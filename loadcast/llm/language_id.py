@@ -177,7 +177,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         column = pa.array(texts, pa.large_string(), from_pandas=True)
         out = []
         for text, buckets in zip(texts, subword_buckets(column), strict=True):
-            if not model.languages or text is None or not (len(buckets) or any(map(str.isalpha, text))):
+            if not model.languages or text is None or not any(map(str.isalpha, text)):
                 out.append((UNDETERMINED, 0.0, False))
                 continue
             scores = model.scores(model.logits(buckets))

@@ -78,3 +78,14 @@ def test_rejects_what_it_never_saw(spark):
     assert got["The dog"] == ("en", True) and got["ÜBER DEN BERG"] == ("de", True)
     assert got["γρήγορος σκύλος τρέχει"][1] is False
     assert train(spark.createDataFrame([], "text string, lang string")).languages == []
+
+
+def test_texts_without_letters_are_undetermined_even_if_learned(spark):
+    marks = ["😀😀😀 😀😀", "——— “…”", "。、！？「」", "٣٤٥٦ ٧٨٩", "12 € 50"]
+    rows = [(f"the quick dog runs over the hill {marks[i % 5]} {i}", "en") for i in range(60)]
+    rows += [(f"der schnelle Hund läuft über den Berg {i}", "de") for i in range(60)]
+    model = train(spark.createDataFrame(rows, "text string, lang string"))
+    docs = spark.createDataFrame([(m,) for m in marks] + [("1 — the dog",)], "text string")
+    got = {r["text"]: (r["lang_pred"], r["score"], r["accepted"]) for r in identify(docs, model).collect()}
+    assert [got[m] for m in marks] == [("und", 0.0, False)] * len(marks)
+    assert got["1 — the dog"][0] == "en"
