@@ -167,14 +167,16 @@ def _binary_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
             sets = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("set_id"), part.column("family"), sets],
-                                             ["set_id", "family", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column("set_id"), part.column("family"), part.column("copies"), sets],
+                                             ["set_id", "family", "copies", "shingles"])
 
 
-def _family_links(table: pa.Table) -> pa.Table:
-    """Ties each set of a family's blocks to the first set that it reaches by links.
+def _family_links(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Ties each set of two of a family's blocks to the first set that it reaches by links.
 
-    The matrix of common shingles is summed over slices of the shingles, of bounded size.
+    n_links counts the rows of linked sets: between the two blocks, or within one block paired
+    with itself, so that no link counts twice. The matrix of common shingles is summed over slices
+    of the shingles, of bounded size.
     """
     ids, first = np.unique(table["set_id"].to_numpy(), return_index=True)
     raw = table["shingles"].to_pylist()
@@ -193,39 +195,44 @@ def _family_links(table: pa.Table) -> pa.Table:
         common += held @ held.T
     common = common.astype(np.int64)
     linked = 5 * common >= 4 * (sizes[:, None] + sizes[None, :] - common)
+    copies, own = (table[c].to_numpy()[first] for c in ("copies", "own"))
+    if key[1] == key[2]:
+        n_links = linked @ copies - copies
+    else:
+        n_links = (linked & (own[:, None] != own[None, :])) @ copies
     root = np.arange(len(sets))
     while True:
         lower = np.where(linked, root[None, :], len(sets)).min(axis=1)
         if (lower == root).all():
             break
         root = lower
-    tied = np.flatnonzero(root != np.arange(len(sets)))
-    return pa.table({"set_id": ids[tied], "other": ids[root[tied]]})
+    some = np.flatnonzero((root != np.arange(len(sets))) | (n_links > 0))
+    return pa.table({"set_id": ids[some], "other": ids[root[some]], "n_links": n_links[some]})
 
 
 def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame) -> DataFrame:
-    """Links inside each family, exact, as ties to the first set reached.
+    """Links inside each family, exact, as ties to the first set reached and numbers of linked rows.
 
     A large family is cut into blocks and every pair of blocks is compared in a task of its own.
     """
     members = families.union(families.select("root", "root").distinct()).toDF("set_id", "family")
-    members = members.join(sets.select("set_id", "doc_id", "text_hash", "n_shingles"), "set_id")
+    members = members.join(sets.select("set_id", "doc_id", "text_hash", "n_shingles", "copies"), "set_id")
     blocks = members.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     same_row = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d.text_hash") == F.col("m.text_hash"))
-    texts = docs.alias("d").join(members.alias("m"), same_row).select("m.set_id", "m.family", "d.text")
+    texts = docs.alias("d").join(members.alias("m"), same_row).select("m.set_id", "m.family", "m.copies", "d.text")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    return (texts.mapInArrow(_binary_sets, "set_id bigint, family bigint, shingles binary")
+    return (texts.mapInArrow(_binary_sets, "set_id bigint, family bigint, copies bigint, shingles binary")
             .join(blocks, "family").withColumn("own", own)
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .groupBy("family", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"))
-            .applyInArrow(_family_links, "set_id bigint, other bigint"))
+            .applyInArrow(_family_links, "set_id bigint, other bigint, n_links bigint"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for each row of ``docs``, which has doc_id and text.
+    """(doc_id, n_shingles, component_id, n_links) for each row of ``docs``, which has doc_id and text.
 
-    component_id is the smallest doc_id that links lead to, the row's own included. A text
+    n_links counts the other rows that the row links with. component_id is the smallest doc_id that links lead to, the row's own included. A text
     that is null or has no word has no shingles and links with nothing; one with fewer than
     five words has them all as its one shingle. Repeated rows are linked like any equal texts.
     Rows without doc_id take part; a component of such rows alone has a null component_id.
@@ -237,7 +244,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rarity = spark.sparkContext.broadcast(rarity_table(docs))
     indexed = work.keep(docs.mapInArrow(_index_batches(rarity),
                                         SET_SCHEMA.format(id=docs.schema["doc_id"].dataType.simpleString())))
-    sets = work.keep(indexed.where("n_shingles > 0").dropDuplicates(["digest"])
+    copies = indexed.groupBy("digest").agg(F.count("*").alias("copies"))
+    sets = work.keep(indexed.where("n_shingles > 0").dropDuplicates(["digest"]).join(copies, "digest")
                      .withColumn("set_id", F.monotonically_increasing_id()))
     rows = work.keep(indexed.select("doc_id", "n_shingles", "digest"))
     work.drop(indexed)
@@ -246,19 +254,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     candidates = work.keep(pivots.union(_index_links(sets, families)))
     families = connected(candidates, work)
     links = work.keep(_exact_links(docs, sets, families))
-    roots = connected(links, work).toDF("set_id", "root")
+    roots = connected(links.select("set_id", "other"), work).toDF("set_id", "root")
+    linked = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
 
-    named = (sets.select("digest", "set_id").join(roots, "set_id", "left")
-             .select("digest", F.coalesce("root", "set_id").alias("root")))
+    named = (sets.select("digest", "set_id", "copies").join(roots, "set_id", "left").join(linked, "set_id", "left")
+             .select("digest", F.coalesce("root", "set_id").alias("root"),
+                     (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")))
     rows_to_roots = rows.join(named, "digest", "left")
     least = rows_to_roots.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     result = work.keep(rows_to_roots.join(least, "root", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+        F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")))
     work.drop(rows, sets, pivots, candidates, links)
     return result
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shingle count and near-duplicate component, over the whole table."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("n_links")

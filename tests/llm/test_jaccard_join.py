@@ -27,7 +27,7 @@ def brute_force(rows):
                 todo += new
             ids = [rows[k][0] for k in seen if rows[k][0] is not None]
             done |= {k: min(ids, default=None) for k in seen}
-        out.append((rows[i][0], len(sets[i]), done[i] if sets[i] else rows[i][0]))
+        out.append((rows[i][0], len(sets[i]), done[i] if sets[i] else rows[i][0], len(links[i] - {i})))
     return sorted(out, key=str)
 
 
