@@ -16,8 +16,9 @@ BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Each byte, with A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _RNG = np.random.default_rng(20240607)
 _BYTE_CODE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C13)
@@ -65,24 +66,32 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTE
         first += len(part)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and for each text the index of its first word (one more at the end).
-
-    Capital letters A-Z count as small ones unless ``fold_case`` is off.
-    """
-    inside = ~_SPACE[data]
+def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end, given which bytes belong to words; no word crosses two texts."""
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
     edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
+    edges = edges[(edges > 0) & (edges < len(inside))]
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans of bytes, each the same wherever it stands."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[_LOWER[data] if fold_case else data] * _power("up", len(data)), out=sums[1:])
-    hashes = (sums[np.flatnonzero(ends) + 1] - sums[starts]) * _power("down", max(1, len(data)))[starts]
-    return mix(hashes), np.searchsorted(starts, offsets)
+    np.cumsum(_BYTE_CODE[data] * _power("up", len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power("down", max(1, len(data)))[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and for each text the index of its first word (one more at the end).
+
+    Capital letters A-Z count as small ones unless ``fold_case`` is off.
+    """
+    starts, ends = word_spans(~_SPACE[data], offsets)
+    return span_hashes(LOWER[data] if fold_case else data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int = 5) -> Iterator[np.ndarray]:
