@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from loadcast.llm.words import text_blocks
+from loadcast.llm.words import span_hashes, text_blocks
 
-#: Pieces a worker remembers between blocks of text, and between tasks, before it starts anew.
-KNOWN_PIECES = 500_000
+#: Pieces whose ids a worker remembers between blocks of text, and between tasks.
+KNOWN_PIECES = 1_000_000
 #: Bytes of text put together at a time; a longer text is encoded alone.
 ENCODED_BYTES = 1 << 22
 
@@ -53,35 +53,64 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes texts with a ``tokenizers`` file and ends each with ``end_id``."""
+    """Encodes texts with a ``tokenizers`` file and ends each with ``end_id``.
+
+    It remembers the ids of up to ``KNOWN_PIECES`` pieces by 64-bit hash, some 30 bytes for each. When they
+    get more, the half that was used least is forgotten.
+    """
 
     def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._end_id = end_id
-        self._forget()
+        self._end = pa.array([[end_id]], pa.list_(pa.uint32()))
+        self._hashes = np.zeros(0, np.uint64)  # of known pieces, ascending
+        self._place = np.zeros(0, np.int32)  # of their ids
+        self._uses = np.zeros(0, np.int64)
+        self._ids = self._end  # of pieces by place; the end of a text comes first
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids = [np.array([self._end_id], np.uint32)]
-        self._lengths = np.ones(1, np.int64)
-
-    def _learn(self, pieces: list[str]) -> np.ndarray:
-        """The number of each piece; piece 0 is the end of a text."""
-        new = [p for p in pieces if p not in self._known]
-        if len(self._known) + len(new) > KNOWN_PIECES and self._known:
-            self._forget()
-            new = pieces
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
+        """Keep the pieces used most, and count them anew."""
+        kept = np.sort(np.argpartition(-self._uses, KNOWN_PIECES // 2)[:KNOWN_PIECES // 2])
+        self._ids = pa.concat_arrays([self._end, self._ids.take(pa.array(self._place[kept]))])
+        self._hashes, self._uses = self._hashes[kept], np.zeros(len(kept), np.int64)
+        self._place = np.arange(1, len(kept) + 1, dtype=np.int32)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, encoded on its own."""
+        parts = [pa.array([], pa.list_(pa.uint32()))]
+        for at in range(0, len(pieces), 20_000):
+            part = pieces.slice(at, 20_000).to_pylist()
             found = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
-            self._known.update(zip(part, range(len(self._lengths), len(self._lengths) + len(part)), strict=True))
-            self._lengths = np.concatenate([self._lengths, lengths])
-            self._ids.append(np.array(found.ids, np.uint32))
-        self._ids = [np.concatenate(self._ids)]
-        return np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
+            parts.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
+                                                  pa.array(found.ids, pa.uint32())))
+        return pa.concat_arrays(parts)
+
+    def _learn(self, pieces: pa.Array, times: np.ndarray) -> np.ndarray:
+        """The place of the ids of each of these distinct pieces, which occur so many times."""
+        if len(self._hashes) > KNOWN_PIECES:
+            self._forget()
+        if not len(pieces):
+            return np.zeros(0, np.int32)
+        edges = np.frombuffer(pieces.buffers()[1], np.int64)[:len(pieces) + 1]
+        hashes = span_hashes(np.frombuffer(pieces.buffers()[2], np.uint8)[:edges[-1]], edges[:-1], edges[1:])
+        order = np.argsort(hashes)  # ascending, as the known ones are
+        hashes = hashes[order]
+        at = np.searchsorted(self._hashes, hashes)
+        new = np.append(self._hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self._hashes)
+        if new.any():
+            places = np.arange(len(self._ids), len(self._ids) + int(new.sum()), dtype=np.int32)
+            self._ids = pa.concat_arrays([self._ids, self._encode_pieces(pieces.take(pa.array(order[new])))])
+            self._place = np.insert(self._place, at[new], places)
+            self._uses = np.insert(self._uses, at[new], 0)
+            self._hashes = np.insert(self._hashes, at[new], hashes[new])
+            at += np.cumsum(new) - new
+        self._uses[at] += times[order]
+        found = np.empty(len(order), np.int32)
+        found[order] = self._place[at]
+        return found
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(index of the first text, ids, id offsets of the texts) of runs of whole texts."""
@@ -90,15 +119,13 @@ class TextEncoder:
             edges = np.append(starts, len(data)).astype(np.int64)
             pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges),
                                                       pa.py_buffer(data)).dictionary_encode()
-            number = self._learn(pieces.dictionary.to_pylist())
-            used = number[pieces.indices.to_numpy()] if len(starts) else number
-            used = np.insert(used, np.searchsorted(starts, offsets[1:]), 0)
-            text_ends = np.searchsorted(starts, offsets[1:]) + np.arange(1, len(offsets))
-            lengths = self._lengths[used]
-            ends = np.cumsum(lengths)
-            pool_starts = (np.cumsum(self._lengths) - self._lengths)[used]
-            at = np.arange(int(ends[-1])) + np.repeat(pool_starts - (ends - lengths), lengths)
-            yield first, self._ids[0][at], np.concatenate([[0], ends[text_ends - 1]])
+            which = pieces.indices.to_numpy()
+            places = self._learn(pieces.dictionary, np.bincount(which, minlength=len(pieces.dictionary)))[which]
+            behind = np.searchsorted(starts, offsets[1:])  # the end of a text comes behind its last piece
+            ids = self._ids.take(pa.array(np.insert(places, behind, 0)))
+            ends = np.frombuffer(ids.buffers()[1], np.int32)[:len(ids) + 1]
+            yield (first, ids.values.to_numpy(),
+                   np.concatenate([[0], ends[behind + np.arange(1, len(offsets))]]).astype(np.int64))
 
 
 @functools.lru_cache(maxsize=1)
