@@ -1,4 +1,4 @@
-"""Keyed upsert of a minimum-value table that only ever gains files.
+"""A stored table of minimum values by key, kept by merges that only ever add files.
 
 The clean series table holds, for each (series_id, ts), the smallest valid load seen so far.
 New readings can only add a key or lower a value, so a merge appends just the rows that do, and
@@ -6,14 +6,18 @@ New readings can only add a key or lower a value, so a merge appends just the ro
 stops halfway loses nothing, and applying its batch again adds what is missing. Batches may come
 in any order and more than once.
 
-Files lie in folders by a hash bucket of the series key, so features can be rebuilt for the series
-that a batch touched. Rows are sorted by key within files; a merge reads only the touched buckets
-and, through Parquet statistics, little outside the batch's own range of times.
+:func:`compact` writes the table anew with one row for each key and then makes that copy the
+current one by a single rename. Until then readers and writers use the files before it, so it may
+stop at any point. A table's files lie in its folder ``generation=N`` with the highest N, in
+folders by a hash bucket of the series key and by month. A merge reads only the buckets and months
+that its batch touches, and a reader of some dates only their months.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +27,27 @@ from loadcast.schema import SERIES, TS, VALUE
 
 BUCKET = "bucket"
 BUCKET_COUNT = "bucket_count"
+MONTH = "month_no"
+PLACES = [BUCKET_COUNT, BUCKET, MONTH]
 
 
 def bucket_of(keys: Sequence[str], n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
 
+def month_of(ts: F.Column) -> F.Column:
+    """Months since the year 0, the folder in which a row lies."""
+    return F.year(ts) * 12 + F.month(ts) - 1
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path is there. Any other failure to read it is raised, never taken for absence."""
+    """Whether the path holds files. Any other failure to read it is raised, never taken for absence."""
     try:
         spark.read.parquet(path).schema
         return True
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        # The second is what a first write leaves that stopped before its end.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return False
 
@@ -47,58 +59,98 @@ def check_buckets(stored: DataFrame, n_buckets: int) -> None:
         raise ValueError(f"the stored table has {row[0]} buckets, not {n_buckets}")
 
 
-def merge_min(spark: SparkSession, path: str, batch: DataFrame,
-              keys: Sequence[str] = (SERIES, TS), value: str = VALUE,
-              bucket_keys: Sequence[str] = (SERIES,), n_buckets: int = 64) -> list[int]:
-    """Upsert ``batch`` (clean rows) into the table at ``path`` keeping the minimum value.
+def latest_number(spark: SparkSession, path: str, name: str) -> int:
+    """The highest N of the folders ``name=N`` in ``path``, 0 if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return max((int(n.split("=")[1]) for n in names if re.fullmatch(rf"{name}=\d+", n)), default=0)
+
+
+def publish(rows: DataFrame, path: str, name: str, partitions: Sequence[str] = ()) -> str:
+    """Write rows as the folder ``name=N`` of ``path`` with the next N, which appears whole, by one rename."""
+    spark = rows.sparkSession
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    hidden = f"{path}/_{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(*partitions).parquet(hidden)
+    visible = f"{path}/{name}={latest_number(spark, path, name) + 1}"
+    files = make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(make(hidden), make(visible)):
+        raise OSError(f"{hidden} could not be renamed to {visible}")
+    return visible
+
 
-    Returns the buckets that the batch has rows in, changed or not, so that a repeated batch also
-    repeats what follows from it. Raises ValueError if the table has another number of buckets.
+def current_files(spark: SparkSession, path: str) -> str:
+    """The folder with the table's current files. After :func:`compact` it has one row for each key."""
+    return f"{path}/generation={max(1, latest_number(spark, path, 'generation'))}"
+
+
+def find_changes(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str] = (SERIES, TS),
+                 value: str = VALUE, bucket_keys: Sequence[str] = (SERIES,), n_buckets: int = 64) -> DataFrame:
+    """The rows of ``batch`` that add a key to the stored table (``is_new``) or lower its value.
+
+    The last key is a time. Raises ValueError if the table has another number of buckets.
     """
-    updates = (batch.groupBy(*keys).agg(F.min(value).alias(value))
-               .withColumns({BUCKET_COUNT: F.lit(n_buckets), BUCKET: bucket_of(bucket_keys, n_buckets)})).checkpoint()
     last = keys[-1]
-    touched, low, high = updates.agg(F.sort_array(F.collect_set(BUCKET)), F.min(last).cast("string"),
-                                     F.max(last).cast("string")).first()
-    if not touched:
-        return []
-    new = updates
-    if table_exists(spark, path):
-        table = spark.read.parquet(path)
-        check_buckets(table, n_buckets)
-        kind = updates.schema[last].dataType
-        stored = table.where(F.col(BUCKET).isin(touched)
-                             & F.col(last).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
-        known = F.col(f"s.{value}") <= F.col(f"u.{value}")
-        for key in keys:
-            known &= F.col(f"s.{key}") == F.col(f"u.{key}")
-        new = updates.alias("u").join(stored.alias("s"), known, "left_anti")
-    (new.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *keys)
-        .write.mode("append").partitionBy(BUCKET_COUNT, BUCKET).parquet(path))
-    return touched
+    updates = (batch.groupBy(*keys).agg(F.min(value).alias(value))
+               .withColumns({BUCKET_COUNT: F.lit(n_buckets), BUCKET: bucket_of(bucket_keys, n_buckets),
+                             MONTH: month_of(F.col(last))})).checkpoint()
+    folder = current_files(spark, path)
+    if not table_exists(spark, folder):
+        return updates.withColumn("is_new", F.lit(True))
+    table = spark.read.parquet(folder)
+    check_buckets(table, n_buckets)
+    buckets, months, low, high = updates.agg(
+        F.collect_set(BUCKET), F.collect_set(MONTH), F.min(last).cast("string"), F.max(last).cast("string")).first()
+    kind = updates.schema[last].dataType
+    stored = (table.where(F.col(BUCKET).isin(buckets) & F.col(MONTH).isin(months)
+                          & F.col(last).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+              .groupBy(*keys).agg(F.min(value).alias("_stored")))
+    return (updates.join(stored, list(keys), "left").where(F.col("_stored").isNull() | (F.col(value) < F.col("_stored")))
+            .withColumn("is_new", F.col("_stored").isNull()).select(*updates.columns, "is_new").checkpoint())
+
+
+def append_changes(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str] = (SERIES, TS)) -> None:
+    """Add what :func:`find_changes` found to the stored table."""
+    (changes.drop("is_new").hint("rebalance", BUCKET).sortWithinPartitions(*PLACES, *keys)
+     .write.mode("append").partitionBy(*PLACES).parquet(current_files(spark, path)))
+
+
+def merge_min(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str] = (SERIES, TS),
+              value: str = VALUE, bucket_keys: Sequence[str] = (SERIES,), n_buckets: int = 64) -> DataFrame:
+    """Upsert ``batch`` (clean rows) into the table at ``path``, keeping the minimum value; return what changed."""
+    changes = find_changes(spark, path, batch, keys, value, bucket_keys, n_buckets)
+    if not changes.isEmpty():
+        append_changes(spark, path, changes, keys)
+    return changes
 
 
 def read_minimum(spark: SparkSession, path: str, keys: Sequence[str] = (SERIES, TS), value: str = VALUE,
-                 buckets: Sequence[int] | None = None) -> DataFrame:
-    """The table that :func:`merge_min` keeps: keys and smallest value, of all buckets or some."""
-    rows = spark.read.parquet(path)
-    if buckets is not None:
-        rows = rows.where(F.col(BUCKET).isin(list(buckets)))
-    return rows.groupBy(*keys).agg(F.min(value).alias(value))
-
-
-def rebuild_buckets(spark: SparkSession, source_path: str, target_path: str,
-                    buckets: Sequence[int], n_buckets: int, build: Callable[[DataFrame], DataFrame],
-                    bucket_keys: Sequence[str] = (SERIES,), order: Sequence[str] = (SERIES, TS)) -> None:
-    """Recompute the target table for the given buckets from the same buckets of the source.
-
-    ``build`` maps the source rows of whole series to target rows. The target holds nothing that
-    the source can't give again, so its buckets are overwritten; if that stops halfway, repeating
-    the call restores them.
+                 only: F.Column | None = None) -> DataFrame:
+    """The table that :func:`merge_min` keeps: keys and smallest value, where ``only`` holds.
+
+    ``only`` may test the keys and the folders' columns, so that just the files in question are read.
+    """
+    rows = spark.read.parquet(current_files(spark, path))
+    return (rows if only is None else rows.where(only)).groupBy(*keys).agg(F.min(value).alias(value))
+
+
+def in_months(start, end) -> F.Column:
+    """True in the folders of the months from ``start`` through ``end``, two dates."""
+    return F.col(MONTH).between(start.year * 12 + start.month - 1, end.year * 12 + end.month - 1)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str] = (SERIES, TS), value: str = VALUE,
+            bucket_keys: Sequence[str] = (SERIES,)) -> str:
+    """Merge the table's files into few, with one row for each key, and return their folder.
+
+    The new files become current by one rename. Merges must wait meanwhile. Earlier generations are
+    left for readers that still use them; nothing reads them later.
     """
-    if not buckets:
-        return
-    rows = build(read_minimum(spark, source_path, buckets=buckets)).withColumn(BUCKET, bucket_of(bucket_keys, n_buckets))
-    (rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *order)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(target_path))
+    folder = current_files(spark, path)
+    if not table_exists(spark, folder):
+        raise ValueError(f"no table to compact in {path}")
+    n_buckets = spark.read.parquet(folder).select(BUCKET_COUNT).first()[0]
+    rows = read_minimum(spark, path, keys, value).withColumns(
+        {BUCKET_COUNT: F.lit(n_buckets), BUCKET: bucket_of(bucket_keys, n_buckets), MONTH: month_of(F.col(keys[-1]))})
+    return publish(rows.hint("rebalance", BUCKET).sortWithinPartitions(*PLACES, *keys), path, "generation", PLACES)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.calendar import as_date, between_ntz, hour_bounds
@@ -287,3 +287,99 @@ def join_weather_by_instant(load: DataFrame, series: DataFrame, assignment: Data
                .select(STATION, utc, *WEATHER_FEATURES))
     return placed.join(reports, [STATION, "ts_utc"], "left").select(
         *load.columns, "ts_utc", *[F.coalesce(F.col(c), F.lit(fill)).alias(c) for c in WEATHER_FEATURES])
+
+
+def stations_around(series: DataFrame, stations: DataFrame, k: int = 4, max_km: float = 100.0,
+                    key: str = SERIES) -> DataFrame:
+    """Each located point's ``k`` nearest stations within ``max_km``: key, station_id, distance_km and rank from 1.
+
+    Ties go to the lowest station_id. Points and stations are placed on the unit sphere and bucketed
+    into cubes as wide as the limit, so a point is compared only with stations in its own and the
+    neighbouring cubes. A station listed twice in ``stations`` takes two ranks.
+    """
+    width = min(2.0, 2 * math.sin(min(max_km / (2 * EARTH_RADIUS_KM), math.pi / 2)) * (1 + 1e-9)) or 1e-9
+
+    def placed(df: DataFrame, names: Sequence[str], near: bool) -> DataFrame:
+        df = df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*names, "lat", "lon")
+        for axis, place in zip("xyz", unit_vector(F.col("lat"), F.col("lon")), strict=True):
+            cube = F.floor(place / width)
+            df = df.withColumn(axis, F.explode(F.array(cube - 1, cube, cube + 1)) if near else cube)
+        return df
+
+    points = placed(series, [key], near=True)
+    other = placed(stations, [STATION], near=False).withColumnsRenamed({"lat": "s_lat", "lon": "s_lon"})
+    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
+    rank = F.row_number().over(Window.partitionBy(key).orderBy("distance_km", STATION))
+    return (points.join(other, ["x", "y", "z"]).select(key, STATION, distance.alias("distance_km"))
+            .where(F.col("distance_km") <= max_km).withColumn("rank", rank).where(F.col("rank") <= k))
+
+
+def in_utc(rows: DataFrame, zones: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ts_utc, its ts read on the wall clock of the zone (tz_name) that ``zones`` gives for the key."""
+    zone = zones.select(key, F.col("tz_name").alias("_zone"))
+    utc = F.convert_timezone(F.col("_zone"), F.lit("UTC"), F.col(TS))
+    return rows.join(zone, key, "left").withColumn("ts_utc", utc).drop("_zone")
+
+
+def join_weather_with_backup(load: DataFrame, series: DataFrame, stations: DataFrame, features: DataFrame,
+                             k: int = 4, max_km: float = 100.0, key: str = SERIES, fill: float = 0.0) -> DataFrame:
+    """Load hours with the weather at their place, each measure from the nearest station that reports it.
+
+    Stations are those of :func:`stations_around`; times match as instants. Of several reports of a
+    station for one instant the smallest counts (see :func:`dedupe_weather`). Adds the nine weather
+    columns as doubles and temperature_station_id, null without a temperature. Flags follow from that
+    temperature. What no station reports, and all of a series without a place, is ``fill``; flags are
+    then 0.0. One row for each row of ``load``, whose key and ts are unique.
+    """
+    reports = dedupe_weather(in_utc(features, stations, STATION).drop(TS).withColumnRenamed("ts_utc", TS)).select(
+        STATION, F.col(TS).alias("ts_utc"), *MEASURES)
+    around = stations_around(series, stations, k, max_km, key).select(key, STATION, "rank")
+    asked = in_utc(load, series, key).join(around, key)
+    best = {m: F.min(F.when(F.col(m).isNotNull(), F.struct("rank", m, STATION))).alias(m) for m in MEASURES}
+    found = (asked.select(key, TS, "ts_utc", STATION, "rank").join(reports, [STATION, "ts_utc"])
+             .groupBy(key, TS).agg(*best.values())
+             .select(key, TS, *[F.col(f"{m}.{m}").alias(m) for m in MEASURES],
+                     F.col(f"{MEASURES[0]}.{STATION}").alias(f"{MEASURES[0]}_station_id")))
+    flags = {FLAGS[0]: extreme_heat(MEASURES[0]).cast("double"), FLAGS[1]: extreme_cold(MEASURES[0]).cast("double")}
+    return load.join(found, [key, TS], "left").select(
+        *load.columns, *[F.coalesce(F.col(m), F.lit(fill)).alias(m) for m in MEASURES],
+        *[c.alias(name) for name, c in flags.items()], f"{MEASURES[0]}_station_id")
+
+
+def last_reports(times: DataFrame, reports: DataFrame, max_age_hours: float = 3, keys: Sequence[str] = (STATION,),
+                 chunk_hours: int = 24 * 28) -> DataFrame:
+    """For each key and ts of ``times``, the latest of the ``reports`` that isn't later or older than the limit.
+
+    One sort runs over both tables. It is done apart for each key and stretch of ``chunk_hours``, and
+    reports near the end of a stretch are repeated in those that they can still reach, so no task holds
+    more than a stretch. Returns the keys, ts, report_ts and the reports' other columns; times without a
+    report are absent. ``reports`` has one row for each key and ts, and repeated ``times`` count once.
+    """
+    values = [c for c in reports.columns if c not in (*keys, TS)]
+    reach = F.make_dt_interval(secs=F.lit(float(max_age_hours) * 3600))
+    stretch = "CAST(FLOOR(timestampdiff(SECOND, TIMESTAMP_NTZ'2000-01-01', {}) / " + str(chunk_hours * 3600) + ") AS BIGINT)"
+    asked = times.select(*keys, TS).distinct().select(
+        *keys, TS, F.expr(stretch.format(TS)).alias("_part"), F.lit(None).cast(reports.select(
+            F.struct(F.col(TS).alias("report_ts"), *values).alias("r")).schema["r"].dataType).alias("_report"))
+    given = (reports.where(F.col(TS).isNotNull()).withColumn("_until", F.col(TS) + reach)
+             .select(*keys, TS, F.explode(F.expr(f"sequence({stretch.format(TS)}, {stretch.format('_until')})")).alias("_part"),
+                     F.struct(F.col(TS).alias("report_ts"), *values).alias("_report")))
+    # At one ts the report comes first, so that a time finds a report of its own hour.
+    order = Window.partitionBy(*keys, "_part").orderBy(TS, F.col("_report").isNull())
+    latest = F.last("_report", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (given.unionByName(asked).withColumn("_latest", latest).where(F.col("_report").isNull())
+            .where(F.col("_latest.report_ts") + reach >= F.col(TS)).select(*keys, TS, "_latest.*"))
+
+
+def join_last_weather(load: DataFrame, assignment: DataFrame, features: DataFrame, max_age_hours: float = 3,
+                      key: str = SERIES, fill: float = 0.0) -> DataFrame:
+    """Load hours with their station's latest report at that time, unless it is older than the limit.
+
+    Adds report_ts and the nine weather columns as doubles, all from that one report; its null cells are
+    ``fill``, and so are all nine without a report. ``features`` has one row for each station and ts.
+    The sort runs over the distinct hours of each station, however many series it serves.
+    """
+    placed = load.join(assignment.select(key, STATION), key, "left")
+    found = last_reports(placed.where(F.col(STATION).isNotNull()), conform_weather(features), max_age_hours)
+    return placed.join(found, [STATION, TS], "left").select(
+        *load.columns, "report_ts", *[F.coalesce(F.col(c), F.lit(fill)).alias(c) for c in WEATHER_FEATURES])

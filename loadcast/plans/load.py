@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.functions.calendar import as_date
 from loadcast.operators import cleaning as C
-from loadcast.operators.upsert import merge_min, read_minimum
+from loadcast.operators.upsert import compact, in_months, merge_min, read_minimum
 from loadcast.schema import DEFAULT_END, DEFAULT_START, SERIES, TS, VALUE
 from loadcast.sources.tables import read_table, scratch_path, table_path
 from loadcast.sources.text import find_target_column
@@ -45,8 +46,15 @@ def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_in_range(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
-                    end_date=DEFAULT_END) -> DataFrame:
-    """Clean rows from start_date 00:00:00 through end_date 23:59:59."""
+                    end_date=DEFAULT_END, clean_path: str | None = None) -> DataFrame:
+    """Clean rows from start_date 00:00:00 through end_date 23:59:59.
+
+    With ``clean_path`` they come from the clean table that merges or a stream keep there, of which
+    only the range's months are read, instead of from the raw feed.
+    """
+    if clean_path:
+        stored = read_minimum(spark, clean_path, only=in_months(as_date(start_date), as_date(end_date)))
+        return C.date_range_filter(stored, start_date, end_date)
     feed = read_table(spark, data_dir, "load_readings")
     return C.clean_load_in_range(feed, start_date, end_date, FEED_TIME, feed_target(feed))
 
@@ -86,7 +94,8 @@ def load_merge_batch(spark: SparkSession, data_dir: str,
     """Upsert the readings received from ``cut`` on into the table cleaned from those before it.
 
     The stored table is first built from readings received before ``cut``; the
-    rest arrive as one batch and are merged by key, keeping the smaller load.
+    rest arrive as one batch and are merged by key, keeping the smaller load. Then its files are
+    merged too, so a plain read gives one row for each key.
     """
     feed = read_table(spark, data_dir, "load_readings")
     target = feed_target(feed)
@@ -95,7 +104,7 @@ def load_merge_batch(spark: SparkSession, data_dir: str,
     for part in (feed.where(before), feed.where(~before)):
         batch = C.drop_invalid_readings(C.coerce_load(part, FEED_TIME, target))
         merge_min(spark, path, batch, n_buckets=n_buckets)
-    return read_minimum(spark, path)
+    return spark.read.parquet(compact(spark, path)).select(SERIES, TS, VALUE)
 
 
 def area_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:

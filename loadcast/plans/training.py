@@ -39,16 +39,17 @@ from loadcast.sources.text import write_json_report, write_text_table
 def enriched_rows(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                   end_date=DEFAULT_END, with_weather: bool = True,
                   series_id: int | None = None, one_report_per_hour: bool = False,
-                  block_rows: int | None = None) -> DataFrame:
+                  block_rows: int | None = None, clean_path: str | None = None) -> DataFrame:
     """Base features of clean hours in range, then weather from each series' nearest station.
 
     Every report of an hour gives a row, so k reports repeat that hour k times;
     with ``one_report_per_hour`` each station hour keeps only its smallest
     report (see ``dedupe_weather``) and no hour is repeated. With
     ``block_rows`` the feature windows run per block of rows rather than per
-    series (see ``add_base_features_blocked``); the rows are the same.
+    series (see ``add_base_features_blocked``); the rows are the same. ``clean_path`` names a
+    stored clean table to read instead of the raw feed.
     """
-    load = series_in_range(spark, data_dir, start_date, end_date)
+    load = series_in_range(spark, data_dir, start_date, end_date, clean_path)
     if series_id is not None:
         load = load.where(F.col(SERIES) == F.lit(series_id))
     base = FE.add_base_features_blocked(load, block_rows=block_rows) if block_rows \
@@ -168,7 +169,7 @@ def compare_models(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] |
 def split_rows(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
                test_ratio: float = DEFAULT_TEST_RATIO, with_weather: bool = True,
                global_split: bool = False, series_id: int | None = None,
-               block_rows: int | None = None) -> DataFrame:
+               block_rows: int | None = None, clean_path: str | None = None) -> DataFrame:
     """Complete-case training rows with a ``split`` column.
 
     With ``block_rows`` no step holds a whole series in one task: features run
@@ -176,7 +177,7 @@ def split_rows(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end
     """
     rows = S.supervised_table(
         enriched_rows(spark, data_dir, start_date, end_date, with_weather, series_id,
-                      block_rows=block_rows),
+                      block_rows=block_rows, clean_path=clean_path),
         AUGMENTED_FEATURES)
     if global_split:
         return S.global_cutoff_split(stored(rows), test_ratio)
@@ -212,15 +213,17 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, start_date=DEFAULT_
                          end_date=DEFAULT_END, test_ratio: float = DEFAULT_TEST_RATIO,
                          output_dir: str | None = None, with_weather: bool = True,
                          global_split: bool = False, series_id: int | None = None,
-                         write: bool = True, block_rows: int | None = None) -> Comparison:
+                         write: bool = True, block_rows: int | None = None,
+                         clean_path: str | None = None) -> Comparison:
     """Run the comparison; write the predictions table and the JSON run report.
 
     ``output_dir`` receives ``predictions/`` (text with a header row, ``ts``
     printed as ``Datetime``) and ``report/`` (one compact JSON document).
-    ``block_rows`` is for series too long for one task (see ``split_rows``).
+    ``block_rows`` is for series too long for one task (see ``split_rows``). ``clean_path`` names
+    a stored clean table, kept by merges or a stream, to read instead of cleaning the feed again.
     """
     rows = split_rows(spark, data_dir, start_date, end_date, test_ratio, with_weather,
-                      global_split, series_id, block_rows)
+                      global_split, series_id, block_rows, clean_path)
     result = compare_models(rows)
     if write:
         out = output_dir or scratch_path(spark, "comparison")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.functions.calendar import between_ntz, hour_bounds
+from loadcast.functions.calendar import as_date, between_ntz, hour_bounds
 from loadcast.operators import weather as W
 from loadcast.plans.load import CLEAN_LOAD_CTES, series_in_range
 from loadcast.schema import (DEFAULT_END, DEFAULT_START, FLAGS, MEASURE_NAMES, MEASURES, SERIES,
@@ -150,6 +152,35 @@ def zone_converted_join(spark: SparkSession, data_dir: str, start_date=DEFAULT_S
     return joined.select(SERIES, TS, "ts_utc", VALUE, *WEATHER_FEATURES)
 
 
+def _days_around(start_date, end_date, days: int = 2) -> tuple[dt.date, dt.date]:
+    """The range widened on both sides, for reports on other clocks or of earlier hours."""
+    return as_date(start_date) - dt.timedelta(days), as_date(end_date) + dt.timedelta(days)
+
+
+def weather_join_backup_stations(spark: SparkSession, data_dir: str, k: int = 4, max_km: float = 100.0,
+                                 start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Clean load hours with weather that the next station fills in where the nearest doesn't report.
+
+    The stations of both networks count, at most ``k`` for a series, and none further off than ``max_km``.
+    """
+    def both(name: str) -> DataFrame:
+        return read_table(spark, data_dir, f"weather_{name}").unionByName(read_table(spark, data_dir, f"border_{name}"))
+
+    reports = W.reports_within(both("obs"), *_days_around(start_date, end_date))
+    load = series_in_range(spark, data_dir, start_date, end_date).select(SERIES, TS, VALUE)
+    return W.join_weather_with_backup(load, read_table(spark, data_dir, "load_series"), both("stations"),
+                                      W.station_weather_features(reports), k, max_km)
+
+
+def weather_join_last_report(spark: SparkSession, data_dir: str, max_age_hours: float = 3,
+                             start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Clean load hours with their station's latest report, if it isn't older than ``max_age_hours``."""
+    days = 1 + math.ceil(max_age_hours / 24)
+    reports = station_features_within(spark, data_dir, *_days_around(start_date, end_date, days))
+    load = series_in_range(spark, data_dir, start_date, end_date).select(SERIES, TS, VALUE)
+    return W.join_last_weather(load, nearest_station(spark, data_dir), W.dedupe_weather(reports), max_age_hours)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # NaN compares above every number in DuckDB as in Spark, so the flags test it explicitly.
 
@@ -254,3 +285,13 @@ here AS (
 one AS (SELECT * FROM reporting SEMI JOIN here USING (station_id))
 SELECT l.series_id, l.ts, l.y, """ + ", ".join(f"COALESCE(CAST(one.{c} AS DOUBLE), 0.0) AS {c}" for c in _W9) + """
 FROM inrange l LEFT JOIN one ON l.ts = one.ts"""
+WEATHER_JOIN_LAST_REPORT_SQL = WEATHER_JOIN_CTES + """,
+deduped AS (""" + WEATHER_DEDUPE_SQL.removeprefix("WITH " + STATION_FEATURES_CTE) + """),
+placed AS (SELECT l.*, n.station_id FROM inrange l LEFT JOIN nearest n USING (series_id)),
+latest AS (
+  SELECT p.series_id, p.ts, p.y, CASE WHEN p.ts - d.ts <= INTERVAL 3 HOUR THEN d.ts END AS report_ts, """ + ", ".join(
+    f"d.{c}" for c in _W9) + """
+  FROM placed p ASOF LEFT JOIN deduped d ON p.station_id = d.station_id AND p.ts >= d.ts)
+SELECT series_id, ts, y, report_ts, """ + ", ".join(
+    f"CASE WHEN report_ts IS NULL THEN 0.0 ELSE COALESCE(CAST({c} AS DOUBLE), 0.0) END AS {c}" for c in _W9) + """
+FROM latest"""

@@ -100,8 +100,9 @@ def test_blocked_training_rows_match_on_real_tables(spark, data_root):
     windows = re.findall(r"(\w+\([^()]*\)) windowspecdefinition\(([^)]*?)(?:, specifiedwindowframe|\) AS)",
                          text)
     assert windows and all("_block" in spec or "_day" in spec or "(_d#" in fn for fn, spec in windows)
-    # The split's three reads of the training rows come from one cached copy.
-    assert "InMemoryTableScan" in plan_text(blocked)
+    # The split's three reads of the training rows come from one stored copy, not from the tables.
+    assert len(set(re.findall(r"Scan ExistingRDD\n.*?Output \[\d+\]: \[(\w+)", text, re.S))) == 1
+    assert "Scan parquet" not in text
 
 
 def test_blocked_comparison_fits_the_same_forests(spark, data_root):

@@ -22,6 +22,7 @@ CASES = {
     "rolling_means": (features.rolling_means, features.ROLLING_MEANS_SQL),
     "next_step_label": (features.next_step_label, features.NEXT_STEP_LABEL_SQL),
     "base_features": (features.base_features, features.BASE_FEATURES_SQL),
+    "feature_refresh": (features.feature_refresh, features.FEATURE_REFRESH_SQL),
     "series_gaps": (features.series_gaps, features.SERIES_GAPS_SQL),
     "parse_wall_clock": (weather.parse_wall_clock, weather.PARSE_WALL_CLOCK_SQL),
     "weather_normalize": (weather.weather_normalize, weather.WEATHER_NORMALIZE_SQL),
@@ -57,6 +58,7 @@ CASES = {
     "area_load_totals": (load.area_load_totals, load.AREA_LOAD_TOTALS_SQL),
     "hourly_gap_fill": (features.hourly_gap_fill, features.HOURLY_GAP_FILL_SQL),
     "weather_join_one_location": (weather.weather_join_one_location, weather.WEATHER_JOIN_ONE_LOCATION_SQL),
+    "weather_join_last_report": (weather.weather_join_last_report, weather.WEATHER_JOIN_LAST_REPORT_SQL),
     "errors_by_weather": (reports.errors_by_weather, reports.ERRORS_BY_WEATHER_SQL),
     "naive_benchmark": (training.naive_benchmark, training.NAIVE_BENCHMARK_SQL),
     "load_clean_stream": (streams.load_clean_stream, load.CLEAN_SERIES_SQL),

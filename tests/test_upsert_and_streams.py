@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from loadcast.operators import cleaning as C
 from loadcast.operators import features as FE
-from loadcast.operators.upsert import merge_min, read_minimum
+from loadcast.operators.refresh import affected_features, read_features
+from loadcast.operators.upsert import compact, current_files, find_changes, merge_min, read_minimum
+from loadcast.plans import features, load, training
 from loadcast.schema import LOAD_FEED_SCHEMA
 from loadcast.sources.tables import stream_folder
 from loadcast.streaming import jobs as J
@@ -47,7 +49,7 @@ def test_merge_keeps_stored_files_and_mends_a_stopped_write(spark, scratch):
     first, late, _ = (C.drop_invalid_readings(C.coerce_load(feed_rows(spark, rows))) for rows in batches())
     merge_min(spark, path, first, n_buckets=4)
     before = part_files(path)
-    assert merge_min(spark, path, first, n_buckets=4)
+    assert merge_min(spark, path, first, n_buckets=4).isEmpty()
     assert part_files(path) == before  # nothing new, nothing written
     # A stopped commit leaves some of a batch's rows in place: here, made up, its first series only.
     merge_min(spark, path, late.where("series_id = 1"), n_buckets=4)
@@ -113,3 +115,58 @@ def test_metric_and_weather_streams_resume(spark, scratch):
     w_got = sorted(spark.read.parquet(f"{work}/w").collect())
     w_exp = sorted(W.station_weather_features(spark.createDataFrame(obs, WEATHER_OBS_SCHEMA)).collect())
     assert w_got == w_exp
+
+
+def test_compacted_table_has_one_row_for_each_key_and_can_grow(spark, scratch):
+    path = os.path.join(scratch, "clean")
+    first, late, _ = (C.drop_invalid_readings(C.coerce_load(feed_rows(spark, rows))) for rows in batches())
+    merge_min(spark, path, first, n_buckets=4)
+    merge_min(spark, path, late, n_buckets=4)
+    assert spark.read.parquet(current_files(spark, path)).count() > read_minimum(spark, path).count()
+    expected = sorted(first.union(late).groupBy("series_id", "ts").agg(F.min("y")).collect())
+    os.makedirs(os.path.join(path, "_generation-stopped"))  # made up: what a stopped compaction leaves
+    files = compact(spark, path)
+    assert files == current_files(spark, path)
+    assert sorted(spark.read.parquet(files).select("series_id", "ts", "y").collect()) == expected
+    assert merge_min(spark, path, late, n_buckets=4).isEmpty()
+    lower = late.withColumn("y", F.col("y") - 1000)
+    assert merge_min(spark, path, lower, n_buckets=4).count() == lower.count()
+    assert read_minimum(spark, path).agg(F.min("y")).first()[0] < -900
+    assert spark.read.parquet(compact(spark, path)).count() == len(expected)
+
+
+def test_refresh_rewrites_only_affected_rows(spark, scratch, data_root):
+    folder, work = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "work")
+    batch = features.feature_refresh(spark, folder, work_dir=work)
+    whole = features.base_features(spark, folder)
+    assert sorted(read_features(spark, f"{work}/features").select(*whole.columns).collect()) == sorted(whole.collect())
+    assert 0 < batch.count() < whole.count()
+    assert features.feature_refresh(spark, folder, work_dir=work).isEmpty()
+    assert sorted(read_features(spark, f"{work}/features").select(*whole.columns).collect()) == sorted(whole.collect())
+
+
+def test_one_late_reading_refreshes_its_row_168_after_and_one_before(spark, scratch):
+    rows = [(1, h, str(h), h) for h in range(600) if h != 300] + [(2, h, "5", h) for h in range(100)]
+    path = os.path.join(scratch, "clean")
+    merge_min(spark, path, C.drop_invalid_readings(C.coerce_load(feed_rows(spark, rows))), n_buckets=4)
+    late = C.drop_invalid_readings(C.coerce_load(feed_rows(spark, [(1, 300, "300", 900)])))
+    changes = find_changes(spark, path, late, n_buckets=4)
+    found = affected_features(spark, path, changes)
+    assert [r[0] for r in found.groupBy("change").count().orderBy("change").select("count").collect()] == [1, 169]
+    hours = sorted((r.ts - dt.datetime(2018, 1, 1)).total_seconds() // 3600 for r in found.collect())
+    assert hours == list(range(299, 469))
+    merge_min(spark, path, late, n_buckets=4)
+    exp = FE.add_base_features(read_minimum(spark, path)).join(found.select("series_id", "ts"), ["series_id", "ts"])
+    assert sorted(found.select(*exp.columns).collect()) == sorted(exp.collect())
+
+
+def test_jobs_read_only_the_months_they_need_from_the_stored_table(spark, scratch, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    path = os.path.join(scratch, "clean")
+    merge_min(spark, path, load.valid_readings(spark, folder), n_buckets=4)
+    assert sorted(features.base_features(spark, folder, clean_path=path).collect()) == sorted(
+        features.base_features(spark, folder).collect())
+    rows = load.series_in_range(spark, folder, "2018-02-10", "2018-02-20", clean_path=path)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_no" in plan  # folders of other months are skipped
+    assert training.split_rows(spark, folder, clean_path=path).count() == training.split_rows(spark, folder).count()
