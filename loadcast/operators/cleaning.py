@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.calendar import as_date, between_ntz, day_bounds
@@ -108,8 +108,6 @@ def latest_rows(df: DataFrame, partition: Sequence[str], n: int = 168,
     window group limit, so each task keeps only its own top ``n`` per group
     before the shuffle.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*partition).orderBy(*[F.col(c).desc() for c in order])
     return (df.withColumn("_rank", F.row_number().over(w))
               .where(F.col("_rank") <= n).drop("_rank"))
@@ -119,3 +117,26 @@ def merge_cut(received_at: str = "received_at",
               cut: dt.datetime = dt.datetime(2018, 7, 1, tzinfo=dt.timezone.utc)) -> F.Column:
     """True for rows received before ``cut`` (an absolute instant)."""
     return F.col(received_at) < F.lit(cut)
+
+
+def implausible_loads(clean: DataFrame, factor: float = 3.0, keys: Sequence[str] = (SERIES,)) -> DataFrame:
+    """Clean loads far outside what their series shows at that hour of the week, with limits and ``reason``.
+
+    A load counts relative to the median of its series and date, so a day that is high as a whole is
+    plausible. Its limits lie ``factor`` times the distance of the quartiles beyond them, both taken over
+    the same hours of the week of the series. Loads are 'too_low' or 'too_high'. On days without a
+    positive median every load is too low, has no limits and counts for no others.
+    """
+    by_day = clean.repartition(*keys).withColumn(
+        "_level", F.percentile(VALUE, F.lit(0.5)).over(Window.partitionBy(*keys, F.to_date(TS))))
+    share = F.when(F.col("_level") > 0, F.col(VALUE) / F.col("_level"))
+    alike = Window.partitionBy(*keys, F.dayofweek(TS), F.hour(TS))
+    quartiles = F.percentile("_share", F.array(F.lit(0.25), F.lit(0.75))).over(alike)
+    level, low, high = F.col("_level"), F.col("_q")[0], F.col("_q")[1]
+    limits = by_day.withColumn("_share", share).withColumn("_q", quartiles).select(
+        *keys, TS, VALUE, "_level", F.when(level > 0, (low - factor * (high - low)) * level).alias("lower"),
+        F.when(level > 0, (high + factor * (high - low)) * level).alias("upper"))
+    slack = 1e-9 * level  # for rounding
+    reason = (F.when(~(level > 0) | (F.col(VALUE) < F.col("lower") - slack), "too_low")
+              .when(F.col(VALUE) > F.col("upper") + slack, "too_high"))
+    return limits.withColumn("reason", reason).where("reason is not null").drop("_level")

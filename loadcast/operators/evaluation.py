@@ -8,8 +8,11 @@ and are then turned into one row per model.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,3 +156,36 @@ def align_predictions(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     A key held k times on each side gives k*k rows.
     """
     return left.join(right.drop("actual"), list(keys), "inner")
+
+
+def gain_intervals(preds: DataFrame, group: Sequence[str] = ("run_id", "series_id"), level: float = 0.95,
+                   draws: int = 4000) -> DataFrame:
+    """Per group: n_days, mae_change (augmented less baseline MAE) and an interval, low to high, for it.
+
+    Errors of one day are alike, so whole days are drawn again, with replacement, and the change is
+    taken over the rows drawn. low and high leave out half of the rest of ``level`` on each side. If both
+    lie below zero, the gain from weather is more than chance. Rows are summed up per day first, so a
+    group has one short row for each calendar day. Draws depend on the group alone, so reruns agree.
+    """
+    change = F.abs(F.col("actual") - F.col("augmented_pred")) - F.abs(F.col("actual") - F.col("baseline_pred"))
+    days = preds.groupBy(*group, F.to_date("ts").alias("_day")).agg(
+        F.sum(change.cast("decimal(28, 12)")).cast("double").alias("_sum"),  # exact, whatever the row order
+        F.count("*").cast("double").alias("_n"))
+
+    def interval(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_day")
+        sums, n, days = rows["_sum"].to_numpy(), rows["_n"].to_numpy(), len(rows)
+        draw = np.random.default_rng(zlib.crc32(repr(tuple(map(str, key))).encode()))
+        found = []
+        for _ in range(0, draws, 500):
+            times = draw.multinomial(days, np.full(days, 1 / days), 500)
+            found.append((times @ sums) / (times @ n))
+        low, high = np.quantile(np.concatenate(found), [(1 - level) / 2, (1 + level) / 2], method="inverted_cdf")
+        whole = sums.sum() / n.sum()
+        if days == 1:
+            low = high = whole
+        return pd.DataFrame([[*key, days, whole, low, high]])
+
+    keys = ", ".join(f"{c} {preds.schema[c].dataType.simpleString()}" for c in group)
+    return days.groupBy(*group).applyInPandas(
+        interval, f"{keys}, n_days bigint, mae_change double, low double, high double")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadcast.functions.parse import wall_clock
 from loadcast.operators import features as FE
@@ -11,7 +14,7 @@ from loadcast.operators import supervised as S
 from loadcast.operators import weather as W
 from loadcast.operators.cleaning import clean_load_in_range
 from loadcast.plans.training import compare_models, comparison_report, export_predictions, stored
-from loadcast.schema import DEFAULT_END, DEFAULT_START, DEFAULT_TEST_RATIO, SERIES, TS, WEATHER_FEATURES
+from loadcast.schema import DEFAULT_END, DEFAULT_START, DEFAULT_TEST_RATIO, MEASURE_NAMES, SERIES, STATION, TS, WEATHER_FEATURES
 from loadcast.sources.tables import scratch_path
 from loadcast.sources.text import read_load_csv, write_json_report, write_text_table
 
@@ -25,6 +28,38 @@ def read_weather_csv(spark: SparkSession, path: str, time_col: str = "Datetime")
         F.col(c).try_cast("double").alias(c) for c in WEATHER_FEATURES if c in raw.columns]).where(F.col(TS).isNotNull())
 
 
+def read_weather_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Station weather features from a folder of CSV files whose columns differ from station to station.
+
+    Each file has a header row with station_id, a time column (``time``, or else ``date``) and some of the raw
+    measures, in any order; other columns are ignored. A measure without a column is 0.0 in all rows of
+    its file, temperature too; a delivered one keeps its nulls. Rows without a readable time are left
+    out. Raises ValueError if a file has no time column, or if there is no row at all. Files are read
+    together with all others that have the same header, however many there are.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+        F.monotonically_increasing_id().alias("line"))
+    headers = (lines.where("at = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+               .groupBy("header").agg(F.collect_list("file").alias("files")).collect())
+    parts = []
+    for header, files in headers:
+        columns = spark.read.option("header", "true").csv(files[0]).columns
+        try:
+            W.resolve_time_column(spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns)))
+        except ValueError as error:
+            raise ValueError(f"{files[0]}: {error}") from None
+        rows = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).option(
+            "header", "true").csv(files)
+        measures = [c for c in MEASURE_NAMES if c in columns]
+        typed = rows.withColumns({c: F.col(c).try_cast("double") for c in measures} | {
+            STATION: F.col(STATION).try_cast("bigint")})
+        parts.append(W.conform_weather(W.station_weather_features(typed), measures))
+    if not parts or (found := reduce(DataFrame.unionByName, parts)).isEmpty():
+        raise ValueError(f"no weather row in {folder}")
+    return found
+
+
 def compare_files(spark: SparkSession, load_path: str, weather_path: str | None = None,
                   output_dir: str | None = None, start_date=DEFAULT_START, end_date=DEFAULT_END,
                   test_ratio: float = DEFAULT_TEST_RATIO) -> DataFrame:

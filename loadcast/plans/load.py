@@ -69,6 +69,14 @@ def load_rejects(spark: SparkSession, data_dir: str, output_path: str | None = N
     return spark.read.parquet(path)
 
 
+def implausible_loads(spark: SparkSession, data_dir: str, factor: float = 3.0,
+                      output_path: str | None = None) -> DataFrame:
+    """Write clean loads far outside their series' usual range, with a reason, to a quarantine table."""
+    path = output_path or scratch_path(spark, "implausible_loads")
+    C.implausible_loads(clean_series(spark, data_dir), factor).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_clean_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Clean the whole feed into one hourly series per series_id and write it, sorted.
 
@@ -157,3 +165,15 @@ WHERE rn <= 168"""
 AREA_LOAD_TOTALS_SQL = CLEAN_LOAD_CTES + """
 SELECT area_code, ts, sum(y) AS load_mw, count(*) AS n_series
 FROM clean JOIN load_series USING (series_id) GROUP BY area_code, ts"""
+IMPLAUSIBLE_LOADS_SQL = CLEAN_LOAD_CTES + """,
+leveled AS (SELECT *, quantile_cont(y, 0.5) OVER (PARTITION BY series_id, CAST(ts AS DATE)) AS level FROM clean),
+limits AS (
+  SELECT series_id, dayofweek(ts) AS d, hour(ts) AS h, quantile_cont(y / level, 0.25) AS q1, quantile_cont(y / level, 0.75) AS q3
+  FROM leveled WHERE level > 0 GROUP BY ALL),
+judged AS (
+  SELECT l.series_id, l.ts, l.y, level, CASE WHEN level > 0 THEN (q1 - 3 * (q3 - q1)) * level END AS lower,
+         CASE WHEN level > 0 THEN (q3 + 3 * (q3 - q1)) * level END AS upper
+  FROM leveled l LEFT JOIN limits q ON l.series_id = q.series_id AND dayofweek(l.ts) = d AND hour(l.ts) = h)
+SELECT series_id, ts, y, lower, upper,
+       CASE WHEN level > 0 AND y > upper THEN 'too_high' ELSE 'too_low' END AS reason
+FROM judged WHERE NOT level > 0 OR y < lower - 1e-9 * level OR y > upper + 1e-9 * level"""

@@ -50,6 +50,11 @@ def weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.weather_gain(EV.model_metrics(forecasts(spark, data_dir), RUN_KEYS), RUN_KEYS)
 
 
+def weather_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's gain from weather is more than chance: its MAE change with a 95% interval."""
+    return EV.gain_intervals(forecasts(spark, data_dir), RUN_KEYS)
+
+
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two separately exported prediction sets matched on run, series and origin."""
     fc = forecasts(spark, data_dir)

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -389,23 +390,33 @@ def monthly_backtest(spark: SparkSession, data_dir: str, start_date=DEFAULT_STAR
         return reduce(DataFrame.unionByName, pool.map(run, months[1:]))
 
 
-def next_hour_forecast(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
-                       output_dir: str | None = None) -> DataFrame:
-    """Forecast the load after each series' latest row, by forests fitted on all labelled history.
+def fit_on_history(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                   output_dir: str | None = None) -> tuple[dict[str, PipelineModel], DataFrame]:
+    """Both forests fitted on all labelled rows, and the latest row of each series with all features.
 
-    The fitted models are saved as ``baseline`` and ``augmented`` under ``output_dir``, to be loaded
-    with ``PipelineModel.load``. ValueError if no row is left to train on.
+    The models are saved as ``baseline`` and ``augmented`` under ``output_dir``, to be loaded with
+    ``PipelineModel.load``. ValueError if no row is left to train on.
     """
     rows = stored(enriched_rows(spark, data_dir, start_date, end_date, one_report_per_hour=True))
     train = S.supervised_table(rows, AUGMENTED_FEATURES)
     n_train = train.count()
     if not n_train:
         raise ValueError("no training rows are left after the warm-up and range")
-    out = output_dir or scratch_path(spark, "models")
-    latest = rows.where(F.col(LABEL).isNull() & S.complete_case(rows, AUGMENTED_FEATURES))
+    out, models = output_dir or scratch_path(spark, "models"), {}
     for name, features in FEATURE_SETS.items():
-        model = M.fit_forest(train, features, name, M.layout_partitions(n_train))
-        model.save(f"{out}/{name}")
+        models[name] = M.fit_forest(train, features, name, M.layout_partitions(n_train))
+        models[name].save(f"{out}/{name}")
+    return models, rows.where(F.col(LABEL).isNull() & S.complete_case(rows, AUGMENTED_FEATURES))
+
+
+def next_hour_forecast(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                       output_dir: str | None = None) -> DataFrame:
+    """Forecast the load after each series' latest row, by forests fitted on all labelled history.
+
+    The fitted models are kept, see :func:`fit_on_history`.
+    """
+    models, latest = fit_on_history(spark, data_dir, start_date, end_date, output_dir)
+    for name, model in models.items():
         latest = M.score(model, latest, name)
     return latest.select(SERIES, TS, VALUE, "baseline_pred", "augmented_pred")
 

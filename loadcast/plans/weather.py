@@ -14,35 +14,35 @@ from loadcast.operators import weather as W
 from loadcast.plans.load import CLEAN_LOAD_CTES, series_in_range
 from loadcast.schema import (DEFAULT_END, DEFAULT_START, FLAGS, MEASURE_NAMES, MEASURES, SERIES,
                              STATION, TS, VALUE, WEATHER_FEATURES)
-from loadcast.sources.tables import read_table, scratch_path
+from loadcast.sources.tables import read_reports, read_table, scratch_path
 from loadcast.sources.text import read_text_table, write_text_table
 from pyspark.sql import types as T
 
 
 def parse_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather report's station, raw time text and parsed wall-clock ts."""
-    return W.parse_report_time(read_table(spark, data_dir, "weather_obs"))
+    return W.parse_report_time(read_reports(spark, data_dir))
 
 
 def weather_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather reports with a parsed ts and canonical measure names; unused columns dropped."""
-    return W.normalize_weather(read_table(spark, data_dir, "weather_obs"))
+    return W.normalize_weather(read_reports(spark, data_dir))
 
 
 def weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme-heat and extreme-cold flags of every weather report."""
-    return W.weather_flags(read_table(spark, data_dir, "weather_obs"))
+    return W.weather_flags(read_reports(spark, data_dir))
 
 
 def station_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly features of every parseable weather report, per station."""
-    return W.station_weather_features(read_table(spark, data_dir, "weather_obs"))
+    return W.station_weather_features(read_reports(spark, data_dir))
 
 
 def station_features_within(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                             end_date=DEFAULT_END) -> DataFrame:
     """Station features of the reports that may fall in the date range (pre-filtered on raw text)."""
-    obs = W.reports_within(read_table(spark, data_dir, "weather_obs"), start_date, end_date)
+    obs = W.reports_within(read_reports(spark, data_dir), start_date, end_date)
     return W.station_weather_features(obs)
 
 
@@ -54,7 +54,7 @@ def weather_conform(spark: SparkSession, data_dir: str,
 
 def weather_duplicate_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station hours with more than one report, which would repeat training rows."""
-    return W.duplicate_hours(read_table(spark, data_dir, "weather_obs"))
+    return W.duplicate_hours(read_reports(spark, data_dir))
 
 
 def weather_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def weather_for_location(spark: SparkSession, data_dir: str, start_date=DEFAULT_
                          end_date=DEFAULT_END) -> DataFrame:
     """Raw hourly reports of each series' nearest station within the date range."""
     return W.weather_for_location(nearest_station(spark, data_dir),
-                                  read_table(spark, data_dir, "weather_obs"), start_date, end_date)
+                                  read_reports(spark, data_dir), start_date, end_date)
 
 
 def weather_feature_job(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
@@ -148,7 +148,7 @@ def zone_converted_join(spark: SparkSession, data_dir: str, start_date=DEFAULT_S
     series, stations = (read_table(spark, data_dir, t) for t in ("load_series", "border_stations"))
     load = series_in_range(spark, data_dir, start_date, end_date).select(SERIES, TS, VALUE)
     joined = W.join_weather_by_instant(load, series, W.nearest_station(series, stations),
-                                       W.station_weather_features(read_table(spark, data_dir, "border_obs")), stations)
+                                       W.station_weather_features(read_reports(spark, data_dir, "border_obs")), stations)
     return joined.select(SERIES, TS, "ts_utc", VALUE, *WEATHER_FEATURES)
 
 
@@ -163,13 +163,12 @@ def weather_join_backup_stations(spark: SparkSession, data_dir: str, k: int = 4,
 
     The stations of both networks count, at most ``k`` for a series, and none further off than ``max_km``.
     """
-    def both(name: str) -> DataFrame:
-        return read_table(spark, data_dir, f"weather_{name}").unionByName(read_table(spark, data_dir, f"border_{name}"))
-
-    reports = W.reports_within(both("obs"), *_days_around(start_date, end_date))
+    stations = read_table(spark, data_dir, "weather_stations").unionByName(read_table(spark, data_dir, "border_stations"))
+    reports = [W.station_weather_features(W.reports_within(read_reports(spark, data_dir, name), *_days_around(start_date, end_date)))
+               for name in ("weather_obs", "border_obs")]
     load = series_in_range(spark, data_dir, start_date, end_date).select(SERIES, TS, VALUE)
-    return W.join_weather_with_backup(load, read_table(spark, data_dir, "load_series"), both("stations"),
-                                      W.station_weather_features(reports), k, max_km)
+    return W.join_weather_with_backup(load, read_table(spark, data_dir, "load_series"), stations,
+                                      reports[0].unionByName(reports[1]), k, max_km)
 
 
 def weather_join_last_report(spark: SparkSession, data_dir: str, max_age_hours: float = 3,

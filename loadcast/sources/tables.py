@@ -65,6 +65,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_reports(spark: SparkSession, data_dir: str, name: str = "weather_obs") -> DataFrame:
+    """Weather reports with the columns that were delivered, of those that are known.
+
+    Stations may name their time column ``date``, and a measure that none of them has may be absent.
+    Unlike a declared schema, this tells an absent column from an empty one.
+    """
+    delivered = spark.read.parquet(table_path(data_dir, name))
+    kinds = {f.name: f.dataType for f in DECLARED[name].fields} | {"date": T.StringType()}
+    return delivered.select(*[delivered[c].cast(kinds[c]).alias(c) for c in delivered.columns if c in kinds])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table of the folder as a file stream with its declared schema.

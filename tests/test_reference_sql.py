@@ -55,6 +55,7 @@ CASES = {
     "sorted_forecasts": (reports.sorted_forecasts, reports.SORTED_FORECASTS_SQL),
     "predictions_roundtrip": (reports.predictions_roundtrip, reports.PREDICTIONS_ROUNDTRIP_SQL),
     "prediction_report_job": (reports.prediction_report_job, reports.PREDICTION_REPORT_JOB_SQL),
+    "implausible_loads": (load.implausible_loads, load.IMPLAUSIBLE_LOADS_SQL),
     "area_load_totals": (load.area_load_totals, load.AREA_LOAD_TOTALS_SQL),
     "hourly_gap_fill": (features.hourly_gap_fill, features.HOURLY_GAP_FILL_SQL),
     "weather_join_one_location": (weather.weather_join_one_location, weather.WEATHER_JOIN_ONE_LOCATION_SQL),
