@@ -232,8 +232,8 @@ def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame) -> DataF
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for each row of ``docs``, which has doc_id and text.
 
-    n_links counts the other rows that the row links with. component_id is the smallest doc_id that links lead to, the row's own included. A text
-    that is null or has no word has no shingles and links with nothing; one with fewer than
+    n_links counts the other rows that the row links with. component_id is the smallest doc_id
+    that links lead to, the row's own included. A text that is null or has no word has no shingles and links with nothing; one with fewer than
     five words has them all as its one shingle. Repeated rows are linked like any equal texts.
     Rows without doc_id take part; a component of such rows alone has a null component_id.
     Other columns are ignored.
@@ -271,5 +271,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shingle count and near-duplicate component, over the whole table."""
-    return near_duplicates(read_table(spark, data_dir, "documents")).drop("n_links")
+    """Each document's shingle count, near-duplicate component and number of links, over the whole table."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))

@@ -185,7 +185,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             out.append((model.languages[best], float(scores[best]), bool(scores[best] >= model.least_score)))
         return pd.DataFrame(out, columns=["lang_pred", "score", "accepted"])
 
-    return docs.withColumn("found", predict("text")).select(*docs.columns, "found.*")
+    return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.*")
 
 
 def held_out() -> F.Column:

@@ -1,6 +1,6 @@
 """Removal of repeated passages, found by overlapping windows of three lines.
 
-Every three consecutive lines of a document form a window; blank lines are skipped over. A
+Every three consecutive lines of a document form a window; lines of white space are skipped over. A
 window that occurs more than once in the corpus is kept where it stands first, in order of
 doc_id and line. Lines covered by its later occurrences are removed, unless they also belong to
 a repeated window's first occurrence, so each removed passage stays whole in one place.
@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from loadcast.sources.tables import read_table
 
 WINDOW = 3
+WHITE_SPACE = " \t\v\f\r"
 
 #: The cleaned text, line counts and removed positions of a small table, for tests.
 LINE_DEDUP_SQL = """
-WITH lines AS (
+WITH split AS (
     SELECT doc_id, unnest(string_split(text, chr(10))) AS line, generate_subscripts(string_split(text, chr(10)), 1) AS pos
     FROM documents),
-filled AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY pos) AS n FROM lines WHERE trim(line) <> ''),
+lines AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM split),
+filled AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY pos) AS n FROM lines WHERE bare <> ''),
 windows AS (
-    SELECT a.doc_id, a.n, a.pos AS a1, b.pos AS a2, c.pos AS a3, [trim(a.line), trim(b.line), trim(c.line)] AS body
+    SELECT a.doc_id, a.n, a.pos AS a1, b.pos AS a2, c.pos AS a3, [a.bare, b.bare, c.bare] AS body
     FROM filled a JOIN filled b ON b.doc_id = a.doc_id AND b.n = a.n + 1
     JOIN filled c ON c.doc_id = a.doc_id AND c.n = a.n + 2),
 ranked AS (
@@ -42,8 +44,9 @@ FROM lines l LEFT JOIN removed r USING (doc_id, pos) GROUP BY doc_id
 
 def _windows() -> F.Column:
     """The windows of ``lines``: positions of their lines, and two hashes that name them."""
-    keyed = F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.xxhash64(F.trim(line)).alias("key"),
-                                                          (F.trim(line) != "").alias("filled")))
+    bare = F.transform("lines", lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    keyed = F.transform(bare, lambda line, i: F.struct(i.alias("at"), F.xxhash64(line).alias("key"),
+                                                       (line != "").alias("filled")))
     return F.expr(f"""
         transform(if(size(filled) >= {WINDOW}, sequence(0, size(filled) - {WINDOW}), array()), i -> struct(
             array(filled[i].at, filled[i + 1].at, filled[i + 2].at) as places,

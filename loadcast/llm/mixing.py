@@ -7,11 +7,13 @@ again and again and draws each half's share of every source from the multivariat
 hypergeometric distribution, so shards get random but exact shares. Each shard takes the next
 blocks of every source's own random order, and its rows are shuffled within the shard.
 
-Only block totals reach the driver: ``blocks`` rows for each source at most.
+Blocks are chosen and dealt in tasks grouped by source. Only one total and one quota for each source
+reach the driver, where the tree is drawn.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -79,33 +81,44 @@ def split_quotas(quotas: np.ndarray, shards: int, draw: np.random.Generator) ->
     return np.concatenate([split_quotas(half, left, draw), split_quotas(quotas - half, shards - left, draw)])
 
 
-def _plan(totals: pd.DataFrame, targets: dict, shards: int, seed: int) -> pd.DataFrame:
-    """(source, block, shards): the shard of each copy of each block taken."""
-    draw = np.random.default_rng(seed)
-    queues = []
-    for key, rows in totals.groupby("source_key", sort=True):
-        rows = rows.sort_values("block")
-        copies = chosen_copies(rows["words"].to_numpy(), targets[key], draw.permutation(len(rows)))
-        taken = np.repeat(rows["block"].to_numpy(), copies)
-        queues.append((key, draw.permutation(taken)))
-    quotas = np.array([len(q) for _, q in queues], np.int64)
-    dealt = split_quotas(quotas, shards, draw)
-    plan = []
-    for s, (key, queue) in enumerate(queues):
-        shard = np.repeat(np.arange(shards), dealt[:, s])
-        plan.append(pd.DataFrame({"source_key": key, "block": queue, "shard": shard}))
-    return pd.concat(plan).groupby(["source_key", "block"], as_index=False)["shard"].agg(list)
+def _plan(totals: DataFrame, targets: DataFrame, shards: int, seed: int, work: Workspace) -> DataFrame:
+    """(_source, _block, mix_shards): the shard of each copy of each block taken."""
+    def draw(rows: pd.DataFrame, step: int) -> np.random.Generator:
+        return np.random.default_rng([seed, step, zlib.crc32(rows["_source"].iloc[0].encode())])
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_block")
+        order = draw(rows, 0).permutation(len(rows))
+        return rows[["_source", "_block"]].assign(
+            copies=chosen_copies(rows["words"].to_numpy(), rows["target"].iloc[0], order))
+
+    def deal(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_block")
+        queue = draw(rows, 1).permutation(np.repeat(rows["_block"].to_numpy(), rows["copies"]))
+        shard = np.repeat(np.arange(shards), np.array(rows["dealt"].iloc[0], np.int64))
+        dealt = pd.DataFrame({"_block": queue, "mix_shards": shard}).groupby("_block", as_index=False).agg(list)
+        return dealt.assign(_source=rows["_source"].iloc[0])[["_source", "_block", "mix_shards"]]
+
+    spark = totals.sparkSession
+    chosen = work.keep(totals.join(targets, "_source").groupBy("_source").applyInPandas(
+        choose, "_source string, _block int, copies bigint"))
+    quotas = chosen.groupBy("_source").agg(F.sum("copies").alias("n")).orderBy("_source").toPandas()
+    tree = split_quotas(quotas["n"].to_numpy(np.int64), shards, np.random.default_rng(seed))
+    dealt = spark.createDataFrame(list(zip(quotas["_source"].tolist(), tree.T.tolist(), strict=True)),
+                                  "_source string, dealt array<bigint>")
+    return work.keep(chosen.where("copies > 0").join(dealt, "_source").groupBy("_source").applyInPandas(
+        deal, "_source string, _block int, mix_shards array<int>"))
 
 
 def mix_plan(docs: DataFrame, weight_of: Callable[[int], float], shards: int = 16, blocks: int = 1024,
              seed: int = 1) -> DataFrame:
-    """Add size, source_size, target and mix_shards to ``docs``, which has text and source.
+    """Add size, source_size, target and mix_shards to ``docs``, which has doc_id, text and source.
 
     size counts words, separated by ASCII white space, and 0 for a null text. Sources are
     numbered by code point, a null source last, and ``weight_of`` gives a number's weight.
-    mix_shards lists the shard of each copy of the row that the mix takes, none to three. Equal
-    rows share a block unless they differ in doc_id. Existing columns with these names are
-    replaced. Reruns give the same mix.
+    mix_shards lists the shard of each copy of the row that the mix takes, none to three. Rows
+    equal in doc_id and text share a block. Existing columns with these names are replaced.
+    Reruns give the same mix.
     """
     work = Workspace(docs.sparkSession, "mix")
     docs = docs.drop("size", "source_size", "target", "mix_shards")
@@ -113,33 +126,30 @@ def mix_plan(docs: DataFrame, weight_of: Callable[[int], float], shards: int = 1
     has_word = F.coalesce("text", F.lit("")).rlike(r"[^\x09-\x0D\x20]")
     sized = docs.withColumns({
         "size": F.when(has_word, words).otherwise(0).cast("bigint"),
-        "source_key": F.coalesce(F.concat(F.lit("s"), "source"), F.lit("t")),
-        "block": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks)).cast("int")})
-    totals = sized.groupBy("source_key", "block").agg(F.sum("size").alias("words")).toPandas()
-    if totals.empty:
+        "_source": F.coalesce(F.concat(F.lit("s"), "source"), F.lit("t")),
+        "_block": F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(blocks)).cast("int")})
+    totals = work.keep(sized.groupBy("_source", "_block").agg(F.sum("size").alias("words")))
+    sources = totals.groupBy("_source").agg(F.sum("words").alias("n")).orderBy("_source").toPandas()
+    if sources.empty:
         return docs.select("*", F.lit(0).cast("bigint").alias("size"), F.lit(0).cast("bigint").alias("source_size"),
                            F.lit(0.0).alias("target"), F.array().cast("array<int>").alias("mix_shards"))
-    sources = totals.groupby("source_key")["words"].sum()
-    sources = sources.loc[sorted(sources.index)]
-    targets = dict(zip(sources.index, shared_targets(sources.to_numpy(), [weight_of(i) for i in range(len(sources))]),
-                       strict=True))
-    plan = _plan(totals, targets, shards, seed)
-    spark = docs.sparkSession
-    known = spark.createDataFrame([(k, int(n), float(targets[k])) for k, n in sources.items()],
-                                  "source_key string, source_size bigint, target double")
-    dealt = work.keep(spark.createDataFrame(plan.to_records(index=False).tolist(),
-                                            "source_key string, block int, mix_shards array<int>"))
-    return (sized.join(F.broadcast(known), "source_key").join(F.broadcast(dealt), ["source_key", "block"], "left")
+    targets = shared_targets(sources["n"].to_numpy(), [weight_of(i) for i in range(len(sources))])
+    known = docs.sparkSession.createDataFrame(list(zip(sources["_source"].tolist(), sources["n"].tolist(), targets, strict=True)),
+                                              "_source string, source_size bigint, target double")
+    plan = _plan(totals, known, shards, seed, work)
+    # Both tables are small unless there are very many sources, and Spark broadcasts them by their size.
+    return (sized.join(known, "_source").join(plan, ["_source", "_block"], "left")
             .select(*docs.columns, "size", "source_size", "target",
                     F.coalesce("mix_shards", F.array().cast("array<int>")).alias("mix_shards")))
 
 
 def mixed(planned: DataFrame, seed: int = 1) -> DataFrame:
     """The rows that the mix takes, one for each copy, with their ``shard``, shuffled within shards."""
-    rows = planned.select("*", F.posexplode("mix_shards").alias("copy", "shard")).drop("mix_shards")
-    return (rows.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "copy"))
-            .repartition("shard", F.pmod("place", F.lit(64))).sortWithinPartitions("shard", "place")
-            .drop("copy", "place"))
+    kept = [c for c in planned.columns if c not in ("mix_shards", "shard")]
+    rows = planned.select(*kept, F.posexplode("mix_shards").alias("_copy", "shard"))
+    return (rows.withColumn("_place", F.xxhash64(F.lit(seed), "doc_id", "text", "_copy"))
+            .repartition("shard", F.pmod("_place", F.lit(64))).sortWithinPartitions("shard", "_place")
+            .drop("_copy", "_place"))
 
 
 def five_two_one(number: int) -> float:
@@ -148,6 +158,7 @@ def five_two_one(number: int) -> float:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes, repeats counted."""
+    """Which shards of a mix of all sources take each document, and how many of its words, repeats counted."""
     planned = mix_plan(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"), five_two_one)
-    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("mix_shards")).alias("taken"))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("mix_shards")).alias("taken"),
+                          "mix_shards")

@@ -39,8 +39,10 @@ class Bands:
         (0, 0.0, 2.5), (256, 1.2, 3.0), (512, 1.3, 3.0), (1024, 1.4, 3.5), (4096, 1.45, 3.5))
     chunk_bytes: int = 4096
     chunk_band: tuple[float, float] = (1.45, 3.4)
-    #: Share of a text's whole chunks that may lie outside the chunk band.
+    #: Share of a text's chunks that may lie outside the chunk band.
     odd_chunks: float = 0.1
+    #: The end of a longer text, in bytes, must not compress worse than a text of that length may.
+    end_bytes: int = 1024
     level: int = 3
 
 
@@ -69,9 +71,15 @@ def describe(text: str | None, bands: Bands, press: zstandard.ZstdCompressor) ->
     ratio = len(raw) / len(press.compress(raw)) if raw else 0.0
     _, least, most = [b for b in bands.by_bytes if b[0] <= len(raw)][-1]
     size = bands.chunk_bytes
-    ratios = [size / len(press.compress(raw[at:at + size])) for at in range(0, len(raw) - size + 1, size)]
+    starts = [*range(0, len(raw) - size + 1, size)]
+    if len(raw) > size and len(raw) % size:
+        starts.append(len(raw) - size)  # the last chunk ends where the text does
+    ratios = [size / len(press.compress(raw[at:at + size])) for at in starts]
+    end = raw[-bands.end_bytes:]
+    least_end = [b for b in bands.by_bytes if b[0] <= len(end)][-1][1]
+    end_pressed_well = len(raw) <= len(end) or len(end) >= least_end * len(press.compress(end))
     odd = sum(not bands.chunk_band[0] <= r <= bands.chunk_band[1] for r in ratios)
-    pressed_well = least <= ratio <= most and odd <= bands.odd_chunks * len(ratios)
+    pressed_well = end_pressed_well and least <= ratio <= most and odd <= bands.odd_chunks * len(ratios)
     return (n_words, len(text) - sum(map(text.count, WHITE_SPACE)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), n_repeat_words, base_failed, pressed_well and not base_failed, ratio,
             len(ratios), odd)

@@ -23,7 +23,7 @@ class PartTotals:
         self._rows = self._total = 0
 
     def columns(self, amounts: np.ndarray) -> list[pa.Array]:
-        """part, row_in_part and before_in_part for the next rows, whose amounts are given."""
+        """part, _row_in_part and _before_in_part for the next rows, whose amounts are given."""
         n, before = len(amounts), self._total + np.cumsum(amounts) - amounts
         rows = np.arange(self._rows, self._rows + n)
         self._rows += n
@@ -31,7 +31,7 @@ class PartTotals:
         return [pa.array(np.full(n, self.part, np.int32)), pa.array(rows), pa.array(before)]
 
 
-PART_COLUMNS = ["part", "row_in_part", "before_in_part"]
+PART_COLUMNS = ["_part", "_row_in_part", "_before_in_part"]
 
 
 def in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -57,11 +57,11 @@ def global_totals(df: DataFrame, amount: str, whole: DataFrame | None = None) ->
 
     When ``df`` holds some of the stored rows only, ``whole`` is the table with all of them.
     """
-    parts = (df if whole is None else whole).groupBy("part").agg(F.count("*").alias("n"), F.sum(amount).alias("total"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first_row"),
-                         F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first_total"))
-    return (df.join(F.broadcast(parts), "part")  # one row for each partition
-            .withColumn("row_before", F.col("first_row") + F.col("row_in_part"))
-            .withColumn("total_before", F.col("first_total") + F.col("before_in_part"))
-            .drop(*PART_COLUMNS, "first_row", "first_total"))
+    parts = (df if whole is None else whole).groupBy("_part").agg(F.count("*").alias("n"), F.sum(amount).alias("total"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_first_row"),
+                         F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("_first_total"))
+    return (df.join(F.broadcast(parts), "_part")  # one row for each partition
+            .withColumn("row_before", F.col("_first_row") + F.col("_row_in_part"))
+            .withColumn("total_before", F.col("_first_total") + F.col("_before_in_part"))
+            .drop(*PART_COLUMNS, "_first_row", "_first_total"))

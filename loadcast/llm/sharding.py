@@ -30,9 +30,9 @@ def contiguous_shards(df: DataFrame, order: Sequence[str], shards: int, size: st
     total = placed.agg(F.sum(size)).first()[0] or 1
     rows = rows.withColumn("shard", F.expr(
         f"cast(((2 * total_before + `{size}`) * {shards}) div {2 * total} as int)"))
-    firsts = F.broadcast(rows.groupBy("shard").agg(F.min("row_before").alias("first")))  # one row for each shard
-    return (rows.join(firsts, "shard").withColumn("slot", F.col("row_before") - F.col("first"))
-            .select(*[c for c in placed.columns if c not in ("part", "row_in_part", "before_in_part")],
+    firsts = F.broadcast(rows.groupBy("shard").agg(F.min("row_before").alias("_first")))  # one row for each shard
+    return (rows.join(firsts, "shard").withColumn("slot", F.col("row_before") - F.col("_first"))
+            .select(*[c for c in placed.columns if c not in ("_part", "_row_in_part", "_before_in_part")],
                     "shard", "slot"))
 
 

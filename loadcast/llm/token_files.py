@@ -27,7 +27,7 @@ FILE_OPTIONS = {
     "parquet.page.row.count.limit": "2000",
     "parquet.enable.dictionary": "true",
     "parquet.enable.dictionary#doc_id": "false",
-    "parquet.enable.dictionary#before_in_part": "false",
+    "parquet.enable.dictionary#_before_in_part": "false",
 }
 
 
@@ -50,8 +50,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
 
     key = docs.schema["doc_id"].dataType.simpleString()
     ordered = in_order(docs.select("doc_id", "text"), ["doc_id"])
-    (ordered.mapInArrow(encode, f"doc_id {key}, n_tokens bigint, part int, row_in_part bigint, "
-                                "before_in_part bigint, ids array<int>")
+    (ordered.mapInArrow(encode, f"doc_id {key}, n_tokens bigint, _part int, _row_in_part bigint, "
+                                "_before_in_part bigint, ids array<int>")
      .write.options(**FILE_OPTIONS).parquet(path))
 
 

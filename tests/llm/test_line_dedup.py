@@ -36,3 +36,10 @@ def test_equals_sql_over_whole_table(spark, data_root):
     blank = [(a, b or "", c, d) for a, b, c, d in wanted]
     assert sorted(got) == sorted(blank)
     assert any(r[3] for r in got)
+
+
+def test_lines_of_white_space_are_blank(spark):
+    text = "c\r\n\r\n \t\r\n\r\n\x0b\r\nd"
+    docs = spark.createDataFrame([(1, text), (2, "a\r\n\r\nb\r\nc"), (3, "x\n a\t\n\nb\nc\r")], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_passages(docs).collect()}
+    assert found == {1: text, 2: "a\r\n\r\nb\r\nc", 3: "x\n"}

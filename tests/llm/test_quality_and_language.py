@@ -1,8 +1,11 @@
 import base64
+import os
 import random
 import re
 from collections import Counter
 
+import pytest
+
 from loadcast.llm.language_id import document_languages, identify, train
 from loadcast.llm.quality import judge
 
@@ -89,3 +92,13 @@ def test_texts_without_letters_are_undetermined_even_if_learned(spark):
     got = {r["text"]: (r["lang_pred"], r["score"], r["accepted"]) for r in identify(docs, model).collect()}
     assert [got[m] for m in marks] == [("und", 0.0, False)] * len(marks)
     assert got["1 — the dog"][0] == "en"
+
+
+@pytest.mark.parametrize("tail", [900, 2000, 3900])
+def test_encoded_end_of_a_long_text_is_judged(spark, data_root, tail):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    clean = [r["text"] for r in docs.where("length(text) > 5000 and lang = 'en'").orderBy("doc_id").limit(60).collect()]
+    encoded = base64.encodebytes(random.Random(1).randbytes(tail * 3 // 4)).decode()  # made up for the test
+    rows = [(i, text + end) for i, text in enumerate(clean) for end in ("", "\n" + encoded)]
+    kept = [r["kept"] for r in judge(spark.createDataFrame(rows, "doc_id int, text string")).collect()]
+    assert sum(kept[::2]) > 45 and not any(kept[1::2])

@@ -11,7 +11,7 @@ from loadcast.llm.sharding import contiguous_shards
 def test_shards_are_contiguous_gapless_and_even(spark):
     draw = random.Random(2)
     rows = [(i, draw.choice([8, 20, 500]), None) for i in range(3000)] + [(None, 8, None), (5, 8, None)]
-    df = spark.createDataFrame(rows, "doc_id bigint, size bigint, slot string")
+    df = spark.createDataFrame(rows, "doc_id bigint, size bigint, slot string").selectExpr("*", "1 as part", "2 as first")
     got = contiguous_shards(df, ["doc_id", "size"], 7).collect()
     assert len(got) == len(rows)
     by_shard = defaultdict(list)
@@ -57,3 +57,27 @@ def test_mix_comes_near_targets(spark):
     assert sorted(map(str, planned.collect())) == sorted(map(str, got))
     assert mixed(planned).count() == sum(len(r["mix_shards"]) for r in got)
     assert mix_plan(docs.limit(0), five_two_one).count() == 0
+
+
+def test_mix_by_brute_force_over_its_shards(spark):
+    """Rows without doc_id, equal rows and a caller's own columns of the operator's names."""
+    draw = random.Random(6)
+    rows = [(None if i % 3 else i, draw.choice("abc"), f"{i} " * draw.randint(1, 30), i, "mine", 5) for i in range(3000)] + [
+        (7, "a", "twice", 1, "mine", 5)] * 2
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, block int, place string, copy int")
+    planned = mix_plan(docs, five_two_one, shards=8).collect()
+    assert {r["place"] for r in planned} == {"mine"} and sorted(r["block"] for r in planned) == sorted(r[3] for r in rows)
+    taken, shards, blocks = Counter(), Counter(), Counter()
+    for r in planned:
+        taken[r["source"]] += r["size"] * len(r["mix_shards"])
+        for s in r["mix_shards"]:
+            shards[s] += 1
+            blocks[r["source"], s] += 1
+    for r in planned:
+        assert abs(taken[r["source"]] - r["target"]) <= 30
+    share = sum(shards.values()) / 8
+    assert len(shards) == 8 and all(abs(n - share) < 0.15 * share for n in shards.values())
+    expected = Counter((r["text"], s) for r in planned for s in r["mix_shards"])
+    out = mixed(mix_plan(docs, five_two_one, shards=8))
+    assert Counter((r["text"], r["shard"]) for r in out.collect()) == expected
+    assert {"place", "copy", "block"} <= set(out.columns)
