@@ -7,6 +7,7 @@ the stages and stores each result in the cluster's shared folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +37,23 @@ def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: one with the smallest doc_id, if any has one.
 
-    Rows get a stored number, as a doc_id may be missing, repeated or shared by different texts.
+    A doc_id may be missing, repeated or shared by different texts, so a row goes by its place in the
+    Parquet files of ``docs``; rows from elsewhere are stored first. The rows to keep are marked in bitmaps, a
+    bit for each row, so texts needn't be shuffled to meet them.
     """
-    numbered = Workspace(spark, "numbered").keep(docs.withColumn("row_number", F.monotonically_increasing_id()))
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
-    groups = near_duplicates(numbered.select(key.alias("doc_id"), "text"))
-    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.row_number")
-    return numbered.join(chosen, "row_number", "left_semi").select(docs.columns)
+    work = Workspace(spark, "groups")
+    try:
+        docs.select("_metadata.row_index").schema
+    except AnalysisException:
+        docs = work.keep(docs)
+    row = F.col("_metadata.row_index")
+    placed = docs.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_part": F.shiftright(row, 15), "_bit": row % 32768})
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_part", "_bit")
+    groups = near_duplicates(placed.select(key.alias("doc_id"), "text"))
+    kept = work.keep(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id._file", "doc_id._part").agg(
+        F.bitmap_construct_agg("doc_id._bit").alias("_marks")))
+    mark = F.expr("getbit(cast(conv(hex(substring(_marks, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int), cast(_bit % 8 as int))")
+    return placed.join(kept, ["_file", "_part"]).where(mark == 1).select(docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
