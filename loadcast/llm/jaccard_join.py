@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.llm.components import connected
+from loadcast.llm.memory import frees_memory
 from loadcast.llm.storage import Workspace
 from loadcast.llm.words import shingle_sets
 from loadcast.sources.tables import read_table
@@ -222,7 +223,7 @@ def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame) -> DataF
     same_row = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d.text_hash") == F.col("m.text_hash"))
     texts = docs.alias("d").join(members.alias("m"), same_row).select("m.set_id", "m.family", "m.copies", "d.text")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    return (texts.mapInArrow(_binary_sets, "set_id bigint, family bigint, copies bigint, shingles binary")
+    return (texts.mapInArrow(frees_memory(_binary_sets), "set_id bigint, family bigint, copies bigint, shingles binary")
             .join(blocks, "family").withColumn("own", own)
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .groupBy("family", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"))
@@ -242,7 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     work = Workspace(spark, "jaccard")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rarity = spark.sparkContext.broadcast(rarity_table(docs))
-    indexed = work.keep(docs.mapInArrow(_index_batches(rarity),
+    indexed = work.keep(docs.mapInArrow(frees_memory(_index_batches(rarity)),
                                         SET_SCHEMA.format(id=docs.schema["doc_id"].dataType.simpleString())))
     copies = indexed.groupBy("digest").agg(F.count("*").alias("copies"))
     sets = work.keep(indexed.where("n_shingles > 0").dropDuplicates(["digest"]).join(copies, "digest")

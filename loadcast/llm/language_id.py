@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.llm.memory import free_unused
 from loadcast.llm.words import text_blocks
 from loadcast.sources.tables import read_table
 
@@ -183,6 +184,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             scores = model.scores(model.logits(buckets))
             best = int(scores.argmax())
             out.append((model.languages[best], float(scores[best]), bool(scores[best] >= model.least_score)))
+        del column
+        free_unused()
         return pd.DataFrame(out, columns=["lang_pred", "score", "accepted"])
 
     return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.*")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.llm.encoding import tokenizer_file, worker_encoder
+from loadcast.llm.memory import frees_memory
 from loadcast.llm.storage import Workspace
 from loadcast.sources.tables import read_table
 
@@ -101,7 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.monotonically_increasing_id().alias("copy"), "text").mapInArrow(
-        encode, f"doc_id {key}, copy bigint, piece int, start bigint, length bigint, ids binary")
+        frees_memory(encode), f"doc_id {key}, copy bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

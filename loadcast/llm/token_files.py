@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.llm.encoding import tokenizer_file, worker_encoder
+from loadcast.llm.memory import frees_memory
 from loadcast.llm.running import PART_COLUMNS, PartTotals, global_totals, in_order
 from loadcast.sources.tables import read_table, scratch_path
 
@@ -50,7 +51,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
 
     key = docs.schema["doc_id"].dataType.simpleString()
     ordered = in_order(docs.select("doc_id", "text"), ["doc_id"])
-    (ordered.mapInArrow(encode, f"doc_id {key}, n_tokens bigint, _part int, _row_in_part bigint, "
+    (ordered.mapInArrow(frees_memory(encode), f"doc_id {key}, n_tokens bigint, _part int, _row_in_part bigint, "
                                 "_before_in_part bigint, ids array<int>")
      .write.options(**FILE_OPTIONS).parquet(path))
 
