@@ -9,8 +9,8 @@ in any order and more than once.
 :func:`compact` writes the table anew with one row for each key and then makes that copy the
 current one by a single rename. Until then readers and writers use the files before it, so it may
 stop at any point. A table's files lie in its folder ``generation=N`` with the highest N, in
-folders by a hash bucket of the series key and by month. A merge reads only the buckets and months
-that its batch touches, and a reader of some dates only their months.
+folders by a hash bucket of the series key and by quarter. A merge reads only the buckets and
+quarters that its batch touches, and a reader of some dates only their quarters.
 """
 
 from __future__ import annotations
@@ -27,17 +27,17 @@ from loadcast.schema import SERIES, TS, VALUE
 
 BUCKET = "bucket"
 BUCKET_COUNT = "bucket_count"
-MONTH = "month_no"
-PLACES = [BUCKET_COUNT, BUCKET, MONTH]
+QUARTER = "quarter_no"
+PLACES = [BUCKET_COUNT, BUCKET, QUARTER]
 
 
 def bucket_of(keys: Sequence[str], n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
 
-def month_of(ts: F.Column) -> F.Column:
-    """Months since the year 0, the folder in which a row lies."""
-    return F.year(ts) * 12 + F.month(ts) - 1
+def quarter_of(ts: F.Column) -> F.Column:
+    """Quarters since the year 0, the folder in which a row lies."""
+    return F.year(ts) * 4 + F.quarter(ts) - 1
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -94,16 +94,16 @@ def find_changes(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     last = keys[-1]
     updates = (batch.groupBy(*keys).agg(F.min(value).alias(value))
                .withColumns({BUCKET_COUNT: F.lit(n_buckets), BUCKET: bucket_of(bucket_keys, n_buckets),
-                             MONTH: month_of(F.col(last))})).checkpoint()
+                             QUARTER: quarter_of(F.col(last))})).checkpoint()
     folder = current_files(spark, path)
     if not table_exists(spark, folder):
         return updates.withColumn("is_new", F.lit(True))
     table = spark.read.parquet(folder)
     check_buckets(table, n_buckets)
-    buckets, months, low, high = updates.agg(
-        F.collect_set(BUCKET), F.collect_set(MONTH), F.min(last).cast("string"), F.max(last).cast("string")).first()
+    buckets, quarters, low, high = updates.agg(
+        F.collect_set(BUCKET), F.collect_set(QUARTER), F.min(last).cast("string"), F.max(last).cast("string")).first()
     kind = updates.schema[last].dataType
-    stored = (table.where(F.col(BUCKET).isin(buckets) & F.col(MONTH).isin(months)
+    stored = (table.where(F.col(BUCKET).isin(buckets) & F.col(QUARTER).isin(quarters)
                           & F.col(last).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
               .groupBy(*keys).agg(F.min(value).alias("_stored")))
     return (updates.join(stored, list(keys), "left").where(F.col("_stored").isNull() | (F.col(value) < F.col("_stored")))
@@ -135,9 +135,9 @@ def read_minimum(spark: SparkSession, path: str, keys: Sequence[str] = (SERIES,
     return (rows if only is None else rows.where(only)).groupBy(*keys).agg(F.min(value).alias(value))
 
 
-def in_months(start, end) -> F.Column:
-    """True in the folders of the months from ``start`` through ``end``, two dates."""
-    return F.col(MONTH).between(start.year * 12 + start.month - 1, end.year * 12 + end.month - 1)
+def in_quarters(start, end) -> F.Column:
+    """True in the folders of the quarters from ``start`` through ``end``, two dates."""
+    return F.col(QUARTER).between(*[day.year * 4 + (day.month - 1) // 3 for day in (start, end)])
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str] = (SERIES, TS), value: str = VALUE,
@@ -152,5 +152,5 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str] = (SERIES, TS),
         raise ValueError(f"no table to compact in {path}")
     n_buckets = spark.read.parquet(folder).select(BUCKET_COUNT).first()[0]
     rows = read_minimum(spark, path, keys, value).withColumns(
-        {BUCKET_COUNT: F.lit(n_buckets), BUCKET: bucket_of(bucket_keys, n_buckets), MONTH: month_of(F.col(keys[-1]))})
+        {BUCKET_COUNT: F.lit(n_buckets), BUCKET: bucket_of(bucket_keys, n_buckets), QUARTER: quarter_of(F.col(keys[-1]))})
     return publish(rows.hint("rebalance", BUCKET).sortWithinPartitions(*PLACES, *keys), path, "generation", PLACES)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.calendar import as_date
 from loadcast.operators import cleaning as C
-from loadcast.operators.upsert import compact, in_months, merge_min, read_minimum
+from loadcast.operators.upsert import compact, in_quarters, merge_min, read_minimum
 from loadcast.schema import DEFAULT_END, DEFAULT_START, SERIES, TS, VALUE
 from loadcast.sources.tables import read_table, scratch_path, table_path
 from loadcast.sources.text import find_target_column
@@ -50,10 +50,10 @@ def series_in_range(spark: SparkSession, data_dir: str, start_date=DEFAULT_START
     """Clean rows from start_date 00:00:00 through end_date 23:59:59.
 
     With ``clean_path`` they come from the clean table that merges or a stream keep there, of which
-    only the range's months are read, instead of from the raw feed.
+    only the range's quarters are read, instead of from the raw feed.
     """
     if clean_path:
-        stored = read_minimum(spark, clean_path, only=in_months(as_date(start_date), as_date(end_date)))
+        stored = read_minimum(spark, clean_path, only=in_quarters(as_date(start_date), as_date(end_date)))
         return C.date_range_filter(stored, start_date, end_date)
     feed = read_table(spark, data_dir, "load_readings")
     return C.clean_load_in_range(feed, start_date, end_date, FEED_TIME, feed_target(feed))

@@ -168,5 +168,5 @@ def test_jobs_read_only_the_months_they_need_from_the_stored_table(spark, scratc
         features.base_features(spark, folder).collect())
     rows = load.series_in_range(spark, folder, "2018-02-10", "2018-02-20", clean_path=path)
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(month_no" in plan  # folders of other months are skipped
+    assert "PartitionFilters: [isnotnull(quarter_no" in plan  # folders of other months are skipped
     assert training.split_rows(spark, folder, clean_path=path).count() == training.split_rows(spark, folder).count()
