@@ -8,8 +8,9 @@ Two documents link when their sets of five-word shingles have a Jaccard similari
   one. Index lists are cut into blocks by set size, and a set reads only blocks of sizes it can
   match. Within a block, the positions of a shared shingle bound the common part, and a parity
   bitmap bounds the difference; pairs that fail a bound are skipped.
-* Sets that resemble a common pivot form a family. Their answers are worked out together, from
-  one matrix of common shingles, instead of one index lookup for each pair.
+* Sets that resemble a common pivot form a family. Each is compared with the pivot once. What a
+  set shares with any other of its family then follows from the pivot's answer and the few
+  shingles in which the two differ from it; sets close to the pivot link without being compared.
 
 The order of shingles by rarity comes from a table of fixed size. It only steers the work: any
 order gives the same links.
@@ -37,6 +38,8 @@ SLOTS = 1 << 20
 SKETCH, PIVOTS = 32, 8
 #: Most sets, and most shingles, that a family's block should hold.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 21
+#: Levels of a large family's sets by their distance from its pivot, up to where links to it end.
+LEVELS = 16
 
 SET_SCHEMA = ("doc_id {id}, text_hash bigint, n_shingles bigint, digest binary, sketch array<int>, parity binary, "
               "rarest array<bigint>")
@@ -172,49 +175,121 @@ def _binary_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["set_id", "family", "copies", "shingles"])
 
 
-def _family_links(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """Ties each set of two of a family's blocks to the first set that it reaches by links.
+def _links(ids: np.ndarray, sizes: np.ndarray, pivot_size: int, changes: list[np.ndarray], copies: np.ndarray,
+           blocks: np.ndarray | None = None) -> pa.Table:
+    """Ties each set to the first one that it reaches by links, and counts the rows of linked sets.
 
-    n_links counts the rows of linked sets: between the two blocks, or within one block paired
-    with itself, so that no link counts twice. The matrix of common shingles is summed over slices
-    of the shingles, of bounded size.
+    ``changes`` are the shingles that only a set or only the pivot holds. The pivot is the common
+    part of all sets but for these, so two sets share the pivot less what either lacks, plus the
+    changes that both made. The matrix of common changes is summed over slices of bounded size.
+    With ``blocks`` only links between different blocks count.
     """
-    ids, first = np.unique(table["set_id"].to_numpy(), return_index=True)
-    raw = table["shingles"].to_pylist()
-    sets = [np.frombuffer(raw[i], np.uint64) for i in first]
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    shingles = np.concatenate(sets)
+    lengths = np.array([len(c) for c in changes])
+    lacks = (pivot_size + lengths - sizes) // 2
+    owner = np.repeat(np.arange(len(ids)), lengths)
+    shingles = np.concatenate(changes)
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
-    column = np.concatenate([[0], np.cumsum(shingles[1:] != shingles[:-1])])
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    edges = np.searchsorted(column, np.arange(0, column[-1] + 4097, 4096))
+    column = np.cumsum(np.append(False, shingles[1:] != shingles[:-1]))[:len(shingles)]
+    both = np.zeros((len(ids), len(ids)), np.float32)
+    edges = np.searchsorted(column, np.arange(0, column.max(initial=0) + 4097, 4096))
     for a, b in zip(edges[:-1], edges[1:], strict=True):
-        held = np.zeros((len(sets), 4096), np.float32)
-        held[owner[a:b], column[a:b] % 4096] = 1
-        common += held @ held.T
-    common = common.astype(np.int64)
+        made = np.zeros((len(ids), 4096), np.float32)
+        made[owner[a:b], column[a:b] % 4096] = 1
+        both += made @ made.T
+    common = pivot_size - lacks[:, None] - lacks[None, :] + both.astype(np.int64)
     linked = 5 * common >= 4 * (sizes[:, None] + sizes[None, :] - common)
-    copies, own = (table[c].to_numpy()[first] for c in ("copies", "own"))
-    if key[1] == key[2]:
+    if blocks is None:
         n_links = linked @ copies - copies
     else:
-        n_links = (linked & (own[:, None] != own[None, :])) @ copies
-    root = np.arange(len(sets))
+        n_links = (linked & (blocks[:, None] != blocks[None, :])) @ copies
+    root = np.arange(len(ids))
     while True:
-        lower = np.where(linked, root[None, :], len(sets)).min(axis=1)
+        lower = np.where(linked, root[None, :], len(ids)).min(axis=1)
         if (lower == root).all():
             break
         root = lower
-    some = np.flatnonzero((root != np.arange(len(sets))) | (n_links > 0))
+    some = np.flatnonzero((root != np.arange(len(ids))) | (n_links > 0))
     return pa.table({"set_id": ids[some], "other": ids[root[some]], "n_links": n_links[some]})
 
 
-def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame) -> DataFrame:
+COMPARED = pa.schema([(c, pa.int64()) for c in ("set_id", "other", "n_links", "copies", "size", "pivot_size")]
+                     + [("changes", pa.binary())])
+
+
+def _compare_with_pivot(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """The links of a family that is one block; of a larger one, how each set of a block differs from the pivot."""
+    family, block = (k.as_py() for k in key)
+    ids, first = np.unique(table["set_id"].to_numpy(), return_index=True)
+    raw = table["shingles"].to_pylist()
+    sets = [np.frombuffer(raw[i], np.uint64) for i in first]
+    pivot = sets[int(np.searchsorted(ids, family))]
+    changes = [np.setxor1d(s, pivot, assume_unique=True) for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    copies, own = (table[c].to_numpy()[first] for c in ("copies", "own"))
+    if table["blocks"][0].as_py() == 1:
+        links = _links(ids, sizes, len(pivot), changes, copies)
+        for field in list(COMPARED)[3:]:
+            links = links.append_column(field, pa.nulls(len(links), field.type))
+        return links
+    here = np.flatnonzero(own == block)  # the pivot is in every block, but belongs to one
+    return pa.table([ids[here], np.full(len(here), family), np.zeros(len(here), np.int64), copies[here], sizes[here],
+                     np.full(len(here), len(pivot)), pa.array([changes[i].tobytes() for i in here], pa.binary())],
+                    schema=COMPARED)
+
+
+def _compare_changes(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """The links between two blocks of a family, or within one paired with itself."""
+    ids, sizes, copies, own = (table[c].to_numpy() for c in ("set_id", "size", "copies", "own"))
+    changes = [np.frombuffer(c, np.uint64) for c in table["changes"].to_pylist()]
+    return _links(ids, sizes, table["pivot_size"][0].as_py(), changes, copies, None if key[1] == key[2] else own)
+
+
+def _large_family_links(changed: DataFrame) -> DataFrame:
+    """Links inside families of several blocks, from each set's difference to the family's pivot.
+
+    A set that lacks r of the pivot's p shingles and adds a others is 5r + 4a away. Two sets link for
+    certain if their distances add up to p at most. Sets are put on levels of a sixteenth of p by
+    distance, so such links are counted by level, without comparing the sets. Only blocks on levels
+    too far apart for that are compared, by their differences alone.
+    """
+    n_changes = F.octet_length("changes") / 8
+    lacks = (F.col("pivot_size") + n_changes - F.col("size")) / 2
+    distance = 5 * lacks + 4 * (n_changes - lacks)
+    level = F.least(F.floor(LEVELS * distance / F.col("pivot_size")), F.lit(LEVELS)).cast("int")
+    placed = changed.withColumnRenamed("other", "family").withColumn("level", level)
+    levels = placed.groupBy("family", "level").agg(
+        F.sum("copies").alias("copies"),
+        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(n_changes) / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    placed = placed.join(levels.groupBy("family").agg(F.collect_list(F.struct("level", "copies", "blocks")).alias("levels")),
+                         "family")
+
+    def certain(other):
+        return F.col("level") + other["level"] + 2 <= LEVELS
+
+    counted = F.aggregate(F.filter("levels", certain), F.lit(0).cast("bigint"), lambda n, x: n + x["copies"])
+    itself = F.when(2 * F.col("level") + 2 <= LEVELS, F.col("copies")).otherwise(0)
+    near = placed.select("set_id", F.when(F.col("level") < LEVELS, F.col("family")).otherwise(F.col("set_id")).alias("other"),
+                         (counted - itself).alias("n_links"))
+
+    def numbered(i, of):
+        return i * (LEVELS + 1) + of
+
+    blocks_here = F.filter("levels", lambda x: x["level"] == F.col("level"))[0]["blocks"]
+    others = F.flatten(F.transform(F.filter("levels", lambda x: ~certain(x)), lambda x: F.transform(
+        F.sequence(F.lit(0), x["blocks"] - 1), lambda i: numbered(i, x["level"]))))
+    compared = (placed.withColumn("own", numbered(F.pmod(F.xxhash64("set_id"), blocks_here).cast("int"), F.col("level")))
+                .select("set_id", "family", "copies", "size", "pivot_size", "changes", "own", F.explode(others).alias("with"))
+                .groupBy("family", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"))
+                .applyInArrow(_compare_changes, "set_id bigint, other bigint, n_links bigint"))
+    return near.unionByName(compared)
+
+
+def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, work: Workspace) -> DataFrame:
     """Links inside each family, exact, as ties to the first set reached and numbers of linked rows.
 
-    A large family is cut into blocks and every pair of blocks is compared in a task of its own.
+    Each set is compared once with its family's pivot, in blocks. A family of one block is settled
+    there; the answers of a larger one are derived from the differences found.
     """
     members = families.union(families.select("root", "root").distinct()).toDF("set_id", "family")
     members = members.join(sets.select("set_id", "doc_id", "text_hash", "n_shingles", "copies"), "set_id")
@@ -223,19 +298,28 @@ def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame) -> DataF
     same_row = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d.text_hash") == F.col("m.text_hash"))
     texts = docs.alias("d").join(members.alias("m"), same_row).select("m.set_id", "m.family", "m.copies", "d.text")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    return (texts.mapInArrow(frees_memory(_binary_sets), "set_id bigint, family bigint, copies bigint, shingles binary")
-            .join(blocks, "family").withColumn("own", own)
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .groupBy("family", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"))
-            .applyInArrow(_family_links, "set_id bigint, other bigint, n_links bigint"))
+    everywhere = F.when(F.col("set_id") == F.col("family"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    compared = work.keep(
+        texts.mapInArrow(frees_memory(_binary_sets), "set_id bigint, family bigint, copies bigint, shingles binary")
+        .join(blocks, "family").withColumn("own", own)
+        .withColumn("block", F.explode(F.coalesce(everywhere, F.array("own"))))
+        .groupBy("family", "block").applyInArrow(
+            _compare_with_pivot, "set_id bigint, other bigint, n_links bigint, copies bigint, size bigint, "
+                                 "pivot_size bigint, changes binary"))
+    columns = ["set_id", "other", "n_links"]
+    links = work.keep(compared.where("changes is null").select(columns)
+                      .unionByName(_large_family_links(compared.where("changes is not null"))))
+    work.drop(compared)
+    return links
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for each row of ``docs``, which has doc_id and text.
 
     n_links counts the other rows that the row links with. component_id is the smallest doc_id
-    that links lead to, the row's own included. A text that is null or has no word has no shingles and links with nothing; one with fewer than
-    five words has them all as its one shingle. Repeated rows are linked like any equal texts.
+    that links lead to, the row's own included. A text that is null or has no word has no shingles
+    and links with nothing; one with fewer than five words has them all as its one shingle.
+    Repeated rows are linked like any equal texts.
     Rows without doc_id take part; a component of such rows alone has a null component_id.
     Other columns are ignored.
     """
@@ -254,7 +338,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     families = connected(pivots, work)
     candidates = work.keep(pivots.union(_index_links(sets, families)))
     families = connected(candidates, work)
-    links = work.keep(_exact_links(docs, sets, families))
+    links = _exact_links(docs, sets, families, work)
     roots = connected(links.select("set_id", "other"), work).toDF("set_id", "root")
     linked = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
 
