@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.calendar import as_date
@@ -125,6 +125,28 @@ def area_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum(VALUE).alias("load_mw"), F.count("*").alias("n_series")))
 
 
+def peak_hour_shares(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` days of highest load of each balancing area and year, and every series' share in their peaks.
+
+    Capacity charges are billed by such hours. A day's peak is its hour of greatest total load, the
+    earliest of equal ones. Totals are compared to six decimals, so the order of summing doesn't
+    decide. The loads are stored once and read twice: for the totals, and for the series at the peaks.
+    """
+    areas = read_table(spark, data_dir, "load_series").select(SERIES, "area_code")
+    path = scratch_path(spark, "area_loads")
+    clean_series(spark, data_dir).join(areas, SERIES).write.parquet(path)
+    loads = spark.read.parquet(path)
+    totals = loads.groupBy("area_code", TS).agg(F.sum(VALUE).alias("area_load_mw"))
+    highest = F.min(F.struct((-F.round("area_load_mw", 6)).alias("order"), TS, "area_load_mw"))
+    days = totals.groupBy("area_code", F.to_date(TS).alias("day")).agg(highest.alias("peak")).select("area_code", "peak.*")
+    in_year = Window.partitionBy("area_code", F.year(TS)).orderBy("order", TS)
+    peaks = days.select("area_code", F.year(TS).alias("year"), F.row_number().over(in_year).alias("rank"), TS,
+                        "area_load_mw").where(F.col("rank") <= n)
+    share = F.when(F.col("area_load_mw") != 0, F.col(VALUE) / F.col("area_load_mw"))
+    return peaks.join(loads, ["area_code", TS]).select(
+        "area_code", "year", "rank", TS, SERIES, "area_load_mw", VALUE, share.alias("share"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Views named after the tables. The CTEs below restate the cleaning rules in SQL:
 # a time parses when it is date, ' ' or 'T', clock, and an optional UTC offset;
@@ -165,6 +187,17 @@ WHERE rn <= 168"""
 AREA_LOAD_TOTALS_SQL = CLEAN_LOAD_CTES + """
 SELECT area_code, ts, sum(y) AS load_mw, count(*) AS n_series
 FROM clean JOIN load_series USING (series_id) GROUP BY area_code, ts"""
+PEAK_HOUR_SHARES_SQL = CLEAN_LOAD_CTES + """,
+loads AS (SELECT area_code, ts, series_id, y FROM clean JOIN load_series USING (series_id)),
+totals AS (SELECT area_code, ts, sum(y) AS total FROM loads GROUP BY area_code, ts),
+hours AS (SELECT *, row_number() OVER (PARTITION BY area_code, CAST(ts AS DATE) ORDER BY round(total, 6) DESC, ts) AS r
+          FROM totals),
+peaks AS (SELECT area_code, ts, total, row_number() OVER (PARTITION BY area_code, year(ts)
+                                                          ORDER BY round(total, 6) DESC, ts) AS rank
+          FROM hours WHERE r = 1)
+SELECT area_code, year(ts) AS year, rank, ts, series_id, total AS area_load_mw, y,
+       CASE WHEN total <> 0 THEN y / total END AS share
+FROM peaks JOIN loads USING (area_code, ts) WHERE rank <= 5"""
 IMPLAUSIBLE_LOADS_SQL = CLEAN_LOAD_CTES + """,
 leveled AS (SELECT *, quantile_cont(y, 0.5) OVER (PARTITION BY series_id, CAST(ts AS DATE)) AS level FROM clean),
 limits AS (

@@ -126,6 +126,30 @@ def errors_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.model_metrics(rows, ["condition"])
 
 
+def dashboard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' errors by balancing area, month and hour of day, with all subtotals.
+
+    A null means all areas, months or hours. Forecasts are summed by series, month and hour first, so
+    only these sums are repeated for the subtotals. ``augmented_wins`` is the share of forecasts
+    where the augmented model is closer.
+    """
+    areas = read_table(spark, data_dir, "load_series").select("series_id", "area_code")
+    errors = {model: F.abs(F.col("actual") - F.col(pred)) for model, pred in EV.MODELS.items()}
+    sums = [F.count("*").alias("n"), F.count_if(errors["augmented"] < errors["baseline"]).alias("wins")]
+    n = F.sum("n")
+    shares = [n.alias("n")]
+    for model, error in errors.items():
+        sums += [F.sum(error).alias(f"{model}_sum"), F.sum(error * error).alias(f"{model}_squares")]
+        shares += [(F.sum(f"{model}_sum") / n).alias(f"{model}_mae"),
+                   F.sqrt(F.sum(f"{model}_squares") / n).alias(f"{model}_rmse")]
+    parts = forecasts(spark, data_dir).groupBy("series_id", F.trunc("ts", "month").alias("month"),
+                                               F.hour("ts").alias("hour")).agg(*sums)
+    return parts.join(areas, "series_id").cube("area_code", "month", "hour").agg(
+        *shares, (F.sum("wins") / n).alias("augmented_wins")).select(
+        "area_code", "month", "hour", "n", "baseline_mae", "augmented_mae", "baseline_rmse", "augmented_rmse",
+        "augmented_wins")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _metrics_select(pred: str) -> str:
@@ -145,6 +169,15 @@ METRICS_BY_AREA_SQL = " UNION ALL ".join(
     f"SELECT s.area_code, '{m}' AS model, {_metrics_select(p)} "
     f"FROM forecasts f JOIN load_series s USING (series_id) GROUP BY s.area_code"
     for m, p in (("baseline", "baseline_pred"), ("augmented", "augmented_pred")))
+DASHBOARD_ERRORS_SQL = """
+WITH e AS (
+  SELECT area_code, CAST(date_trunc('month', ts) AS DATE) AS month, hour(ts) AS hour,
+         abs(actual - baseline_pred) AS b, abs(actual - augmented_pred) AS a
+  FROM forecasts JOIN load_series USING (series_id))
+SELECT area_code, month, hour, count(*) AS n, avg(b) AS baseline_mae, avg(a) AS augmented_mae,
+       sqrt(avg(b * b)) AS baseline_rmse, sqrt(avg(a * a)) AS augmented_rmse,
+       avg(CASE WHEN a < b THEN 1.0 ELSE 0.0 END) AS augmented_wins
+FROM e GROUP BY CUBE (area_code, month, hour)"""
 WEATHER_GAIN_SQL = f"""
 WITH m AS ({REGRESSION_METRICS_SQL}),
 w AS (SELECT run_id, series_id,

@@ -9,6 +9,7 @@ scored test rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -391,13 +392,15 @@ def monthly_backtest(spark: SparkSession, data_dir: str, start_date=DEFAULT_STAR
 
 
 def fit_on_history(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
-                   output_dir: str | None = None) -> tuple[dict[str, PipelineModel], DataFrame]:
+                   output_dir: str | None = None,
+                   clean_path: str | None = None) -> tuple[dict[str, PipelineModel], DataFrame]:
     """Both forests fitted on all labelled rows, and the latest row of each series with all features.
 
     The models are saved as ``baseline`` and ``augmented`` under ``output_dir``, to be loaded with
-    ``PipelineModel.load``. ValueError if no row is left to train on.
+    ``PipelineModel.load``. ``clean_path`` names a stored clean table to read instead of the feed.
+    ValueError if no row is left to train on.
     """
-    rows = stored(enriched_rows(spark, data_dir, start_date, end_date, one_report_per_hour=True))
+    rows = stored(enriched_rows(spark, data_dir, start_date, end_date, one_report_per_hour=True, clean_path=clean_path))
     train = S.supervised_table(rows, AUGMENTED_FEATURES)
     n_train = train.count()
     if not n_train:
@@ -429,6 +432,66 @@ def compare_model_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: Public holidays in the default study period.
+HOLIDAYS = (dt.date(2018, 1, 1), dt.date(2018, 1, 15), dt.date(2018, 2, 19), dt.date(2018, 5, 28), dt.date(2018, 7, 4))
+
+
+def compare_with_holidays(spark: SparkSession, data_dir: str, holidays: Sequence[dt.date] = HOLIDAYS) -> DataFrame:
+    """Whether knowing public holidays improves the forecasts: the comparison with and without ``is_holiday``.
+
+    The errors are given over all test rows and over those on holidays alone.
+    """
+    is_holiday = F.to_date(TS).isin([as_date(day) for day in holidays])
+    sets = dict(FEATURE_SETS) | {f"{name}_holiday": [*features, "is_holiday"] for name, features in FEATURE_SETS.items()}
+    result = compare_models(split_rows(spark, data_dir).withColumn("is_holiday", is_holiday.cast("int")), sets)
+    on_holidays = EV.model_metrics(result.scored.where(is_holiday), (), {n: f"{n}_pred" for n in sets}, actual=LABEL)
+    on_holidays = on_holidays.select("model", F.col("n").alias("n_holiday"), F.col("mae").alias("holiday_mae"))
+    return result.metrics.join(on_holidays, "model", "left").select(
+        "model", "n_train", "n_test", "mae", "rmse", "r2", F.coalesce("n_holiday", F.lit(0)).alias("n_holiday"),
+        "holiday_mae")
+
+
+def tune_forests(spark: SparkSession, data_dir: str, num_trees: Sequence[int] = (20, 50),
+                 max_depth: Sequence[int] = (5, 8, 12), test_ratio: float = DEFAULT_TEST_RATIO,
+                 output_dir: str | None = None, max_parallel: int = 4) -> DataFrame:
+    """Choose the number and depth of both forests' trees by their error on later rows.
+
+    The later part of each series' training rows validates the forests fitted on the earlier part;
+    test rows take no part in the choice. The best forest of each feature set is fitted again on all
+    training rows, measured on the test rows and saved under its name in ``output_dir``. ValueError
+    if no row is left to fit or validate on.
+    """
+    rows = split_rows(spark, data_dir, test_ratio=test_ratio)
+    train = S.chronological_split(rows.where("split = 'train'"), test_ratio, col="part")
+    rows = stored(train.withColumn("split", F.when(F.col("part") == "train", "fit").otherwise("valid")).drop("part")
+                  .unionByName(rows.where("split = 'test'")))
+    counts = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+    n_fit, n_valid = counts.get("fit", 0), counts.get("valid", 0)
+    if not n_fit or not n_valid:
+        raise ValueError("no rows are left to fit or validate on after the warm-up, range and split")
+
+    def measure(name, trees, depth, fitted, n_rows, judged):
+        model = M.fit_forest(rows.where(fitted), FEATURE_SETS[name], name, M.layout_partitions(n_rows), trees=trees,
+                             depth=depth)
+        scored = M.score(model, rows.where(judged), name)
+        return model, EV.model_metrics(scored, (), {name: f"{name}_pred"}, actual=LABEL).first()["rmse"]
+
+    choices = [(name, trees, depth) for name in FEATURE_SETS for trees in sorted(set(num_trees))
+               for depth in sorted(set(max_depth))]
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        errors = dict(zip(choices, pool.map(
+            lambda choice: measure(*choice, "split = 'fit'", n_fit, "split = 'valid'")[1], choices), strict=True))
+    out, tested = output_dir or scratch_path(spark, "tuned_models"), {}
+    for name in FEATURE_SETS:
+        best = min((c for c in choices if c[0] == name), key=lambda c: (errors[c], *c[1:]))
+        model, tested[best] = measure(*best, "split <> 'test'", n_fit + n_valid, "split = 'test'")
+        model.save(f"{out}/{name}")
+    return spark.createDataFrame(
+        [(*c, n_fit, n_valid, errors[c], c in tested, tested.get(c)) for c in choices],
+        "model string, num_trees int, max_depth int, n_fit bigint, n_valid bigint, valid_rmse double, "
+        "is_best boolean, test_rmse double")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The training table restated in SQL; model fits have no SQL form.
 

@@ -6,12 +6,12 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.calendar import as_date, between_ntz, hour_bounds
 from loadcast.operators import weather as W
-from loadcast.plans.load import CLEAN_LOAD_CTES, series_in_range
+from loadcast.plans.load import CLEAN_LOAD_CTES, clean_series, series_in_range
 from loadcast.schema import (DEFAULT_END, DEFAULT_START, FLAGS, MEASURE_NAMES, MEASURES, SERIES,
                              STATION, TS, VALUE, WEATHER_FEATURES)
 from loadcast.sources.tables import read_reports, read_table, scratch_path
@@ -180,6 +180,26 @@ def weather_join_last_report(spark: SparkSession, data_dir: str, max_age_hours:
     return W.join_last_weather(load, nearest_station(spark, data_dir), W.dedupe_weather(reports), max_age_hours)
 
 
+def load_by_temperature(spark: SparkSession, data_dir: str, degrees: int = 5) -> DataFrame:
+    """How load rises in heat and cold: each balancing area's relative load in bands of ``degrees``.
+
+    A load is taken relative to its series' mean at the same hour of day, so neither the size of a
+    series nor the time of day matters. Loads are first summed by series, hour of day and band, so
+    the means need no second pass over the rows. Hours without a temperature are left out.
+    """
+    areas = read_table(spark, data_dir, "load_series").select(SERIES, "area_code")
+    felt = weather_dedupe(spark, data_dir).where("temperature is not null").select(STATION, TS, "temperature")
+    placed = clean_series(spark, data_dir).join(nearest_station(spark, data_dir).select(SERIES, STATION), SERIES)
+    band = (F.floor(F.col("temperature") / degrees) * degrees).cast("int")
+    sums = (placed.join(felt, [STATION, TS]).groupBy(SERIES, F.hour(TS).alias("hour"), band.alias("band"))
+            .agg(F.count("*").alias("n"), F.sum(VALUE).alias("load")))
+    same_hour = Window.partitionBy(SERIES, "hour")
+    usual = sums.withColumn("mean", F.sum("load").over(same_hour) / F.sum("n").over(same_hour)).where("mean > 0")
+    return usual.join(areas, SERIES).groupBy("area_code", "band").agg(
+        F.sum("n").alias("n"), F.count_distinct(SERIES).alias("n_series"),
+        (F.sum(F.col("load") / F.col("mean")) / F.sum("n")).alias("relative_load"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # NaN compares above every number in DuckDB as in Spark, so the flags test it explicitly.
 
@@ -284,6 +304,15 @@ here AS (
 one AS (SELECT * FROM reporting SEMI JOIN here USING (station_id))
 SELECT l.series_id, l.ts, l.y, """ + ", ".join(f"COALESCE(CAST(one.{c} AS DOUBLE), 0.0) AS {c}" for c in _W9) + """
 FROM inrange l LEFT JOIN one ON l.ts = one.ts"""
+LOAD_BY_TEMPERATURE_SQL = WEATHER_JOIN_CTES + """,
+deduped AS (""" + WEATHER_DEDUPE_SQL.removeprefix("WITH " + STATION_FEATURES_CTE) + """),
+felt AS (
+  SELECT c.series_id, c.y, d.temperature, avg(c.y) OVER (PARTITION BY c.series_id, hour(c.ts)) AS mean
+  FROM clean c JOIN nearest n ON c.series_id = n.series_id
+  JOIN deduped d ON d.station_id = n.station_id AND d.ts = c.ts WHERE d.temperature IS NOT NULL)
+SELECT area_code, CAST(5 * floor(temperature / 5) AS INT) AS band, count(*) AS n,
+       count(DISTINCT series_id) AS n_series, avg(y / mean) AS relative_load
+FROM felt JOIN load_series USING (series_id) WHERE mean > 0 GROUP BY ALL"""
 WEATHER_JOIN_LAST_REPORT_SQL = WEATHER_JOIN_CTES + """,
 deduped AS (""" + WEATHER_DEDUPE_SQL.removeprefix("WITH " + STATION_FEATURES_CTE) + """),
 placed AS (SELECT l.*, n.station_id FROM inrange l LEFT JOIN nearest n USING (series_id)),

@@ -27,6 +27,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             s = s.map(lambda v: None if v is None else tuple(float(x) for x in v))
         elif s.dtype == object and len(s) and any(hasattr(v, "isoformat") for v in s if v is not None):
             s = pd.to_datetime(s)
+        elif pd.api.types.is_extension_array_dtype(s) and pd.api.types.is_numeric_dtype(s):
+            s = s.astype("float64")  # whole numbers with nulls, which Spark gives as floats
         out[c] = s
     return out
 

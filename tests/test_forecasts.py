@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from loadcast.functions.calendar import calendar_columns
 from loadcast.operators import evaluation as EV
 from loadcast.operators import horizon as H
-from loadcast.plans import forecasts, training
+from loadcast.operators.cleaning import coerce_load, drop_invalid_readings, merge_cut
+from loadcast.plans import features, forecasts, training
+from loadcast.sources.tables import read_table
 
 DAY = dt.datetime(2018, 5, 4)
 
@@ -130,3 +132,17 @@ def test_planted_gain_is_told_from_chance(spark):
     assert found["one day"].low == found["one day"].high == found["one day"].mae_change == 3.0
     again = EV.gain_intervals(table.repartition(7, "ts").orderBy(F.desc("ts")))
     assert {r.run_id: r for r in again.collect()} == found
+
+
+def test_forecasts_follow_arriving_readings(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    found = forecasts.forecast_stream(spark, folder, work_dir=scratch).toPandas().sort_values(["series_id", "ts"])
+    feed = read_table(spark, folder, "load_readings").where(merge_cut("received_at", dt.datetime(2018, 7, 1, tzinfo=dt.timezone.utc)))
+    history = drop_invalid_readings(coerce_load(feed)).select("series_id", "ts")
+    wanted = features.base_features(spark, folder).where("lag_168 is not null").join(
+        history, ["series_id", "ts"], "left_anti").select("series_id", "ts", "y").toPandas()
+    assert len(found) == len(wanted) > 0
+    assert found[["series_id", "ts", "y"]].values.tolist() == wanted.sort_values(["series_id", "ts"]).values.tolist()
+    assert found.baseline_pred.nunique() > 10 and found.augmented_pred.notna().all()
+    again = forecasts.forecast_stream(spark, folder, work_dir=scratch).toPandas().sort_values(["series_id", "ts"])
+    assert again.values.tolist() == found.values.tolist()

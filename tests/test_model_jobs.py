@@ -105,6 +105,32 @@ def test_next_hour_forecast_can_be_repeated_from_saved_models(spark, folder, scr
     assert PipelineModel.load(f"{scratch}/augmented").stages[-1].numFeatures == len(AUGMENTED_FEATURES)
 
 
+def test_holidays_beside_the_plain_comparison(spark, folder, split):
+    test = split[split.split == "test"]
+    day = test.ts.dt.date.iloc[0]
+    found = training.compare_with_holidays(spark, folder, [day, day]).toPandas().set_index("model")
+    assert set(found.index) == {"baseline", "augmented", "baseline_holiday", "augmented_holiday"}
+    assert set(found.n_holiday) == {(test.ts.dt.date == day).sum()} and (found.holiday_mae > 0).all()
+    plain = training.compare_feature_sets(spark, folder, write=False).metrics.toPandas().set_index("model")
+    for name in ("baseline", "augmented"):
+        assert found.mae[name] == pytest.approx(plain.mae[name])
+    none = training.compare_with_holidays(spark, folder, []).toPandas()
+    assert set(none.n_holiday) == {0} and none.holiday_mae.isna().all()
+
+
+def test_tuning_chooses_without_the_test_rows(spark, folder, split, scratch):
+    found = training.tune_forests(spark, folder, (3, 5, 3), (2, 6), output_dir=scratch).toPandas()
+    assert len(found) == 8 and set(found.n_fit + found.n_valid) == {(split.split == "train").sum()}
+    for name, rows in found.groupby("model"):
+        best = rows[rows.is_best]
+        assert len(best) == 1 and best.valid_rmse.item() == rows.valid_rmse.min() and best.test_rmse.item() > 0
+        assert rows[~rows.is_best].test_rmse.isna().all()
+        forest = PipelineModel.load(f"{scratch}/{name}").stages[-1]
+        assert forest.getNumTrees == best.num_trees.item()
+    with pytest.raises(ValueError, match="fit or validate"):
+        training.tune_forests(spark, folder, test_ratio=0.99999)
+
+
 def test_model_types_share_rows(spark, folder, split):
     found = training.compare_model_types(spark, folder).toPandas()
     assert sorted(zip(found.model_type, found.model)) == [

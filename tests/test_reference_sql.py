@@ -56,6 +56,9 @@ CASES = {
     "predictions_roundtrip": (reports.predictions_roundtrip, reports.PREDICTIONS_ROUNDTRIP_SQL),
     "prediction_report_job": (reports.prediction_report_job, reports.PREDICTION_REPORT_JOB_SQL),
     "implausible_loads": (load.implausible_loads, load.IMPLAUSIBLE_LOADS_SQL),
+    "peak_hour_shares": (load.peak_hour_shares, load.PEAK_HOUR_SHARES_SQL),
+    "load_by_temperature": (weather.load_by_temperature, weather.LOAD_BY_TEMPERATURE_SQL),
+    "dashboard_errors": (reports.dashboard_errors, reports.DASHBOARD_ERRORS_SQL),
     "area_load_totals": (load.area_load_totals, load.AREA_LOAD_TOTALS_SQL),
     "hourly_gap_fill": (features.hourly_gap_fill, features.HOURLY_GAP_FILL_SQL),
     "weather_join_one_location": (weather.weather_join_one_location, weather.WEATHER_JOIN_ONE_LOCATION_SQL),
