@@ -453,7 +453,7 @@ def compare_with_holidays(spark: SparkSession, data_dir: str, holidays: Sequence
 
 def tune_forests(spark: SparkSession, data_dir: str, num_trees: Sequence[int] = (20, 50),
                  max_depth: Sequence[int] = (5, 8, 12), test_ratio: float = DEFAULT_TEST_RATIO,
-                 output_dir: str | None = None, max_parallel: int = 4) -> DataFrame:
+                 output_dir: str | None = None, max_parallel: int = 8) -> DataFrame:
     """Choose the number and depth of both forests' trees by their error on later rows.
 
     The later part of each series' training rows validates the forests fitted on the earlier part;
