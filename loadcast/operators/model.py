@@ -52,14 +52,29 @@ def forest_pipeline(features: Sequence[str], name: str = "model", trees: int = F
     return Pipeline(stages=[assembler, forest])
 
 
-def layout_partitions(n_rows: int, rows_per_partition: int = 40_000) -> int:
-    """Training partitions for ``n_rows`` rows: about ``rows_per_partition`` each.
+def layout_partitions(n_rows: int, rows_per_partition: int = 40_000, most: int = 48,
+                      largest_partition: int = 1_000_000) -> int:
+    """Training partitions for ``n_rows`` rows: about ``rows_per_partition`` each, up to ``most``.
 
     Small fits then run as few tasks (per-level overhead dominates them), large
-    fits spread over the cluster. The count depends only on the row count, not on
+    fits spread over the cluster. For every level of the trees each partition
+    shuffles the split statistics of all nodes, however few rows it has, so
+    larger fits get larger partitions, and more of them only beyond
+    ``largest_partition`` rows each. The count depends only on the row count, not on
     session settings, so the same rows give the same layout and the same forest.
     """
-    return max(1, -(-int(n_rows) // rows_per_partition))
+    n = int(n_rows)
+    return max(1, min(-(-n // rows_per_partition), most), -(-n // largest_partition))
+
+
+def fits_at_once(n_rows: int, most: int, rows_held: int = 4_000_000) -> int:
+    """How many of ``most`` fits over ``n_rows`` rows each should run side by side, at least 1.
+
+    A fit holds its rows in executor memory and reads them for every level of the trees. Small fits
+    leave task slots idle, so several run together. A large one keeps the cluster busy alone, and
+    others beside it would push its rows out to disk; so together they hold at most ``rows_held``.
+    """
+    return max(1, min(most, rows_held // max(1, int(n_rows))))
 
 
 def stable_layout(df: DataFrame, partitions: int, keys: Sequence[str] = (SERIES,)) -> DataFrame:

@@ -132,8 +132,9 @@ def compare_models(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] |
     """Fit one model per feature set on the train rows and score the test rows with all of them.
 
     ``rows`` carries keys, ts, label, every feature and ``split_col``. Raises
-    ValueError when no row is left to train on. The models are fitted
-    concurrently; each fit is itself a distributed job. ``kind`` names one of ``model.REGRESSORS``.
+    ValueError when no row is left to train on. Small models are fitted
+    concurrently (see ``model.fits_at_once``); each fit is itself a distributed job. ``kind`` names
+    one of ``model.REGRESSORS``.
     """
     feature_sets = dict(feature_sets or FEATURE_SETS)
     needed = sorted({c for cols in feature_sets.values() for c in cols},
@@ -151,7 +152,7 @@ def compare_models(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] |
     test = rows.where(F.col(split_col) == "test")
     if partitions is None:
         partitions = M.layout_partitions(n_train)
-    with ThreadPoolExecutor(max_workers=len(feature_sets)) as pool:
+    with ThreadPoolExecutor(max_workers=M.fits_at_once(n_train, len(feature_sets))) as pool:
         futures = {name: pool.submit(M.fit_forest, train, cols, name, partitions, keys, kind=kind)
                    for name, cols in feature_sets.items()}
         models = {name: f.result() for name, f in futures.items()}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast.operators import evaluation as EV
-from loadcast.operators.model import layout_partitions
+from loadcast.operators.model import fits_at_once, layout_partitions
 from loadcast.operators.upsert import merge_min, table_exists
 from loadcast.operators.weather import join_weather
 from loadcast.plans import load
@@ -50,7 +50,12 @@ def test_metrics_scan_forecasts_once(spark, data_root):
 
 
 def test_partitions_depend_on_rows_alone():
-    assert [layout_partitions(n) for n in (0, 40_000, 40_001, 40_000_000)] == [1, 1, 2, 1000]
+    assert [layout_partitions(n) for n in (0, 40_000, 40_001, 40_000_000)] == [1, 1, 2, 48]
+    assert [layout_partitions(n) for n in (1_600_000, 15_600_000, 94_000_000)] == [40, 48, 94]
+
+
+def test_large_fits_run_alone():
+    assert [fits_at_once(n, 8) for n in (0, 100_000, 1_500_000, 15_600_000)] == [8, 8, 2, 1]
 
 
 def test_clean_job_checks_the_delivered_columns(spark, scratch):
