@@ -126,8 +126,11 @@ def implausible_loads(clean: DataFrame, factor: float = 3.0, keys: Sequence[str]
     plausible. Its limits lie ``factor`` times the distance of the quartiles beyond them, both taken over
     the same hours of the week of the series. Loads are 'too_low' or 'too_high'. On days without a
     positive median every load is too low, has no limits and counts for no others.
+
+    Rows are dealt to tasks by series and day for the medians, then by series and hour of the week for
+    the quartiles. So a task sorts its rows for one of the two at a time, and never needs a whole series.
     """
-    by_day = clean.repartition(*keys).withColumn(
+    by_day = clean.withColumn(
         "_level", F.percentile(VALUE, F.lit(0.5)).over(Window.partitionBy(*keys, F.to_date(TS))))
     share = F.when(F.col("_level") > 0, F.col(VALUE) / F.col("_level"))
     alike = Window.partitionBy(*keys, F.dayofweek(TS), F.hour(TS))

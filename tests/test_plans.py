@@ -5,6 +5,7 @@ import io
 import os
 import re
 
+from loadcast.operators.cleaning import implausible_loads
 from loadcast.plans import features, reports, training, weather
 
 
@@ -28,6 +29,15 @@ def test_feature_plan_combines_before_shuffle_and_windows_by_series(spark, data_
     assert re.search(r"hashpartitioning\(series_id#\d+L?, \d+\)", last)
 
 
+def test_implausible_loads_sort_for_one_window_at_a_time(spark):
+    clean = spark.range(10).selectExpr("id % 2 as series_id", "timestamp_ntz '2018-01-01 00:00:00' + make_dt_interval(id) as ts",
+                                       "1.0D + id as y")
+    text = explain_formatted(implausible_loads(clean))
+    # Both windows sort in tasks of their own, and no task needs all rows of a series.
+    dealt = re.findall(r"hashpartitioning\((.*), \d+\)", text)
+    assert len(dealt) == 2 and [len(keys.split(", ")) for keys in dealt] == [2, 3]
+
+
 def explain_formatted(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
