@@ -84,3 +84,17 @@ def test_text_prefilter_keeps_every_reading_in_range(spark):
         near = C.clean_load_in_range(feed, start, end)
         assert sorted(near.collect()) == sorted(plain.collect())
     assert C.clean_load_in_range(feed).count() == 7
+
+
+def test_bounds_of_the_range_do_not_parse_times_again(spark):
+    feed = spark.createDataFrame([(1, "2018-01-01 00:00:00", "1")], FEED)
+    plan = C.clean_load_in_range(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("as timestamp_ntz") <= 2  # for the test that it parses, and for its value
+
+
+def test_wall_clock_takes_the_whole_text(spark):
+    # Made-up times followed by other characters, or with digits of another script.
+    texts = ["2018-01-01 00:00:00\u0085", "2018-01-01 00:00:00\u2028", "2018-01-01 00:00:00Z\nx", "2018-01-01 00:00:00+05:300",
+             "2018-01-01 00:00:0\u0661", "x2018-01-01 00:00:00", "+2018-1-01 00:00:00", "2018-01-01 00:00:5."]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(wall_clock("t")).collect()] == [None] * len(texts)
