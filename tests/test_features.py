@@ -1,5 +1,9 @@
+import contextlib
 import datetime as dt
+import io
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadcast.operators import cleaning as C
@@ -30,6 +34,26 @@ def test_ramp_lags_means_and_label(spark):
         assert got == tuple(None if v is None else float(v) for v in values), (i, got)
 
 
+def test_means_leave_out_missing_loads(spark):
+    loads = [None if i % 5 == 2 or 20 <= i < 30 else i * 0.7 for i in range(60)]
+    df = spark.createDataFrame([(1, hourly(i), y) for i, y in enumerate(loads)], "series_id bigint, ts timestamp_ntz, y double")
+    rows = FE.add_rolling_means(df, windows=(4, 10, 12)).orderBy("ts").collect()
+    for i, row in enumerate(rows):
+        for k in (4, 10, 12):
+            known = [y for y in loads[max(0, i - k):i] if y is not None]
+            assert row[f"roll_mean_{k}"] == (pytest.approx(sum(known) / len(known)) if known else None), (i, k)
+
+
+def test_no_row_adds_up_a_whole_week(spark):
+    for features in (FE.add_base_features(ramp(spark)), FE.add_rolling_means(ramp(spark)),
+                     FE.add_base_features_blocked(ramp(spark))):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            features.explain("formatted")
+        # Frames of several rows; a lag's frame is a single row.
+        frames = re.findall(r"RowFrame, -(\d+), -1\)", plan.getvalue())
+        assert "24" in frames and "168" not in frames
+
+
 def test_missing_hour_shifts_rows_not_hours(spark):
     rows = by_y(FE.add_base_features(ramp(spark, skip={100})))
     assert rows[99.0]["label"] == 101.0
